@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from partsflow.functions.text import curate_name, curate_text
 from partsflow.operators.columns import quoted, rename_headers, trim_headers
+from partsflow.operators.partitioning import spread
 from partsflow.sources import exports, storage
 
 # Text values read as NULL when staging an export (the tokens pandas treats as missing).
@@ -103,7 +104,7 @@ def stage_table(
     DataFrame and ``(column_name, stage_type, null_count)`` per column.
     """
     keep_text = set(text_columns)
-    cleaned = null_tokens_to_null(trim_headers(df), tokens)
+    cleaned = null_tokens_to_null(trim_headers(spread(df)), tokens)
     stats = column_type_stats(cleaned)
     report = []
     cols = []
@@ -173,7 +174,7 @@ def curate_tables(spark: SparkSession, tables: Mapping[str, DataFrame], curated_
     """
     rows = []
     for name, df in tables.items():
-        curated = curate_table(df)
+        curated = curate_table(spread(df))
         path = f"{curated_root}/{name}"
         storage.write_table(curated, path)
         rows.append((name, spark.read.parquet(path).count(), list(curated.columns)))

@@ -12,8 +12,10 @@ output folder and return the written table.
 
 Joins carry no broadcast hints: adaptive execution broadcasts a dimension only when its
 measured runtime size is under the threshold, and otherwise keeps a sort-merge join
-whose skewed partitions it splits. Joins on ``sku`` are adjacent so the second reuses
-the first one's partitioning.
+whose skewed partitions it splits. In the wide order table the customer join runs
+before the tier fan-out, so a customer table too large to broadcast shuffles one row
+per line rather than one per tier; the two joins on ``sku`` are adjacent so the second
+reuses the first one's partitioning.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from partsflow.functions.fields import prefix_before, range_bounds, split_address
 from partsflow.functions.parsing import float32, lenient_int
+from partsflow.operators.partitioning import spread
 from partsflow.plans.curation import read_curated
 from partsflow.session import output_root
 from partsflow.sources import exports, storage
@@ -140,7 +143,11 @@ def orders_expanded(
     tier rows whose bounds hold its quantity (``escala_min <= cantidad`` and
     ``escala_max`` NULL or ``>= cantidad``), and a line with no such tier appears once.
     """
-    base = _order_line_values(lines).join(_branch_lookup(branches), ["sucursal_id"], "left")
+    base = (
+        spread(_order_line_values(lines))
+        .join(_branch_lookup(branches), ["sucursal_id"], "left")
+        .join(_customer_lookup(customers), ["cliente_id"], "left")
+    )
     tier_rows = price_tiers(tiers)
     if tier_matched:
         t = tier_rows.withColumnRenamed("sku", "tier_sku")
@@ -154,10 +161,8 @@ def orders_expanded(
         with_tiers = base.join(t, cond, "left").drop("tier_sku")
     else:
         with_tiers = base.join(tier_rows, ["sku"], "left")
-    joined = (
-        with_tiers.join(product_detail(detail), ["sku"], "left")
-        .join(categories.select("categoria_id", "categoria"), ["categoria_id"], "left")
-        .join(_customer_lookup(customers), ["cliente_id"], "left")
+    joined = with_tiers.join(product_detail(detail), ["sku"], "left").join(
+        categories.select("categoria_id", "categoria"), ["categoria_id"], "left"
     )
     return joined.select(*ORDERS_EXPANDED_COLUMNS)
 

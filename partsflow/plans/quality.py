@@ -16,6 +16,7 @@ from partsflow.functions.fields import prefix_before, range_bounds, split_addres
 from partsflow.functions.parsing import PRICE_PATTERN, iso_date, lenient_int, price_decimal
 from partsflow.functions.text import curate_text
 from partsflow.operators.columns import quoted
+from partsflow.operators.partitioning import spread
 from partsflow.session import output_root
 from partsflow.sources import storage
 from partsflow.sources.exports import (
@@ -61,7 +62,7 @@ def split_order_lines(lines: DataFrame, target: str) -> None:
     ``target/quarantined=false`` holds the clean lines and ``quarantined=true`` the
     rest with their reasons, so the input is read and checked once.
     """
-    tagged = tag_order_lines(lines).withColumn("quarantined", F.size("reasons") > 0)
+    tagged = tag_order_lines(spread(lines)).withColumn("quarantined", F.size("reasons") > 0)
     storage.write_table(tagged, target, partition_by=["quarantined"])
 
 
