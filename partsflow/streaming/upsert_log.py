@@ -3,8 +3,7 @@
 Every micro-batch writes the groups it changed into its own ``batch_id=<n>`` partition
 with dynamic partition overwrite. A micro-batch replayed after a failure has the same id
 and the same rows, so it replaces its partition instead of adding to it. The current
-table is, per key, the row of the highest batch id; ``compact`` folds the log into one
-snapshot when it grows long.
+table is, per key, the row of the highest batch id.
 """
 
 from __future__ import annotations
