@@ -3,19 +3,21 @@ per make and year, per payment method, and top-k rankings.
 
 All are aggregations with Spark's partial (map-side) aggregation before one shuffle on
 the grouping keys, so a hot key such as the online store only sends one partial row per
-task. Dimension tables are reduced to the distinct key/attribute pairs they contribute
-before joining, which keeps join fan-out to what the report defines.
+task. Lines are totalled per join key (branch and month, SKU, customer and order) before
+they meet a dimension, and dimensions are reduced to the distinct key/attribute pairs
+they contribute, so joins see far fewer rows than there are lines and fan out only as
+the report defines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsflow.functions.fields import prefix_before, split_address
 from partsflow.functions.parsing import lenient_int, month_start
 from partsflow.functions.text import curate_text, normalise_label
-from partsflow.plans.lines import MONEY, line_values, money_sum
+from partsflow.plans.lines import line_values, money_sum
 from partsflow.sources.exports import (
     BRANCHES, CATEGORIES, CUSTOMERS, ORDER_LINES, PRICE_TIERS, PRODUCT_DETAIL, read_export,
 )
@@ -62,16 +64,31 @@ def branch_state_lookup(branches: DataFrame) -> DataFrame:
     )
 
 
+def _totals() -> list[Column]:
+    return [F.count(F.lit(1)).alias("n_lines"), F.sum("units").alias("n_units"), F.sum("amount").alias("n_amount")]
+
+
+def _rolled_up() -> list[Column]:
+    return [
+        F.sum("n_lines").alias("lines"),
+        F.sum("n_units").alias("units"),
+        money_sum("n_amount").alias("revenue"),
+    ]
+
+
 def sales_by_branch_state_month(lines: DataFrame, branches: DataFrame) -> DataFrame:
-    """Per (branch state, month): lines, units and revenue. Unknown branches -> NULL state."""
-    lv = line_values(lines).join(branch_state_lookup(branches), ["sucursal_id"], "left")
+    """Per (branch state, month): lines, units and revenue. Unknown branches -> NULL state.
+
+    Lines are first totalled per (branch, month), so the join with the branches meets
+    one row per branch and month instead of one per line.
+    """
+    per_branch = line_values(lines).groupBy("sucursal_id", month_start(F.col("order_date")).alias("month")).agg(
+        *_totals()
+    )
     return (
-        lv.groupBy("estado", month_start(F.col("order_date")).alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("units").alias("units"),
-            money_sum("amount").alias("revenue"),
-        )
+        per_branch.join(branch_state_lookup(branches), ["sucursal_id"], "left")
+        .groupBy("estado", "month")
+        .agg(*_rolled_up())
     )
 
 
@@ -105,18 +122,27 @@ def customer_states(customers: DataFrame) -> DataFrame:
     return customers.select("cliente_id", F.when(st != "", st).alias("estado")).distinct()
 
 
+def customer_order_totals(lines: DataFrame) -> DataFrame:
+    """Lines and amount per (customer, order): what customer reports join, instead of
+    the lines themselves."""
+    return line_values(lines).groupBy("cliente_id", "orden_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("amount").alias("n_amount")
+    )
+
+
 def sales_by_customer_state(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer home state: orders, customers, lines and revenue.
 
     A line counts once under each distinct state of its customer; lines of NULL or
     unknown customers fall under NULL.
     """
-    lv = line_values(lines).join(customer_states(customers), ["cliente_id"], "left")
-    return lv.groupBy("estado").agg(
+    per_order = customer_order_totals(lines)
+    joined = per_order.join(customer_states(customers), ["cliente_id"], "left")
+    return joined.groupBy("estado").agg(
         F.count_distinct("orden_id").alias("orders"),
         F.count_distinct("cliente_id").alias("customers"),
-        F.count(F.lit(1)).alias("lines"),
-        money_sum("amount").alias("revenue"),
+        F.sum("n_lines").alias("lines"),
+        money_sum("n_amount").alias("revenue"),
     )
 
 
@@ -129,13 +155,13 @@ def payment_method_mix(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """
     methods = customers.select("cliente_id", normalise_label(F.col("metodo_pago")).alias("metodo_pago")).distinct()
     by_lines = (
-        line_values(lines)
+        customer_order_totals(lines)
         .join(methods, ["cliente_id"], "left")
         .groupBy("metodo_pago")
         .agg(
             F.count_distinct("orden_id").alias("orders"),
-            F.count(F.lit(1)).alias("lines"),
-            money_sum("amount").alias("revenue"),
+            F.sum("n_lines").alias("lines"),
+            money_sum("n_amount").alias("revenue"),
         )
     )
     holders = methods.groupBy("metodo_pago").agg(F.count_distinct("cliente_id").alias("customers"))
@@ -154,12 +180,8 @@ def make_year_sales(lines: DataFrame, detail: DataFrame) -> DataFrame:
     sku_detail = detail.select(
         "sku", curate_text(F.col("marca")).alias("marca"), lenient_int(F.col("year")).alias("year")
     ).distinct()
-    lv = line_values(lines).join(sku_detail, ["sku"], "left")
-    return lv.groupBy("marca", "year").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("units").alias("units"),
-        money_sum("amount").alias("revenue"),
-    )
+    per_sku = line_values(lines).groupBy("sku").agg(*_totals())
+    return per_sku.join(sku_detail, ["sku"], "left").groupBy("marca", "year").agg(*_rolled_up())
 
 
 def category_label_pieces(categories: DataFrame) -> DataFrame:
@@ -186,12 +208,8 @@ def sales_by_category_label(lines: DataFrame, tiers: DataFrame, categories: Data
         .select("sku", "label")
         .distinct()
     )
-    lv = line_values(lines).join(sku_labels, ["sku"], "left")
-    return lv.groupBy("label").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("units").alias("units"),
-        money_sum("amount").alias("revenue"),
-    )
+    per_sku = line_values(lines).groupBy("sku").agg(*_totals())
+    return per_sku.join(sku_labels, ["sku"], "left").groupBy("label").agg(*_rolled_up())
 
 
 # ----------------------------------------------------------------- rankings
