@@ -25,6 +25,9 @@ NULL_TOKENS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Reported names of types whose Spark name says more than the exports do.
+TYPE_NAMES = {"timestamp_ntz": "timestamp"}
+
 _BIGINT_PATTERN = r"^[+-]?[0-9]+\z"
 _DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -113,7 +116,7 @@ def stage_table(
         if isinstance(field.dataType, T.StringType):
             stage_type = "string" if field.name in keep_text else choose_type(s)
         else:
-            stage_type = field.dataType.simpleString()
+            stage_type = TYPE_NAMES.get(field.dataType.simpleString(), field.dataType.simpleString())
         cols.append(_typed(quoted(field.name), stage_type).alias(field.name))
         report.append((field.name, stage_type, int(s["nulls"])))
     return cleaned.select(*cols), report

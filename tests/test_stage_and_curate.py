@@ -60,7 +60,7 @@ def test_duplicate_headers_after_trim_are_rejected(spark):
 def test_stage_report_over_exports(spark):
     report = {(r["table_name"], r["column_name"]): r for r in curation.run_stage_exports(spark, data_dir("odd")).collect()}
     assert report[("hechos", "hecho_id")]["stage_type"] == "bigint"
-    assert report[("hechos", "fecha_hecho")]["stage_type"] == "timestamp_ntz"
+    assert report[("hechos", "fecha_hecho")]["stage_type"] == "timestamp"
     assert report[("ordenes", "fecha_orden")]["stage_type"] == "string"
 
 
