@@ -32,6 +32,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sales_by_category_label": sales.run_sales_by_category_label,
     "top_skus_by_units": sales.run_top_skus_by_units,
     "top_customers_by_spend": sales.run_top_customers_by_spend,
+    "sku_monthly_sales": sales.run_sku_monthly_sales,
     # Customers.
     "customer_order_span": customers.run_customer_order_span,
     "rfm_metrics": customers.run_rfm_metrics,
@@ -67,6 +68,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "review_ratings_by_branch": facts.run_review_ratings_by_branch,
     "returns_rate_by_branch": facts.run_returns_rate_by_branch,
     "review_word_counts": facts.run_review_word_counts,
+    "facts_funnel_by_month": facts.run_facts_funnel_by_month,
     # Approximate.
     "approx_distinct_customers_by_branch_month": sketches.run_approx_distinct_customers_by_branch_month,
     "approx_order_revenue_quantiles": sketches.run_approx_order_revenue_quantiles,

@@ -124,6 +124,38 @@ def review_word_counts(facts: DataFrame, categories: tuple[str, ...] = (REVIEW,
     return per_fact.groupBy("word").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("facts"))
 
 
+# Funnel steps of site activity, in order.
+FUNNEL_STEPS = ("visita", "búsqueda", "carrito", "compra")
+
+
+def facts_funnel_by_month(facts: DataFrame) -> DataFrame:
+    """Per month of the fact: distinct customers at each funnel step and the share of
+    visiting customers who bought.
+
+    Facts without a customer id are left out. Customers are counted per step
+    independently (a buyer need not have a recorded visit in the same month), and
+    ``purchase_rate`` is buyers over visitors (NULL when nobody visited).
+    """
+    steps = (
+        facts_cleaned(facts)
+        .where(F.col("cliente_id").isNotNull() & F.col("categoria").isin(list(FUNNEL_STEPS)))
+        .select(F.trunc(F.to_date("fecha_hecho"), "month").alias("month"), "categoria", "cliente_id")
+        .distinct()
+    )
+    names = ["visitors", "searchers", "carters", "buyers"]
+    counts = [
+        F.count_if(F.col("categoria") == step).alias(name) for step, name in zip(FUNNEL_STEPS, names)
+    ]
+    return (
+        steps.groupBy("month")
+        .agg(*counts)
+        .withColumn(
+            "purchase_rate",
+            F.when(F.col("visitors") > 0, F.col("buyers") / F.col("visitors")).cast("double"),
+        )
+    )
+
+
 # ----------------------------------------------------------------- entry points
 
 def run_facts_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,5 +180,9 @@ def run_returns_rate_by_branch(spark: SparkSession, source_dir: str) -> DataFram
     return returns_rate_by_branch(read_export(spark, source_dir, FACTS), read_export(spark, source_dir, ORDER_LINES))
 
 
+def run_facts_funnel_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facts_funnel_by_month(read_export(spark, source_dir, FACTS))
+
+
 def run_review_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return review_word_counts(read_export(spark, source_dir, FACTS))

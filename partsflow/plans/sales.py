@@ -212,6 +212,25 @@ def sales_by_category_label(lines: DataFrame, tiers: DataFrame, categories: Data
     return per_sku.join(sku_labels, ["sku"], "left").groupBy("label").agg(*_rolled_up())
 
 
+def sku_monthly_sales(lines: DataFrame) -> DataFrame:
+    """Per (sku, month of order date): lines, units, revenue and the mean unit price paid.
+
+    The mean unit price is revenue over the units of priced lines, as decimal(18,2)
+    rounded half up; NULL when no line of the month is priced.
+    """
+    lv = line_values(lines).where(F.col("sku").isNotNull())
+    per_month = lv.groupBy("sku", month_start(F.col("order_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("units").alias("units"),
+        money_sum("amount").alias("revenue"),
+        F.sum(F.when(F.col("amount").isNotNull(), F.col("units"))).alias("priced_units"),
+    )
+    unit_price = F.when(
+        F.col("priced_units") > 0, F.round(F.col("revenue") / F.col("priced_units"), 2)
+    ).cast("decimal(18,2)")
+    return per_month.select("sku", "month", "lines", "units", "revenue", unit_price.alias("avg_unit_price"))
+
+
 # ----------------------------------------------------------------- rankings
 
 def top_skus_by_units(lines: DataFrame, k: int = 20) -> DataFrame:
@@ -297,6 +316,10 @@ def run_category_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return category_label_pieces(read_export(spark, source_dir, CATEGORIES))
 
 
+def run_sku_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sku_monthly_sales(read_export(spark, source_dir, ORDER_LINES))
+
+
 def run_top_skus_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_skus_by_units(read_export(spark, source_dir, ORDER_LINES))
 
