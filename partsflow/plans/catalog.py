@@ -129,29 +129,35 @@ def sku_rolling_7day_units(lines: DataFrame) -> DataFrame:
     return daily.select("sku", "day", "units_day", F.sum("units_day").over(w).alias("units_7d"))
 
 
-def demand_forecast_sku_month(lines: DataFrame, smoothing: float = 0.5, horizon: int = 12) -> DataFrame:
-    """Next month's units per SKU by exponentially weighted average of monthly sales.
-
-    Each SKU's history runs from its first selling month to the last month of the data,
-    with months without sales counted as zero. The forecast weights the last
-    ``horizon`` months by ``(1 - smoothing) ** age`` -- simple exponential smoothing in
-    closed form, computed with aggregates only. Also returns the last month's units
-    (the naive forecast) and the number of months of history used.
+def demand_forecast_sku_month(lines: DataFrame, smoothing: float = 0.2, horizon: int = 12) -> DataFrame:
+    """Units per SKU for the next month, by exponentially weighted monthly history.
+
+    The forecast month is the month of the latest order date when that date is not the
+    last day of its month (the month is still running), else the month after it; the
+    history is every month before it, from the SKU's first selling month, with months
+    without sales counted as zero. The forecast weights the last ``horizon`` months by
+    ``(1 - smoothing) ** age`` -- simple exponential smoothing in closed form, computed
+    with aggregates only. Also returns the last history month's units (the naive
+    forecast) and the number of history months used.
     """
+    lv = line_values(lines).where(
+        F.col("sku").isNotNull() & F.col("units").isNotNull() & F.col("order_date").isNotNull()
+    )
+    last_day = lv.select(F.max("order_date")).scalar()
+    forecast_month = F.when(last_day == F.last_day(last_day), F.add_months(F.trunc(last_day, "month"), 1)).otherwise(
+        F.trunc(last_day, "month")
+    )
+    history_end = F.add_months(forecast_month, -1)
     monthly = (
-        line_values(lines)
-        .where(F.col("sku").isNotNull() & F.col("units").isNotNull() & F.col("order_date").isNotNull())
-        .groupBy("sku", month_start(F.col("order_date")).alias("month"))
+        lv.groupBy("sku", month_start(F.col("order_date")).alias("month"))
         .agg(F.sum("units").alias("units"))
+        .where(F.col("month") <= history_end)
     )
-    last_month = monthly.select(F.max("month")).scalar()
     firsts = monthly.groupBy("sku").agg(F.min("month").alias("first_month"))
-    start = F.greatest(F.col("first_month"), F.add_months(last_month, -(horizon - 1)))
-    grid = firsts.select(
-        "sku", F.explode(F.sequence(start, last_month, F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
+    start = F.greatest(F.col("first_month"), F.add_months(history_end, -(horizon - 1)))
+    grid = firsts.select("sku", F.explode(F.sequence(start, history_end, F.expr("INTERVAL 1 MONTH"))).alias("month"))
     series = grid.join(monthly, ["sku", "month"], "left").fillna(0, subset=["units"])
-    age = F.months_between(last_month, F.col("month")).cast("int")
+    age = F.months_between(history_end, F.col("month")).cast("int")
     weight = F.pow(F.lit(1.0 - smoothing), age)
     return series.groupBy("sku").agg(
         (F.sum(weight * F.col("units")) / F.sum(weight)).alias("units_forecast"),
@@ -159,7 +165,7 @@ def demand_forecast_sku_month(lines: DataFrame, smoothing: float = 0.5, horizon:
         F.count(F.lit(1)).cast("int").alias("history_months"),
     ).select(
         "sku",
-        F.add_months(last_month, 1).alias("forecast_month"),
+        forecast_month.alias("forecast_month"),
         F.round("units_forecast", 2).alias("units_forecast"),
         "last_month_units",
         "history_months",
