@@ -8,7 +8,7 @@ the free text; every report reads facts through it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.functions.text import curate_text, normalise_label
@@ -37,9 +37,17 @@ def clean_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def facts_cleaned(facts: DataFrame) -> DataFrame:
-    """One row per ``hecho_id``; rows sharing an id are copies, so any one is kept."""
-    return clean_facts(facts).dropDuplicates(["hecho_id"])
+def facts_cleaned(facts: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row per ``hecho_id``; rows sharing an id are copies, so any one is kept.
+
+    ``where`` (over the cleaned columns) is applied before the de-duplication, which is
+    equivalent because copies are equal, and means only the facts a report needs are
+    shuffled by id.
+    """
+    cleaned = clean_facts(facts)
+    if where is not None:
+        cleaned = cleaned.where(where)
+    return cleaned.dropDuplicates(["hecho_id"])
 
 
 def facts_by_category_day(facts: DataFrame) -> DataFrame:
@@ -77,8 +85,8 @@ def order_branches(lines: DataFrame) -> DataFrame:
 
 def review_ratings_by_branch(facts: DataFrame, lines: DataFrame) -> DataFrame:
     """Per branch: reviews of its orders, mean rating and reviews rated 2 or less."""
-    reviews = facts_cleaned(facts).where(
-        (F.col("categoria") == REVIEW) & F.col("orden_id").isNotNull() & F.col("valor").isNotNull()
+    reviews = facts_cleaned(
+        facts, (F.col("categoria") == REVIEW) & F.col("orden_id").isNotNull() & F.col("valor").isNotNull()
     ).select("hecho_id", "orden_id", "valor")
     return (
         reviews.join(order_branches(lines), "orden_id")
@@ -94,8 +102,7 @@ def review_ratings_by_branch(facts: DataFrame, lines: DataFrame) -> DataFrame:
 def returns_rate_by_branch(facts: DataFrame, lines: DataFrame) -> DataFrame:
     """Per branch: distinct orders, orders with a recorded return, and the return rate."""
     returned = (
-        facts_cleaned(facts)
-        .where((F.col("categoria") == RETURN) & F.col("orden_id").isNotNull())
+        facts_cleaned(facts, (F.col("categoria") == RETURN) & F.col("orden_id").isNotNull())
         .select("orden_id")
         .distinct()
         .withColumn("is_returned", F.lit(True))
@@ -116,8 +123,7 @@ def review_word_counts(facts: DataFrame, categories: tuple[str, ...] = (REVIEW,
     one partial row per fact rather than one per occurrence.
     """
     words = (
-        facts_cleaned(facts)
-        .where(F.col("categoria").isin(list(categories)) & F.col("descripcion").isNotNull())
+        facts_cleaned(facts, F.col("categoria").isin(list(categories)) & F.col("descripcion").isNotNull())
         .select("hecho_id", F.explode(F.regexp_extract_all(F.lower("descripcion"), F.lit(WORD_PATTERN), 0)).alias("word"))
     )
     per_fact = words.groupBy("word", "hecho_id").agg(F.count(F.lit(1)).alias("n"))
@@ -137,8 +143,7 @@ def facts_funnel_by_month(facts: DataFrame) -> DataFrame:
     ``purchase_rate`` is buyers over visitors (NULL when nobody visited).
     """
     steps = (
-        facts_cleaned(facts)
-        .where(F.col("cliente_id").isNotNull() & F.col("categoria").isin(list(FUNNEL_STEPS)))
+        facts_cleaned(facts, F.col("cliente_id").isNotNull() & F.col("categoria").isin(list(FUNNEL_STEPS)))
         .select(F.trunc(F.to_date("fecha_hecho"), "month").alias("month"), "categoria", "cliente_id")
         .distinct()
     )
