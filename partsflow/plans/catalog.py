@@ -3,6 +3,8 @@ SKUs bought together, rolling units per SKU and a monthly demand forecast."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -129,6 +131,11 @@ def sku_rolling_7day_units(lines: DataFrame) -> DataFrame:
     return daily.select("sku", "day", "units_day", F.sum("units_day").over(w).alias("units_7d"))
 
 
+FORECAST_SCHEMA = (
+    "sku string, forecast_month date, units_forecast double, last_month_units bigint, history_months int"
+)
+
+
 def demand_forecast_sku_month(lines: DataFrame, smoothing: float = 0.2, horizon: int = 12) -> DataFrame:
     """Units per SKU for the next month, by exponentially weighted monthly history.
 
@@ -143,10 +150,14 @@ def demand_forecast_sku_month(lines: DataFrame, smoothing: float = 0.2, horizon:
     lv = line_values(lines).where(
         F.col("sku").isNotNull() & F.col("units").isNotNull() & F.col("order_date").isNotNull()
     )
-    last_day = lv.select(F.max("order_date")).scalar()
-    forecast_month = F.when(last_day == F.last_day(last_day), F.add_months(F.trunc(last_day, "month"), 1)).otherwise(
-        F.trunc(last_day, "month")
-    )
+    # One small job finds the latest order date; the plan then works with constants.
+    last_day = lv.agg(F.max("order_date")).first()[0]
+    if last_day is None:
+        return lv.sparkSession.createDataFrame([], FORECAST_SCHEMA)
+    month = last_day.replace(day=1)
+    next_month = (month + dt.timedelta(days=32)).replace(day=1)
+    running = last_day != next_month - dt.timedelta(days=1)
+    forecast_month = F.lit(month if running else next_month)
     history_end = F.add_months(forecast_month, -1)
     monthly = (
         lv.groupBy("sku", month_start(F.col("order_date")).alias("month"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from partsflow.functions.fields import prefix_before, range_bounds, split_address
 from partsflow.functions.parsing import float32, lenient_int
+from partsflow.operators.joins import join_chain
 from partsflow.operators.partitioning import spread
 from partsflow.plans.curation import read_curated
 from partsflow.session import output_root
@@ -94,9 +95,8 @@ def products_expanded(tiers: DataFrame, detail: DataFrame, categories: DataFrame
     repeated keys multiply rows.
     """
     t = price_tiers(tiers).select("sku", "escala", "escala_min", "escala_max", "categoria_id", "stock")
-    joined = (
-        t.join(product_detail(detail), ["sku"], "full")
-        .join(categories.select("categoria_id", "categoria"), ["categoria_id"], "full")
+    joined = join_chain(
+        t, [(product_detail(detail), "sku"), (categories.select("categoria_id", "categoria"), "categoria_id")], "full"
     )
     return joined.select(*PRODUCTS_EXPANDED_COLUMNS)
 
@@ -143,10 +143,10 @@ def orders_expanded(
     tier rows whose bounds hold its quantity (``escala_min <= cantidad`` and
     ``escala_max`` NULL or ``>= cantidad``), and a line with no such tier appears once.
     """
-    base = (
-        spread(_order_line_values(lines))
-        .join(_branch_lookup(branches), ["sucursal_id"], "left")
-        .join(_customer_lookup(customers), ["cliente_id"], "left")
+    base = join_chain(
+        spread(_order_line_values(lines)),
+        [(_branch_lookup(branches), "sucursal_id"), (_customer_lookup(customers), "cliente_id")],
+        "left",
     )
     tier_rows = price_tiers(tiers)
     if tier_matched:
@@ -161,8 +161,10 @@ def orders_expanded(
         with_tiers = base.join(t, cond, "left").drop("tier_sku")
     else:
         with_tiers = base.join(tier_rows, ["sku"], "left")
-    joined = with_tiers.join(product_detail(detail), ["sku"], "left").join(
-        categories.select("categoria_id", "categoria"), ["categoria_id"], "left"
+    joined = join_chain(
+        with_tiers,
+        [(product_detail(detail), "sku"), (categories.select("categoria_id", "categoria"), "categoria_id")],
+        "left",
     )
     return joined.select(*ORDERS_EXPANDED_COLUMNS)
 
