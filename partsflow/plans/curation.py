@@ -61,7 +61,7 @@ def column_type_stats(df: DataFrame) -> dict[str, dict[str, int]]:
                 F.count(c).alias(f"v{i}"),
                 F.count_if(t.rlike(_BIGINT_PATTERN) & t.try_cast("bigint").isNotNull()).alias(f"i{i}"),
                 F.count_if(t.rlike(_DOUBLE_PATTERN) & t.try_cast("double").isNotNull()).alias(f"d{i}"),
-                F.count_if(F.lower(t).isin("true", "false")).alias(f"b{i}"),
+                F.count_if((F.length(t) <= 5) & F.lower(t).isin("true", "false")).alias(f"b{i}"),
             ]
     row = df.agg(*aggs).first()
     stats: dict[str, dict[str, int]] = {}
