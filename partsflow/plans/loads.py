@@ -32,12 +32,14 @@ def with_order_month(lines: DataFrame) -> DataFrame:
 def load_order_months(lines: DataFrame, target: str) -> None:
     """Replace, in ``target``, every month present in ``lines`` and leave others alone.
 
-    Rows are clustered by month before writing, so each task writes few partitions.
-    Unreadable dates land in the NULL-month partition.
+    Rows are range-partitioned by (month, row id) before writing: each task writes one
+    or a few months, a month too big for one task is split over several, and small
+    months share a task. The row id follows the input's own order, so a retried task
+    gets the same rows. Unreadable dates land in the NULL-month partition.
     """
     (
         with_order_month(lines)
-        .repartition(MONTH_COLUMN)
+        .repartitionByRange(F.col(MONTH_COLUMN), F.monotonically_increasing_id())
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH_COLUMN)

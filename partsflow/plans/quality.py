@@ -66,12 +66,23 @@ def split_order_lines(lines: DataFrame, target: str) -> None:
     storage.write_table(tagged, target, partition_by=["quarantined"])
 
 
+def read_clean_lines(spark: SparkSession, target: str) -> DataFrame:
+    """The clean order lines of a split (the nine input columns)."""
+    tagged = spark.read.parquet(target)
+    return tagged.where(~F.col("quarantined").cast("boolean")).select(*ORDER_LINE_COLUMNS)
+
+
+def read_quarantined_lines(spark: SparkSession, target: str) -> DataFrame:
+    """The quarantined order lines of a split, with their reasons."""
+    tagged = spark.read.parquet(target)
+    return tagged.where(F.col("quarantined").cast("boolean")).select(*ORDER_LINE_COLUMNS, "reasons")
+
+
 def run_quarantine_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split the order lines and return the quarantined ones with their reasons."""
     target = f"{output_root(spark, source_dir, 'quality')}/ordenes_revisadas"
     split_order_lines(read_export(spark, source_dir, ORDER_LINES), target)
-    tagged = spark.read.parquet(target)
-    return tagged.where(F.col("quarantined").cast("boolean")).select(*ORDER_LINE_COLUMNS, "reasons")
+    return read_quarantined_lines(spark, target)
 
 
 def dedup_order_lines(lines: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def test_quarantine_and_clean_lines_add_up(spark, tmp_path):
     lines = read_export(spark, data_dir("odd"), "ordenes")
     target = str(tmp_path / "checked")
     quality.split_order_lines(lines, target)
-    written = spark.read.parquet(target)
-    assert written.count() == lines.count()
-    clean = written.where(~written["quarantined"].cast("boolean"))
-    assert clean.where("size(reasons) > 0").count() == 0
+    clean = quality.read_clean_lines(spark, target)
+    held = quality.read_quarantined_lines(spark, target)
+    assert clean.count() + held.count() == lines.count()
+    assert held.where("size(reasons) = 0").count() == 0
+    assert clean.unionByName(held.drop("reasons")).exceptAll(lines).count() == 0
