@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from partsflow.functions.parsing import iso_date, month_start
 from partsflow.plans.lines import line_values, money_sum
 from partsflow.plans.sales import branch_state_lookup
+from partsflow.session import checkpoint_dir
 from partsflow.sources.exports import BRANCHES, ORDER_LINES, read_export
 
 DISTINCT_RSD = 0.01
@@ -35,8 +36,13 @@ def approx_distinct_customers_by_branch_month(
     keyed = lines.select(
         "sucursal_id", month_start(iso_date(F.col("fecha_orden"))).alias("month"), "cliente_id"
     )
-    estimates = keyed.groupBy("sucursal_id", "month").agg(
-        F.approx_count_distinct("cliente_id", rsd).alias("sketch_est")
+    # One row per group; checkpointed so the sketch pass runs once although both the
+    # small-group filter and the final result read it.
+    checkpoint_dir(lines.sparkSession)
+    estimates = (
+        keyed.groupBy("sucursal_id", "month")
+        .agg(F.approx_count_distinct("cliente_id", rsd).alias("sketch_est"))
+        .checkpoint()
     )
     small = estimates.where(F.col("sketch_est") < exact_below).select(
         F.col("sucursal_id").alias("s_sucursal_id"), F.col("month").alias("s_month")
