@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from partsflow.functions.fields import range_bounds
 from partsflow.functions.parsing import lenient_int, month_start, price_decimal
 from partsflow.functions.text import curate_text
+from partsflow.operators.pairs import pairs_within_groups
 from partsflow.plans.lines import line_values
 from partsflow.sources.exports import CATEGORIES, ORDER_LINES, PRICE_TIERS, read_export
 
@@ -91,18 +92,17 @@ def basket_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
 
     A pair can only reach ``min_orders`` if each of its SKUs does, so baskets are first
     cut down to SKUs that appear in at least ``min_orders`` orders (an aggregation with
-    partial counts per task). Only those are paired within each order.
+    partial counts per task). The remaining SKUs are paired within each order by
+    ``pairs_within_groups``, which splits a very large basket over many tasks.
     """
     baskets = lines.select("orden_id", "sku").where(F.col("sku").isNotNull()).distinct()
     frequent = (
         baskets.groupBy("sku").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders).select("sku")
     )
     kept = baskets.join(frequent, "sku", "left_semi")
-    a = kept.select("orden_id", F.col("sku").alias("sku_a"))
-    b = kept.select(F.col("orden_id").alias("b_orden"), F.col("sku").alias("sku_b"))
     pairs = (
-        a.join(b, (F.col("orden_id") == F.col("b_orden")) & (F.col("sku_a") < F.col("sku_b")))
-        .groupBy("sku_a", "sku_b")
+        pairs_within_groups(kept, "orden_id", ["sku"])
+        .groupBy(F.col("a_sku").alias("sku_a"), F.col("b_sku").alias("sku_b"))
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
     )

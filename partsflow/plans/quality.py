@@ -16,6 +16,7 @@ from partsflow.functions.fields import prefix_before, range_bounds, split_addres
 from partsflow.functions.parsing import PRICE_PATTERN, iso_date, lenient_int, price_decimal
 from partsflow.functions.text import curate_text
 from partsflow.operators.columns import quoted
+from partsflow.operators.pairs import pairs_within_groups
 from partsflow.operators.partitioning import spread
 from partsflow.session import output_root
 from partsflow.sources import storage
@@ -220,8 +221,8 @@ def tier_price_anomalies(tiers: DataFrame) -> DataFrame:
 
     ``bad_pairs`` counts pairs of readable rows with different lower bounds where the
     row with the larger bound is not cheaper. Rows are first reduced to distinct
-    (sku, lower bound, price) with a multiplicity, so the pairing works on the handful
-    of distinct tiers of a SKU rather than on its raw rows.
+    (sku, lower bound, price) with a multiplicity, and those are paired within each SKU
+    by ``pairs_within_groups``, which splits a SKU with very many tiers over many tasks.
     """
     low, _ = range_bounds(F.col("escala"))
     rows = tiers.select("sku", low.alias("lo"), price_decimal(F.col("precio")).alias("price"))
@@ -234,16 +235,12 @@ def tier_price_anomalies(tiers: DataFrame) -> DataFrame:
         .groupBy("sku", "lo", "price")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    higher = readable.select(
-        F.col("sku").alias("h_sku"), F.col("lo").alias("h_lo"), F.col("price").alias("h_price"), F.col("n").alias("h_n")
-    )
+    pairs = pairs_within_groups(readable, "sku", ["lo", "price", "n"])
+    # In each pair a_lo <= b_lo, since rows are ordered by (lo, price, n).
     bad = (
-        readable.join(
-            higher,
-            (F.col("sku") == F.col("h_sku")) & (F.col("h_lo") > F.col("lo")) & (F.col("h_price") >= F.col("price")),
-        )
+        pairs.where((F.col("b_lo") > F.col("a_lo")) & (F.col("b_price") >= F.col("a_price")))
         .groupBy("sku")
-        .agg(F.sum(F.col("n") * F.col("h_n")).cast("bigint").alias("bad_pairs"))
+        .agg(F.sum(F.col("a_n") * F.col("b_n")).cast("bigint").alias("bad_pairs"))
     )
     return (
         per_sku.join(bad, "sku", "left")

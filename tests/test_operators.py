@@ -55,3 +55,20 @@ def test_spread_keeps_rows(spark):
     out = spread(df, 8)
     assert out.rdd.getNumPartitions() == 8
     assert sorted(r[0] for r in out.collect()) == list(range(1000))
+
+
+def test_pairs_within_groups_matches_brute_force_with_a_hot_group(spark):
+    from itertools import combinations
+
+    from partsflow.operators.pairs import pairs_within_groups
+
+    rnd = random.Random(9)
+    rows = {("HOT", f"s{i:04d}") for i in range(300)}
+    rows |= {(f"g{rnd.randrange(30)}", f"s{rnd.randrange(60):04d}") for _ in range(400)}
+    df = spark.createDataFrame(sorted(rows), "g string, s string")
+    got = sorted(tuple(r) for r in pairs_within_groups(df, "g", ["s"], block_size=16).collect())
+    by_group = {}
+    for g, s in rows:
+        by_group.setdefault(g, []).append(s)
+    expected = sorted((g, a, b) for g, items in by_group.items() for a, b in combinations(sorted(items), 2))
+    assert got == expected
