@@ -8,7 +8,9 @@ table (no shuffle); type choice costs one aggregate per table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from partsflow.operators.columns import quoted, rename_headers, trim_headers
 from partsflow.operators.partitioning import spread
 from partsflow.sources import exports, storage
 
+T_ = TypeVar("T_")
+
 # Text values read as NULL when staging an export (the tokens pandas treats as missing).
 NULL_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
@@ -32,6 +36,22 @@ _BIGINT_PATTERN = r"^[+-]?[0-9]+\z"
 _DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+# Tables processed at the same time; each is its own set of Spark jobs.
+TABLE_WORKERS = 4
+
+
+def for_each_table(fn: Callable[[str], T_], names: list[str], workers: int = TABLE_WORKERS) -> list[T_]:
+    """``fn`` over table names, submitted from a few threads, results in input order.
+
+    The tables are independent, so their jobs can share the cluster: small tables no
+    longer wait for large ones, and a failure in any table is raised.
+    """
+    if len(names) <= 1 or workers <= 1:
+        return [fn(n) for n in names]
+    with ThreadPoolExecutor(max_workers=min(workers, len(names))) as pool:
+        return list(pool.map(fn, names))
+
+
 # --------------------------------------------------------------------------- stage
 
 def null_tokens_to_null(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
@@ -132,11 +152,12 @@ def stage_exports(
     text_columns: Mapping[str, Iterable[str]] | None = None,
 ) -> DataFrame:
     """Stage every table in ``tables`` under ``stage_root/<name>`` and report the types."""
-    rows = []
-    for name, df in tables.items():
-        staged, report = stage_table(df, text_columns=(text_columns or {}).get(name, ()))
+    def stage_one(name: str) -> list[tuple[str, str, str, int]]:
+        staged, report = stage_table(tables[name], text_columns=(text_columns or {}).get(name, ()))
         storage.write_table(staged, f"{stage_root}/{name}")
-        rows += [(name, col, typ, nulls) for col, typ, nulls in report]
+        return [(name, col, typ, nulls) for col, typ, nulls in report]
+
+    rows = [row for part in for_each_table(stage_one, list(tables)) for row in part]
     return spark.createDataFrame(rows, STAGE_REPORT_SCHEMA)
 
 
@@ -175,13 +196,13 @@ def curate_tables(spark: SparkSession, tables: Mapping[str, DataFrame], curated_
     Row counts come from the written tables' own Parquet footers, so the rows are not
     computed twice.
     """
-    rows = []
-    for name, df in tables.items():
-        curated = curate_table(spread(df))
+    def curate_one(name: str) -> tuple[str, int, list[str]]:
+        curated = curate_table(spread(tables[name]))
         path = f"{curated_root}/{name}"
         storage.write_table(curated, path)
-        rows.append((name, spark.read.parquet(path).count(), list(curated.columns)))
-    return spark.createDataFrame(rows, CURATE_REPORT_SCHEMA)
+        return (name, spark.read.parquet(path).count(), list(curated.columns))
+
+    return spark.createDataFrame(for_each_table(curate_one, list(tables)), CURATE_REPORT_SCHEMA)
 
 
 def run_curate_tables(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -108,21 +108,29 @@ def nightly_refresh(spark: SparkSession, source_dir: str, root: str, run_id: str
     base = f"{root.rstrip('/')}/runs/{run_id}"
     stage, curated, sample = f"{base}/stage", f"{base}/curated", f"{base}/sample"
 
-    for name in exports.EXPORTS:
+    def stage_one(name: str) -> None:
         if not storage.is_complete(spark, f"{stage}/{name}"):
             staged, _ = curation.stage_table(exports.read_export(spark, source_dir, name))
             storage.write_table(staged, f"{stage}/{name}")
-    for name in exports.EXPORTS:
+
+    def curate_one(name: str) -> None:
         if not storage.is_complete(spark, f"{curated}/{name}"):
             storage.write_table(curation.curate_table(spark.read.parquet(f"{stage}/{name}")), f"{curated}/{name}")
 
-    tables = business_tables(lambda name: spark.read.parquet(f"{curated}/{name}"))
-    for name in BUSINESS_TABLES:
+    def build_one(name: str) -> None:
         if not storage.is_complete(spark, f"{curated}/{name}"):
             storage.write_table(tables[name], f"{curated}/{name}")
-    for name in BUSINESS_TABLES:
+
+    def sample_one(name: str) -> None:
         if not storage.is_complete(spark, f"{sample}/{name}"):
             storage.write_csv_sample(spark.read.parquet(f"{curated}/{name}"), f"{sample}/{name}")
+
+    # Each layer finishes before the next starts; tables within a layer are independent.
+    curation.for_each_table(stage_one, list(exports.EXPORTS))
+    curation.for_each_table(curate_one, list(exports.EXPORTS))
+    tables = business_tables(lambda n: spark.read.parquet(f"{curated}/{n}"))
+    curation.for_each_table(build_one, BUSINESS_TABLES)
+    curation.for_each_table(sample_one, BUSINESS_TABLES)
     storage.make_marker(spark, f"{root.rstrip('/')}/published/{run_id}")
 
     report = []
