@@ -77,13 +77,14 @@ def publish_samples(
 
     Each table is computed once: it is written, then sampled from the written copy.
     """
-    rows = []
-    for name, df in tables.items():
+    def publish_one(name: str) -> tuple[str, int]:
         count = storage.publish_with_sample(
-            spark, df, f"{table_root}/{name}", f"{sample_root}/{name}", n=n, order_by=(order_by or {}).get(name)
+            spark, tables[name], f"{table_root}/{name}", f"{sample_root}/{name}", n=n,
+            order_by=(order_by or {}).get(name),
         )
-        rows.append((name, count))
-    return spark.createDataFrame(rows, SAMPLE_SCHEMA)
+        return (name, count)
+
+    return spark.createDataFrame(curation.for_each_table(publish_one, list(tables)), SAMPLE_SCHEMA)
 
 
 def run_publish_samples(spark: SparkSession, source_dir: str) -> DataFrame:
