@@ -4,6 +4,11 @@ Every micro-batch writes the groups it changed into its own ``batch_id=<n>`` par
 with dynamic partition overwrite. A micro-batch replayed after a failure has the same id
 and the same rows, so it replaces its partition instead of adding to it. The current
 table is, per key, the row of the highest batch id.
+
+``compact`` folds the log up to a batch into a snapshot kept beside it
+(``<log>_snapshots/upto=<n>``). Readers take the newest complete snapshot plus only the
+log partitions after it, which partition pruning finds without opening older files, so
+reading stays cheap however long the stream has run.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partsflow.sources import storage
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -31,9 +38,64 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _snapshot_root(path: str) -> str:
+    return path.rstrip("/") + "_snapshots"
+
+
+def _numbered_dirs(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            found.append(int(name[len(prefix):]))
+    return sorted(found)
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    root = _snapshot_root(path)
+    done = [n for n in _numbered_dirs(spark, root, "upto=") if storage.is_complete(spark, f"{root}/upto={n}")]
+    return done[-1] if done else None
+
+
+def _rows_since_snapshot(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    log = spark.read.parquet(path).select(*columns, F.col(BATCH_COLUMN).cast("bigint").alias(BATCH_COLUMN))
+    upto = _latest_snapshot(spark, path)
+    if upto is None:
+        return log
+    snap = spark.read.parquet(f"{_snapshot_root(path)}/upto={upto}").select(
+        *columns, F.lit(upto).cast("bigint").alias(BATCH_COLUMN)
+    )
+    return snap.unionByName(log.where(F.col(BATCH_COLUMN) > upto))
+
+
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Latest row per key from the log: one aggregation keyed by ``keys``."""
-    log = spark.read.parquet(path)
+    """Latest row per key: the newest snapshot plus later batches, one aggregation."""
+    values = [c for c in columns if c not in keys]
+    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("latest")
+    rows = _rows_since_snapshot(spark, path, columns)
+    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(*columns)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> int | None:
+    """Write the current rows up to the newest committed batch as a snapshot.
+
+    Safe while the stream runs: the snapshot covers batches up to ``n`` only, and later
+    batches keep landing in the log. Returns ``n`` (None when the log is empty).
+    """
+    batches = _numbered_dirs(spark, path, f"{BATCH_COLUMN}=")
+    if not batches:
+        return None
+    upto = batches[-1]
+    if _latest_snapshot(spark, path) == upto:
+        return upto
+    rows = _rows_since_snapshot(spark, path, columns).where(F.col(BATCH_COLUMN) <= upto)
     values = [c for c in columns if c not in keys]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("latest")
-    return log.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(*columns)
+    snapshot = rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(*columns)
+    storage.write_table(snapshot, f"{_snapshot_root(path)}/upto={upto}")
+    return upto

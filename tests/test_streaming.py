@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from conftest import assert_same_rows, data_dir
-from partsflow.plans import facts, marts
+from partsflow.plans import curation, facts, marts
 from partsflow.plans.lines import line_values, money_sum
 from partsflow.sources.exports import read_export
 from partsflow.streaming import jobs
@@ -111,3 +111,25 @@ def test_watermarked_windows_never_exceed_exact_counts(spark, tmp_path):
     assert got
     for key, n in got.items():
         assert n <= exact[key]
+
+
+def test_compacted_log_reads_the_same(spark, tmp_path):
+    from partsflow.streaming import upsert_log
+
+    lines = read_export(spark, data_dir("odd"), "ordenes")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _land(spark, lines, landing, "ordenes", parts=3)
+    target, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    stream = jobs.export_stream(spark, str(landing), lines.schema, "ordenes-*.parquet", max_files_per_trigger=1)
+    jobs.start_order_summary(stream, target, ckpt, available_now=True).awaitTermination()
+    before = jobs.read_order_summary(spark, target).collect()
+    keys, cols = ["orden_id", "fecha_orden"], marts.ORDER_SUMMARY_COLUMNS
+    assert upsert_log.compact(spark, target, keys, cols) == 2
+    _land(spark, lines.limit(500), landing, "ordenes", parts=1, start=10)
+    stream = jobs.export_stream(spark, str(landing), lines.schema, "ordenes-*.parquet", max_files_per_trigger=1)
+    jobs.start_order_summary(stream, target, ckpt, available_now=True).awaitTermination()
+    after = jobs.read_order_summary(spark, target)
+    expected = marts.order_summary(curation.curate_table(lines.unionByName(lines.limit(500))))
+    assert len(before) > 0
+    assert_same_rows(after.collect(), expected.collect(), rel_tol=1e-6)
