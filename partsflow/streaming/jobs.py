@@ -1,7 +1,7 @@
 """Streaming jobs over order-line and facts exports landing in a folder.
 
 ``start_*`` functions start a query and return the ``StreamingQuery``; ``read_*``
-functions read the table it maintains. ``run_*`` functions drive a query over every
+functions read the table it maintains. ``run_*`` functions run a query over every
 file already in the folder (``availableNow``), then return the table: the same code a
 scheduled job runs, and what the tests use to stop and resume a stream.
 """
@@ -161,9 +161,9 @@ def start_facts_watermarked_windows(
     return _start(watermarked_hourly_windows(facts, lateness), checkpoint, available_now, path=target)
 
 
-# ----------------------------------------------------------------- drivers over a folder
+# ----------------------------------------------------------------- runs over the files already landed
 
-def _drive(spark: SparkSession, source_dir: str, job: str, name: str, start) -> str:
+def _run_available(spark: SparkSession, source_dir: str, job: str, name: str, start) -> str:
     root = output_root(spark, source_dir, f"streams/{job}")
     schema = read_export(spark, source_dir, name).schema
     stream = export_stream(spark, source_dir, schema, file_glob=f"{name}.parquet")
@@ -173,25 +173,25 @@ def _drive(spark: SparkSession, source_dir: str, job: str, name: str, start) ->
 
 
 def run_stream_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = _drive(spark, source_dir, "order_summary", ORDER_LINES, start_order_summary)
+    target = _run_available(spark, source_dir, "order_summary", ORDER_LINES, start_order_summary)
     return read_order_summary(spark, target)
 
 
 def run_stream_branch_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = _drive(spark, source_dir, "branch_daily_sales", ORDER_LINES, start_branch_daily_sales)
+    target = _run_available(spark, source_dir, "branch_daily_sales", ORDER_LINES, start_branch_daily_sales)
     return read_branch_daily_sales(spark, target)
 
 
 def run_stream_facts_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = _drive(spark, source_dir, "facts_dedup", FACTS, start_facts_dedup)
+    target = _run_available(spark, source_dir, "facts_dedup", FACTS, start_facts_dedup)
     return read_facts_dedup(spark, target)
 
 
 def run_stream_facts_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = _drive(spark, source_dir, "facts_hourly", FACTS, start_facts_hourly_counts)
+    target = _run_available(spark, source_dir, "facts_hourly", FACTS, start_facts_hourly_counts)
     return read_facts_hourly_counts(spark, target)
 
 
 def run_stream_facts_watermarked_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = _drive(spark, source_dir, "facts_windows", FACTS, start_facts_watermarked_windows)
+    target = _run_available(spark, source_dir, "facts_windows", FACTS, start_facts_watermarked_windows)
     return spark.read.parquet(target)
