@@ -12,4 +12,5 @@ Layers:
 * ``streaming``  -- Structured Streaming versions of the order and facts jobs.
 """
 
-__version__ = "0.1.0"
+# Part of every folder that holds resumable state; change it with any change to a job.
+__version__ = "0.2.0"

@@ -4,8 +4,8 @@ Each run writes into ``<root>/runs/<run_id>/<layer>/<table>``. A step whose outp
 already holds a committed write (``_SUCCESS``) is skipped, so a run stopped at any
 point and started again with the same ``run_id`` redoes only unfinished steps and ends
 with the same tables; a second complete run changes nothing. The default ``run_id`` is
-a fingerprint of the export files (names, sizes, modification times), so new exports
-start a new run folder and old runs stay readable. When every step is done the run is
+the library version plus a fingerprint of the export files (names, sizes, modification
+times), so new exports or new code start a new run folder and old runs stay readable. When every step is done the run is
 marked published by creating ``<root>/published/<run_id>``.
 """
 
@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsflow import __version__
 from partsflow.plans import curation, marts
 from partsflow.session import output_root
 from partsflow.sources import exports, storage
@@ -105,7 +106,7 @@ def nightly_refresh(spark: SparkSession, source_dir: str, root: str, run_id: str
     business tables from the curated layer, and write their samples. Returns one row per
     written table: ``layer``, ``table_name`` and ``row_count``.
     """
-    run_id = run_id or export_fingerprint(spark, source_dir)
+    run_id = run_id or f"v{__version__}-{export_fingerprint(spark, source_dir)}"
     base = f"{root.rstrip('/')}/runs/{run_id}"
     stage, curated, sample = f"{base}/stage", f"{base}/curated", f"{base}/sample"
 

@@ -12,6 +12,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from partsflow import __version__
+
 WAREHOUSE_CONF = "spark.partsflow.warehouse"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,9 +65,11 @@ def output_root(spark: SparkSession, source_dir: str, job: str) -> str:
 
     Each source folder gets its own subfolder, so runs over different exports never
     overwrite each other, and a rerun over the same exports replaces its own output.
+    The library version is part of the path: resumable state (stream checkpoints,
+    finished refresh steps, merge targets) written by another version is never reused.
     """
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{warehouse_root(spark)}/{digest}/{job}"
+    return f"{warehouse_root(spark)}/v{__version__}/{digest}/{job}"
 
 
 def build_session(app_name: str = "partsflow", master: str | None = None) -> SparkSession:
