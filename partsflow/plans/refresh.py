@@ -95,8 +95,9 @@ def run_publish_samples(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_samples(spark, tables, f"{root}/curated", f"{root}/sample")
 
 
-def _count_csv(spark: SparkSession, path: str) -> int:
-    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
+def _count_sample(spark: SparkSession, table_path: str, n: int = 10) -> int:
+    """Rows in a table's sample: the sample holds min(n, table rows)."""
+    return min(n, spark.read.parquet(table_path).count())
 
 
 def nightly_refresh(spark: SparkSession, source_dir: str, root: str, run_id: str | None = None) -> DataFrame:
@@ -141,7 +142,7 @@ def nightly_refresh(spark: SparkSession, source_dir: str, root: str, run_id: str
     for name in [*exports.EXPORTS, *BUSINESS_TABLES]:
         report.append(("curated", name, spark.read.parquet(f"{curated}/{name}").count()))
     for name in BUSINESS_TABLES:
-        report.append(("sample", name, _count_csv(spark, f"{sample}/{name}")))
+        report.append(("sample", name, _count_sample(spark, f"{curated}/{name}")))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

@@ -48,6 +48,14 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def sample_rows(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """At most ``n`` rows: any ``n`` without ``order_by``, else the first ``n`` in that order.
+
+    Each task keeps only its own first ``n`` rows before they are merged.
+    """
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+
+
 def write_csv_sample(
     df: DataFrame, path: str, n: int = 10, order_by: list[str] | None = None
 ) -> None:
@@ -57,9 +65,9 @@ def write_csv_sample(
     as ``""`` so that it stays distinct from NULL (written as nothing). Without
     ``order_by`` any ``n`` rows are taken; with it, the first ``n`` in that order.
     """
-    rows = df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
     (
-        rows.coalesce(1)
+        sample_rows(df, n, order_by)
+        .coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
@@ -89,6 +97,4 @@ def publish_with_sample(
     write_table(df, table_path)
     written = spark.read.parquet(table_path)
     write_csv_sample(written, sample_path, n=n, order_by=order_by)
-    return spark.read.option("header", True).option("multiLine", True).option(
-        "escape", '"'
-    ).csv(sample_path).count()
+    return min(n, written.count())

@@ -43,3 +43,20 @@ def test_samples_are_rows_of_their_tables(spark, tmp_path):
     assert [r["sucursal_id"] for r in rows] == ids
     for r in rows:
         assert tuple(r.values()) in table
+
+
+def test_sample_of_an_empty_table(spark, tmp_path):
+    empty = spark.createDataFrame([], "a string, b int")
+    out = refresh.publish_samples(spark, {"vacia": empty}, str(tmp_path / "t"), str(tmp_path / "s"))
+    assert out.collect()[0]["sample_rows"] == 0
+    assert spark.read.parquet(str(tmp_path / "t" / "vacia")).count() == 0
+
+
+def test_sample_file_keeps_empty_strings_apart_from_nulls(spark, tmp_path):
+    # Made-up rows for the test: a quote, a comma, a line feed, spaces, '' and NULL.
+    df = spark.createDataFrame([('say "hi", ok', " x ", "a\nb", ""), (None, "", None, "z")], "a string, b string, c string, d string")
+    storage.write_csv_sample(df, str(tmp_path / "s"), order_by=["d"])
+    (path,) = glob.glob(str(tmp_path / "s" / "*.csv"))
+    with open(path, encoding="utf-8") as fh:
+        text = fh.read()
+    assert text == 'a,b,c,d\n"say ""hi"", ok", x ,"a\nb",""\n,"",,z\n'
