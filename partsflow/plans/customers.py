@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from partsflow.functions.parsing import month_start
 from partsflow.operators.graph import connected_components
-from partsflow.operators.prefix import bucketed_running_total
+from partsflow.operators.prefix import BUCKET_COLUMN, bucketed_running_total, range_buckets
 from partsflow.plans.lines import MONEY, line_values, money_sum
 from partsflow.sources.exports import CUSTOMER_COLUMNS, CUSTOMERS, ORDER_LINES, read_export
 
@@ -96,11 +96,12 @@ def running_spend_per_customer(lines: DataFrame) -> DataFrame:
         .agg(money_sum("amount").alias("order_revenue"))
         .join(first_dates, "orden_id")
     )
+    order = [F.col("first_date").asc_nulls_last(), F.col("orden_id").asc()]
     ranked = bucketed_running_total(
-        per_customer_order,
+        range_buckets(per_customer_order, "cliente_id", order),
         key="cliente_id",
-        bucket="first_date",
-        order=[F.col("orden_id").asc()],
+        bucket=BUCKET_COLUMN,
+        order=order,
         value="order_revenue",
         seq_name="seq",
         total_name="running_revenue",

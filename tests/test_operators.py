@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from partsflow.operators.graph import connected_components
-from partsflow.operators.prefix import bucketed_running_total
+from partsflow.operators.prefix import bucketed_running_total, range_buckets
 from partsflow.operators.partitioning import spread
 
 
@@ -28,7 +28,20 @@ def _rows(n=3000, seed=5):
 
 def test_bucketed_running_total_matches_single_window(spark):
     df = spark.createDataFrame(_rows(), "k string, o string, d date, v decimal(18,2)")
-    got = bucketed_running_total(df, "k", "d", [F.col("o").asc()], "v", "seq", "run")
+    got = bucketed_running_total(df, "k", "d", [F.col("d").asc_nulls_last(), F.col("o").asc()], "v", "seq", "run")
+    _check_running(df, got)
+
+
+def test_range_bucketed_running_total_splits_the_hot_key(spark):
+    df = spark.createDataFrame(_rows(), "k string, o string, d date, v decimal(18,2)")
+    order = [F.col("d").asc_nulls_last(), F.col("o").asc()]
+    bucketed = range_buckets(df, "k", order, partitions=16)
+    assert bucketed.where("k = 'HOT'").select("_bucket").distinct().count() > 1
+    got = bucketed_running_total(bucketed, "k", "_bucket", order, "v", "seq", "run")
+    _check_running(df, got)
+
+
+def _check_running(df, got):
     w = Window.partitionBy("k").orderBy(F.col("d").asc_nulls_last(), F.col("o").asc())
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     expected = df.select(
