@@ -23,6 +23,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--source", required=True, help="folder holding <export>.parquet files")
     parser.add_argument("--root", help="lake root for nightly_refresh")
     parser.add_argument("--out", help="where to write the job's result as Parquet")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "delimited"],
+                        help="nightly_refresh: exports as <name>.parquet or delimited <name>.csv")
+    parser.add_argument("--sep", default="|", help="field separator of delimited exports")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
 
@@ -30,7 +33,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "nightly_refresh":
         if not args.root:
             parser.error("nightly_refresh needs --root")
-        refresh.nightly_refresh(spark, args.source, args.root).show(truncate=False)
+        refresh.nightly_refresh(spark, args.source, args.root, source_format=args.format, sep=args.sep).show(
+            truncate=False
+        )
         return
     result = JOBS[args.job](spark, args.source)
     if args.out:

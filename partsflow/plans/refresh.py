@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from partsflow import __version__
 from partsflow.plans import curation, marts
 from partsflow.session import output_root
-from partsflow.sources import exports, storage
+from partsflow.sources import delimited, exports, storage
 
 BUSINESS_TABLES = [
     "detalle_cliente_direccion",
@@ -48,13 +48,32 @@ def business_tables(curated: Callable[[str], DataFrame]) -> dict[str, DataFrame]
     }
 
 
-def export_fingerprint(spark: SparkSession, source_dir: str) -> str:
+SOURCE_FORMATS = ("parquet", "delimited")
+
+
+def source_path(source_dir: str, name: str, source_format: str = "parquet") -> str:
+    """Where an export lives: ``<name>.parquet``, or ``<name>.csv`` for delimited text."""
+    if source_format == "delimited":
+        return f"{source_dir.rstrip('/')}/{name}.csv"
+    return exports.table_path(source_dir, name)
+
+
+def read_source(spark: SparkSession, source_dir: str, name: str, source_format: str = "parquet", sep: str = "|") -> DataFrame:
+    """One raw export, from Parquet or from delimited text with a header."""
+    if source_format not in SOURCE_FORMATS:
+        raise ValueError(f"unknown source format {source_format!r}; expected one of {SOURCE_FORMATS}")
+    if source_format == "delimited":
+        return delimited.read_delimited(spark, source_path(source_dir, name, source_format), sep=sep)
+    return exports.read_export(spark, source_dir, name)
+
+
+def export_fingerprint(spark: SparkSession, source_dir: str, source_format: str = "parquet") -> str:
     """Hash of the export files' paths, sizes and modification times."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     h = hashlib.sha1()
     for name in exports.EXPORTS:
-        path = jvm.org.apache.hadoop.fs.Path(exports.table_path(source_dir, name))
+        path = jvm.org.apache.hadoop.fs.Path(source_path(source_dir, name, source_format))
         fs = path.getFileSystem(conf)
         it = fs.listFiles(path, True)
         files = []
@@ -100,20 +119,28 @@ def _count_sample(spark: SparkSession, table_path: str, n: int = 10) -> int:
     return min(n, spark.read.parquet(table_path).count())
 
 
-def nightly_refresh(spark: SparkSession, source_dir: str, root: str, run_id: str | None = None) -> DataFrame:
+def nightly_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    root: str,
+    run_id: str | None = None,
+    source_format: str = "parquet",
+    sep: str = "|",
+) -> DataFrame:
     """Run the whole chain for the exports in ``source_dir`` under ``root``.
 
-    Steps, in dependency order: stage the seven exports, curate them, build the five
-    business tables from the curated layer, and write their samples. Returns one row per
-    written table: ``layer``, ``table_name`` and ``row_count``.
+    Steps, in dependency order: stage the seven exports (Parquet, or delimited text
+    files ``<name>.csv`` separated by ``sep``), curate them, build the five business
+    tables from the curated layer, and write their samples. Returns one row per written
+    table: ``layer``, ``table_name`` and ``row_count``.
     """
-    run_id = run_id or f"v{__version__}-{export_fingerprint(spark, source_dir)}"
+    run_id = run_id or f"v{__version__}-{export_fingerprint(spark, source_dir, source_format)}"
     base = f"{root.rstrip('/')}/runs/{run_id}"
     stage, curated, sample = f"{base}/stage", f"{base}/curated", f"{base}/sample"
 
     def stage_one(name: str) -> None:
         if not storage.is_complete(spark, f"{stage}/{name}"):
-            staged, _ = curation.stage_table(exports.read_export(spark, source_dir, name))
+            staged, _ = curation.stage_table(read_source(spark, source_dir, name, source_format, sep))
             storage.write_table(staged, f"{stage}/{name}")
 
     def curate_one(name: str) -> None:

@@ -60,3 +60,21 @@ def test_sample_file_keeps_empty_strings_apart_from_nulls(spark, tmp_path):
     with open(path, encoding="utf-8") as fh:
         text = fh.read()
     assert text == 'a,b,c,d\n"say ""hi"", ok", x ,"a\nb",""\n,"",,z\n'
+
+
+def test_refresh_from_delimited_exports(spark, tmp_path):
+    from partsflow.sources import delimited
+
+    folder = data_dir("odd")
+    src = tmp_path / "exports"
+    for name in exports.EXPORTS:
+        delimited.write_delimited(exports.read_export(spark, folder, name), str(src / f"{name}.csv"))
+    report = {
+        (r["layer"], r["table_name"]): r["row_count"]
+        for r in refresh.nightly_refresh(spark, str(src), str(tmp_path / "lake"), source_format="delimited").collect()
+    }
+    from_parquet = {
+        (r["layer"], r["table_name"]): r["row_count"]
+        for r in refresh.nightly_refresh(spark, folder, str(tmp_path / "lake2")).collect()
+    }
+    assert report == from_parquet
