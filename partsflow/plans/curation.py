@@ -119,14 +119,18 @@ def stage_table(
     df: DataFrame,
     tokens: Iterable[str] = NULL_TOKENS,
     text_columns: Iterable[str] = (),
+    types: Mapping[str, str] | None = None,
 ) -> tuple[DataFrame, list[tuple[str, str, int]]]:
     """Trim headers, map null tokens to NULL and give every text column one type.
 
     Columns listed in ``text_columns`` stay text (identifiers such as card numbers whose
-    leading zeros matter). Already typed columns keep their type. Returns the staged
+    leading zeros matter); columns in ``types`` get the caller's type (``bigint``,
+    ``double``, ``boolean`` or ``string``) instead of an inferred one, with values that
+    do not fit becoming NULL. Already typed columns keep their type. Returns the staged
     DataFrame and ``(column_name, stage_type, null_count)`` per column.
     """
     keep_text = set(text_columns)
+    given = dict(types or {})
     cleaned = null_tokens_to_null(trim_headers(spread(df)), tokens)
     stats = column_type_stats(cleaned)
     report = []
@@ -134,7 +138,12 @@ def stage_table(
     for field in cleaned.schema.fields:
         s = stats[field.name]
         if isinstance(field.dataType, T.StringType):
-            stage_type = "string" if field.name in keep_text else choose_type(s)
+            if field.name in given:
+                stage_type = given[field.name]
+            elif field.name in keep_text:
+                stage_type = "string"
+            else:
+                stage_type = choose_type(s)
         else:
             stage_type = TYPE_NAMES.get(field.dataType.simpleString(), field.dataType.simpleString())
         cols.append(_typed(quoted(field.name), stage_type).alias(field.name))

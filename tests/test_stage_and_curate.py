@@ -84,3 +84,11 @@ def test_curate_tables_report(spark):
     assert set(report) == set(exports.EXPORTS)
     for name in exports.EXPORTS:
         assert report[name]["row_count"] == exports.read_export(spark, data_dir("odd"), name).count()
+
+
+def test_caller_types_override_inference(spark):
+    rows = [("007", "12", "x"), ("010", "NA", "y")]
+    df = spark.createDataFrame(rows, "tarjeta string, n string, s string")
+    staged, report = curation.stage_table(df, text_columns=["tarjeta"], types={"n": "double"})
+    assert [t for _, t, _ in report] == ["string", "double", "string"]
+    assert [tuple(r) for r in staged.collect()] == [("007", 12.0, "x"), ("010", None, "y")]
