@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # Plain decimal money: digits, optionally a point and one or two decimals.
 PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
-# A calendar date written yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# A calendar date written yyyy-MM-dd, in years 0001 to 9999.
+ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def lenient_int(c: Column) -> Column:
@@ -41,7 +41,11 @@ def float32(c: Column) -> Column:
 
 
 def iso_date(c: Column) -> Column:
-    """Text written yyyy-MM-dd to a date; NULL for other layouts or impossible dates."""
+    """Text written yyyy-MM-dd to a date; NULL for other layouts or impossible dates.
+
+    Year 0000 counts as unreadable: it has no place in the calendar the exports use, and
+    most consumers (Python's ``datetime`` among them) cannot hold it.
+    """
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 

@@ -4,7 +4,7 @@ WITH lv AS (
     TRY_CAST(regexp_extract(trim(cantidad, ' '), '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS INTEGER) AS units,
     CASE WHEN regexp_full_match(trim(precio, ' '), '[0-9]+(\.[0-9]{1,2})?')
          THEN TRY_CAST(trim(precio, ' ') AS DECIMAL(12,2)) END AS price,
-    CASE WHEN regexp_full_match(fecha_orden, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    CASE WHEN regexp_full_match(fecha_orden, '(000[1-9]|00[1-9][0-9]|0[1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}')
          THEN CAST(TRY_STRPTIME(fecha_orden, '%Y-%m-%d') AS DATE) END AS order_date
   FROM ordenes
 ), l AS (SELECT *, units * price AS amount FROM lv), b AS (SELECT sucursal_id, upper(trim(split_part(translate(sucursal, 'áéíóúÁÉÍÓÚ' || chr(10), 'aeiouAEIOU'), '-', 1), ' ')) AS estado FROM detalle_sucursal), r AS (

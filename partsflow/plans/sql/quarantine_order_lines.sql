@@ -6,9 +6,9 @@ WITH r AS (
     CASE WHEN coalesce(TRY_CAST(regexp_extract(trim(cantidad, ' '), '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS INTEGER) < 1, true) THEN 'cantidad' END,
     CASE WHEN NOT coalesce(regexp_full_match(trim(precio, ' '), '[0-9]+(\.[0-9]{1,2})?')
                            AND TRY_CAST(trim(precio, ' ') AS DECIMAL(12,2)) > 0, false) THEN 'precio' END,
-    CASE WHEN (CASE WHEN regexp_full_match(fecha_orden, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(TRY_STRPTIME(fecha_orden, '%Y-%m-%d') AS DATE) END) IS NULL THEN 'fecha_orden' END,
-    CASE WHEN fecha_envio IS NOT NULL AND (CASE WHEN regexp_full_match(fecha_envio, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(TRY_STRPTIME(fecha_envio, '%Y-%m-%d') AS DATE) END) IS NULL THEN 'fecha_envio' END,
-    CASE WHEN fecha_entrega IS NOT NULL AND (CASE WHEN regexp_full_match(fecha_entrega, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(TRY_STRPTIME(fecha_entrega, '%Y-%m-%d') AS DATE) END) IS NULL THEN 'fecha_entrega' END
+    CASE WHEN (CASE WHEN regexp_full_match(fecha_orden, '(000[1-9]|00[1-9][0-9]|0[1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}') THEN CAST(TRY_STRPTIME(fecha_orden, '%Y-%m-%d') AS DATE) END) IS NULL THEN 'fecha_orden' END,
+    CASE WHEN fecha_envio IS NOT NULL AND (CASE WHEN regexp_full_match(fecha_envio, '(000[1-9]|00[1-9][0-9]|0[1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}') THEN CAST(TRY_STRPTIME(fecha_envio, '%Y-%m-%d') AS DATE) END) IS NULL THEN 'fecha_envio' END,
+    CASE WHEN fecha_entrega IS NOT NULL AND (CASE WHEN regexp_full_match(fecha_entrega, '(000[1-9]|00[1-9][0-9]|0[1-9][0-9]{2}|[1-9][0-9]{3})-[0-9]{2}-[0-9]{2}') THEN CAST(TRY_STRPTIME(fecha_entrega, '%Y-%m-%d') AS DATE) END) IS NULL THEN 'fecha_entrega' END
   ], lambda x: x IS NOT NULL) AS reasons
   FROM ordenes
 )
