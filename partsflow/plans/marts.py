@@ -14,9 +14,12 @@ Joins carry no broadcast hints: adaptive execution broadcasts a dimension only w
 measured runtime size is under the threshold, and otherwise keeps a sort-merge join
 whose skewed partitions it splits. In the wide order table the customer join runs
 before the tier fan-out, so a customer table too large to broadcast shuffles one row
-per line rather than one per tier. Categories are attached to the tiers, and tiers and
-product detail are combined on SKU before they meet the lines, so the lines are joined
-once on SKU and the fanned-out wide rows are never shuffled again.
+per line rather than one per tier. The tier and detail joins on ``sku`` are adjacent, so
+when they cannot be broadcast the second reuses the first one's partitioning and sort.
+Every dimension is joined straight from its scan, whose file size lets Spark broadcast
+it at planning time; the category table is tiny, so joining it last never moves the
+fanned-out rows. (Pre-joining dimensions to each other would hide those sizes behind a
+join estimate and force a shuffle of the lines.)
 """
 
 from __future__ import annotations
@@ -149,9 +152,7 @@ def orders_expanded(
         [(_branch_lookup(branches), "sucursal_id"), (_customer_lookup(customers), "cliente_id")],
         "left",
     )
-    # A category only ever joins through its tier row, so it is attached to the tiers
-    # before they meet the order lines (the same rows as joining it last).
-    tier_rows = price_tiers(tiers).join(categories.select("categoria_id", "categoria"), ["categoria_id"], "left")
+    tier_rows = price_tiers(tiers)
     if tier_matched:
         t = tier_rows.withColumnRenamed("sku", "tier_sku")
         cond = (
@@ -161,13 +162,14 @@ def orders_expanded(
             & (F.col("escala_min") <= F.col("cantidad"))
             & (F.col("escala_max").isNull() | (F.col("cantidad") <= F.col("escala_max")))
         )
-        joined = base.join(t, cond, "left").drop("tier_sku").join(product_detail(detail), ["sku"], "left")
+        with_tiers = base.join(t, cond, "left").drop("tier_sku")
     else:
-        # Tiers and detail both join on the line's own SKU: one full outer join of the
-        # two on SKU, then a single join with the lines, gives the same rows as two
-        # successive left joins and shuffles the lines once.
-        products = tier_rows.join(product_detail(detail), ["sku"], "full")
-        joined = base.join(products, ["sku"], "left")
+        with_tiers = base.join(tier_rows, ["sku"], "left")
+    joined = join_chain(
+        with_tiers,
+        [(product_detail(detail), "sku"), (categories.select("categoria_id", "categoria"), "categoria_id")],
+        "left",
+    )
     return joined.select(*ORDERS_EXPANDED_COLUMNS)
 
 
