@@ -261,17 +261,22 @@ def column_profile(table_name: str, df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, empty strings, distinct non-NULL values, longest text.
 
     The table is read once and turned into (column, value) pairs; one aggregation with
-    a single distinct count per column gives every figure.
+    a single distinct count per column gives every figure. Values are compared in their
+    text form, which is exact for every type (a signed zero is folded first).
     """
     entries = []
     for i, field in enumerate(df.schema.fields):
         is_text = isinstance(field.dataType, T.StringType)
+        c = quoted(field.name)
+        if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            # As values, 0.0 and -0.0 are one number; give them one text form.
+            c = F.when(c == 0, F.lit(0).cast(field.dataType)).otherwise(c)
         entries.append(
             F.struct(
                 F.lit(i).alias("pos"),
                 F.lit(field.name).alias("column_name"),
                 F.lit(is_text).alias("is_text"),
-                quoted(field.name).cast("string").alias("v"),
+                c.cast("string").alias("v"),
             )
         )
     long = df.select(F.inline(F.array(*entries)))

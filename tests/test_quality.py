@@ -46,3 +46,10 @@ def test_quarantine_and_clean_lines_add_up(spark, tmp_path):
     assert clean.count() + held.count() == lines.count()
     assert held.where("size(reasons) = 0").count() == 0
     assert clean.unionByName(held.drop("reasons")).exceptAll(lines).count() == 0
+
+
+def test_column_profile_counts_signed_zero_once(spark):
+    df = spark.createDataFrame([(0.0, "a"), (-0.0, ""), (None, None), (1.5, "a")], "x double, s string")
+    got = {r["column_name"]: tuple(r)[2:] for r in quality.column_profile("t", df).collect()}
+    assert got["x"] == (4, 1, 0, 2, None)
+    assert got["s"] == (4, 1, 1, 2, 1)
