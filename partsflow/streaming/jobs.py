@@ -17,7 +17,7 @@ from partsflow.plans.facts import FACT_COLUMNS, clean_facts
 from partsflow.plans.lines import line_values, money_sum
 from partsflow.plans.marts import ORDER_SUMMARY_COLUMNS
 from partsflow.session import output_root
-from partsflow.sources.exports import FACTS, ORDER_LINES, read_export
+from partsflow.sources.exports import FACTS, ORDER_LINES, read_export, table_path
 from partsflow.streaming import upsert_log
 from partsflow.functions.parsing import float32
 from partsflow.functions.text import curate_text
@@ -163,10 +163,23 @@ def start_facts_watermarked_windows(
 
 # ----------------------------------------------------------------- runs over the files already landed
 
+def export_landing(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file glob) to stream an export from: a folder of part files is read
+    whole; a single ``<name>.parquet`` file is picked out of ``source_dir``."""
+    path = table_path(source_dir, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path, "*.parquet"
+    return source_dir, f"{name}.parquet"
+
+
 def _run_available(spark: SparkSession, source_dir: str, job: str, name: str, start) -> str:
     root = output_root(spark, source_dir, f"streams/{job}")
     schema = read_export(spark, source_dir, name).schema
-    stream = export_stream(spark, source_dir, schema, file_glob=f"{name}.parquet")
+    landing, glob = export_landing(spark, source_dir, name)
+    stream = export_stream(spark, landing, schema, file_glob=glob)
     query = start(stream, f"{root}/table", f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
     return f"{root}/table"
