@@ -137,7 +137,9 @@ def watermarked_hourly_windows(facts: DataFrame, lateness: str = "6 hours") -> D
 
     The watermark trails the latest fact time seen by ``lateness``. Repeats are dropped
     within the watermark, so the dedup state is bounded too; a fact older than the
-    watermark when it arrives is dropped, and each hour is written once, when it closes.
+    watermark when it arrives is dropped (with two stateful steps Spark judges lateness
+    against the previous micro-batch's watermark), and each hour is written once, when
+    it closes.
     """
     cleaned = clean_facts(facts).withColumn("event_time", F.col("fecha_hecho").cast("timestamp"))
     return (

@@ -133,3 +133,36 @@ def test_compacted_log_reads_the_same(spark, tmp_path):
     expected = marts.order_summary(curation.curate_table(lines.unionByName(lines.limit(500))))
     assert len(before) > 0
     assert_same_rows(after.collect(), expected.collect(), rel_tol=1e-6)
+
+
+def test_watermark_drops_facts_later_than_the_allowance(spark, tmp_path):
+    import datetime as dt
+
+    schema = "hecho_id bigint, categoria string, descripcion string, valor double, fecha_hecho timestamp_ntz, fecha_carga timestamp_ntz, orden_id string, cliente_id string"
+
+    def fact(i, when):
+        return (i, "visita", None, None, when, when, None, None)
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    day = dt.datetime(2021, 3, 1)
+    # Made-up facts for the test, one file per micro-batch: hours 10 to 20; then a fact
+    # two hours late (kept) and a repeat of fact 1; then a fact ten hours late, which
+    # arrives once the watermark (latest time seen minus 6 hours) has reached 14:00 and
+    # is dropped; then a fact two days on, which closes every hour.
+    first = [fact(i, day + dt.timedelta(hours=10 + i)) for i in range(11)]
+    files = [
+        first,
+        [fact(100, day + dt.timedelta(hours=18, minutes=30)), first[1]],
+        [fact(101, day + dt.timedelta(hours=10, minutes=30))],
+        [fact(200, day + dt.timedelta(days=2))],
+    ]
+    for k, rows in enumerate(files):
+        _land(spark, spark.createDataFrame(rows, schema), landing, "hechos", parts=1, start=k)
+    stream = jobs.export_stream(spark, str(landing), spark.createDataFrame([], schema).schema, "hechos-*.parquet", max_files_per_trigger=1)
+    jobs.start_facts_watermarked_windows(stream, str(tmp_path / "t"), str(tmp_path / "c"), lateness="6 hours", available_now=True).awaitTermination()
+    got = {r["hour_start"].hour: r["facts"] for r in spark.read.parquet(str(tmp_path / "t")).where("hour_start < '2021-03-02'").collect()}
+    assert got[18] == 2          # fact 8 plus the fact two hours late
+    assert got[10] == 1          # the fact ten hours late is dropped
+    assert got[11] == 1          # the repeat of fact 1 counts once
+    assert sum(got.values()) == 12
