@@ -153,17 +153,21 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_segments(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+def customer_segments(
+    lines: DataFrame, k: int = 4, seed: int = 7, exclude: tuple[str, ...] = (WALK_IN_CUSTOMER,)
+) -> DataFrame:
     """Cluster customers into ``k`` behaviour segments from recency, frequency and spend.
 
     Features are log-scaled and standardised, then clustered with distributed k-means.
-    Segments are renumbered by their mean spend (0 = lowest) so labels are stable.
+    Segments are renumbered by their mean spend (0 = lowest) so labels are stable. The
+    walk-in customer stands for many anonymous buyers, so it is left out: it would
+    otherwise take a segment of its own.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    rfm = rfm_metrics(lines)
+    rfm = rfm_metrics(lines).where(~F.col("cliente_id").isin(list(exclude)))
     features = rfm.select(
         "cliente_id", "recency_days", "frequency", "monetary",
         F.log1p(F.col("recency_days").cast("double")).alias("r"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 from conftest import data_dir
+from pyspark.sql import functions as F
+
 from partsflow.plans import customers
 from partsflow.sources.exports import CUSTOMER_COLUMNS, read_export
 
@@ -87,7 +89,7 @@ def test_identity_clusters_on_exports(spark):
 def test_segments_cover_every_customer(spark):
     lines = read_export(spark, data_dir("sf0.01"), "ordenes")
     seg = customers.customer_segments(lines, k=4).collect()
-    rfm = customers.rfm_metrics(lines).count()
+    rfm = customers.rfm_metrics(lines).where(F.col("cliente_id") != customers.WALK_IN_CUSTOMER).count()
     assert len(seg) == rfm
     assert {r["segment"] for r in seg} <= {0, 1, 2, 3}
     by_segment = {}
@@ -95,3 +97,19 @@ def test_segments_cover_every_customer(spark):
         by_segment.setdefault(r["segment"], []).append(float(r["monetary"]))
     means = [sum(v) / len(v) for _, v in sorted(by_segment.items())]
     assert means == sorted(means)
+
+
+def test_segments_are_well_separated(spark):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    seg = customers.customer_segments(read_export(spark, data_dir("odd"), "ordenes"))
+    logs = seg.select(
+        "segment",
+        *[F.log1p(F.col(c).cast("double")).alias(c) for c in ("recency_days", "frequency", "monetary")],
+    )
+    raw = VectorAssembler(inputCols=["recency_days", "frequency", "monetary"], outputCol="raw").transform(logs)
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(raw).transform(raw)
+    assert ClusteringEvaluator(featuresCol="features", predictionCol="segment").evaluate(scaled) > 0.3
+    sizes = [r["count"] for r in seg.groupBy("segment").count().collect()]
+    assert min(sizes) >= 0.02 * sum(sizes)
