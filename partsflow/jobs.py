@@ -33,6 +33,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_skus_by_units": sales.run_top_skus_by_units,
     "top_customers_by_spend": sales.run_top_customers_by_spend,
     "sku_monthly_sales": sales.run_sku_monthly_sales,
+    "sales_by_quantity_tier": sales.run_sales_by_quantity_tier,
     # Customers.
     "customer_order_span": customers.run_customer_order_span,
     "rfm_metrics": customers.run_rfm_metrics,
@@ -49,6 +50,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "order_size_histogram": quality.run_order_size_histogram,
     "delivery_lead_times": quality.run_delivery_lead_times,
     "delivery_date_anomalies": quality.run_delivery_date_anomalies,
+    "branch_fulfilment_sla": quality.run_branch_fulfilment_sla,
     "orphan_keys_report": quality.run_orphan_keys_report,
     "invalid_customer_addresses": quality.run_invalid_customer_addresses,
     "branch_name_anomalies": quality.run_branch_name_anomalies,

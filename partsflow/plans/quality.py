@@ -134,6 +134,33 @@ def delivery_lead_times(lines: DataFrame) -> DataFrame:
     )
 
 
+def branch_fulfilment_sla(lines: DataFrame, promised_days: int = 7) -> DataFrame:
+    """Per branch and month of the order date: how many lines were delivered on time.
+
+    ``delivered`` counts lines with readable order and delivery dates; ``on_time`` those
+    delivered between 0 and ``promised_days`` days after the order; ``undated`` lines
+    with a readable order date but no readable delivery date. ``on_time_share`` is
+    on-time over delivered lines (NULL when none). Month is NULL for unreadable order
+    dates.
+    """
+    ordered = iso_date(F.col("fecha_orden"))
+    delivered = iso_date(F.col("fecha_entrega"))
+    lead = F.date_diff(delivered, ordered)
+    return (
+        lines.groupBy("sucursal_id", F.trunc(ordered, "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(lead).alias("delivered"),
+            F.count_if((lead >= 0) & (lead <= promised_days)).alias("on_time"),
+            F.count_if(ordered.isNotNull() & delivered.isNull()).alias("undated"),
+        )
+        .withColumn(
+            "on_time_share",
+            F.when(F.col("delivered") > 0, F.col("on_time") / F.col("delivered")).cast("double"),
+        )
+    )
+
+
 def delivery_date_anomalies(lines: DataFrame) -> DataFrame:
     """Lines whose dates are unreadable or run backwards, with the first issue found."""
     names = ["fecha_orden", "fecha_envio", "fecha_entrega"]
@@ -316,6 +343,10 @@ def run_delivery_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery_lead_times(read_export(spark, source_dir, ORDER_LINES))
 
 
+def run_branch_fulfilment_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    return branch_fulfilment_sla(read_export(spark, source_dir, ORDER_LINES))
+
+
 def run_delivery_date_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery_date_anomalies(read_export(spark, source_dir, ORDER_LINES))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from partsflow.functions.fields import prefix_before, split_address
+from partsflow.functions.fields import prefix_before, range_bounds, split_address
 from partsflow.functions.parsing import lenient_int, month_start
 from partsflow.functions.text import curate_text, normalise_label
 from partsflow.plans.lines import line_values, money_sum
@@ -231,6 +231,37 @@ def sku_monthly_sales(lines: DataFrame) -> DataFrame:
     return per_month.select("sku", "month", "lines", "units", "revenue", unit_price.alias("avg_unit_price"))
 
 
+def sales_by_quantity_tier(lines: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Lines, units and revenue per quantity tier that held each line's quantity.
+
+    A line's tiers are the distinct (escala_min, escala_max) bounds of its SKU's tier
+    rows that hold its units (``escala_min <= units`` and ``escala_max`` NULL or
+    ``>= units``); a line counts once under each. Lines with no such tier (unknown SKU,
+    unreadable units, a quantity above every bounded tier) go to NULL bounds. Lines are
+    totalled per (sku, units) first, so the tier match runs on a small table.
+    """
+    per_qty = line_values(lines).groupBy("sku", "units").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("amount").alias("n_amount")
+    )
+    low, high = range_bounds(F.col("escala"))
+    bounds = tiers.select(F.col("sku").alias("t_sku"), low.alias("escala_min"), high.alias("escala_max")).where(
+        F.col("escala_min").isNotNull()
+    ).distinct()
+    matched = per_qty.join(
+        bounds,
+        (F.col("sku") == F.col("t_sku"))
+        & F.col("units").isNotNull()
+        & (F.col("escala_min") <= F.col("units"))
+        & (F.col("escala_max").isNull() | (F.col("units") <= F.col("escala_max"))),
+        "left",
+    )
+    return matched.groupBy("escala_min", "escala_max").agg(
+        F.sum("n_lines").alias("lines"),
+        F.sum(F.col("units") * F.col("n_lines")).alias("units"),
+        money_sum("n_amount").alias("revenue"),
+    )
+
+
 # ----------------------------------------------------------------- rankings
 
 def top_skus_by_units(lines: DataFrame, k: int = 20) -> DataFrame:
@@ -320,6 +351,10 @@ def run_sku_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return sku_monthly_sales(read_export(spark, source_dir, ORDER_LINES))
 
 
+def run_sales_by_quantity_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_by_quantity_tier(read_export(spark, source_dir, ORDER_LINES), read_export(spark, source_dir, PRICE_TIERS))
+
+
 def run_top_skus_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_skus_by_units(read_export(spark, source_dir, ORDER_LINES))
 
