@@ -13,6 +13,7 @@ def _lines(spark, rows):
 
 
 def test_summary_counting_rules(spark):
+    # Made-up order lines for the test.
     rows = [
         ("O1", "S", "C", "P1", "1", "10.5", "2021-01-01", None, None),
         ("O1", "S", "C", "P1", "2", "4.25", "2021-01-01", None, None),   # repeated SKU counts twice
@@ -31,6 +32,7 @@ def test_summary_counting_rules(spark):
 
 
 def test_products_expanded_keeps_orphans_of_every_side(spark):
+    # Made-up tiers, details and categories for the test, with orphans and NULL keys.
     tiers = spark.createDataFrame(
         [("P1", "x", "1 - 25", "9", "K1", "5"), ("P2", "x", "51+", "8", "K9", "agotado"), (None, "x", "1 - 25", "1", "K1", "1")],
         "sku string, nombre string, escala string, precio string, categoria_id string, stock string",
@@ -47,6 +49,7 @@ def test_products_expanded_keeps_orphans_of_every_side(spark):
 
 
 def test_orders_expanded_fan_out_and_empty_dimension(spark):
+    # Made-up lines, customers and tiers for the test; the branch table is empty.
     lines = _lines(spark, [("O1", "S1", "C1", "P1", "72", "5.5", "2021-01-01", None, None),
                            ("O2", "S9", None, "P9", "x", "NA", "2021-01-01", None, None)])
     branches = spark.createDataFrame([], "sucursal_id string, sucursal string, direccion string, telefono string")
