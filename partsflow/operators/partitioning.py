@@ -15,8 +15,13 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` with at least ``min_partitions`` (default: default parallelism) splits."""
+    """``df`` over ``min_partitions`` (default: default parallelism) splits when it has
+    fewer than half that many; otherwise ``df`` unchanged, with no shuffle.
+
+    Use it for inputs that grow with the business (order lines, facts) ahead of heavy
+    per-row work; small dimension tables are better left in their few files.
+    """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() * 2 >= target:
         return df
     return df.repartition(target)

@@ -52,6 +52,17 @@ def for_each_table(fn: Callable[[str], T_], names: list[str], workers: int = TAB
         return list(pool.map(fn, names))
 
 
+# Exports that grow with the business; when one arrives in few splits it is spread
+# over the cluster before per-row work. Dimensions stay in their own few files.
+GROWING_EXPORTS = (exports.ORDER_LINES, exports.FACTS)
+
+
+def source_table(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """``tables[name]``, spread over the cluster when it is a growing export."""
+    df = tables[name]
+    return spread(df) if name in GROWING_EXPORTS else df
+
+
 # --------------------------------------------------------------------------- stage
 
 def null_tokens_to_null(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
@@ -131,7 +142,7 @@ def stage_table(
     """
     keep_text = set(text_columns)
     given = dict(types or {})
-    cleaned = null_tokens_to_null(trim_headers(spread(df)), tokens)
+    cleaned = null_tokens_to_null(trim_headers(df), tokens)
     stats = column_type_stats(cleaned)
     report = []
     cols = []
@@ -162,7 +173,7 @@ def stage_exports(
 ) -> DataFrame:
     """Stage every table in ``tables`` under ``stage_root/<name>`` and report the types."""
     def stage_one(name: str) -> list[tuple[str, str, str, int]]:
-        staged, report = stage_table(tables[name], text_columns=(text_columns or {}).get(name, ()))
+        staged, report = stage_table(source_table(tables, name), text_columns=(text_columns or {}).get(name, ()))
         storage.write_table(staged, f"{stage_root}/{name}")
         return [(name, col, typ, nulls) for col, typ, nulls in report]
 
@@ -206,7 +217,7 @@ def curate_tables(spark: SparkSession, tables: Mapping[str, DataFrame], curated_
     computed twice.
     """
     def curate_one(name: str) -> tuple[str, int, list[str]]:
-        curated = curate_table(spread(tables[name]))
+        curated = curate_table(source_table(tables, name))
         path = f"{curated_root}/{name}"
         storage.write_table(curated, path)
         return (name, spark.read.parquet(path).count(), list(curated.columns))

@@ -140,12 +140,14 @@ def nightly_refresh(
 
     def stage_one(name: str) -> None:
         if not storage.is_complete(spark, f"{stage}/{name}"):
-            staged, _ = curation.stage_table(read_source(spark, source_dir, name, source_format, sep))
+            raw = {name: read_source(spark, source_dir, name, source_format, sep)}
+            staged, _ = curation.stage_table(curation.source_table(raw, name))
             storage.write_table(staged, f"{stage}/{name}")
 
     def curate_one(name: str) -> None:
         if not storage.is_complete(spark, f"{curated}/{name}"):
-            storage.write_table(curation.curate_table(spark.read.parquet(f"{stage}/{name}")), f"{curated}/{name}")
+            staged = {name: spark.read.parquet(f"{stage}/{name}")}
+            storage.write_table(curation.curate_table(curation.source_table(staged, name)), f"{curated}/{name}")
 
     def build_one(name: str) -> None:
         if not storage.is_complete(spark, f"{curated}/{name}"):
