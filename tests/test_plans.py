@@ -22,7 +22,8 @@ PURE_REPORTS = [
     "tier_price_anomalies", "column_profile", "products_without_sales", "stock_by_category",
     "list_price_deviation", "sku_rolling_7day_units", "facts_by_category_day", "facts_load_delay_profile",
     "review_ratings_by_branch", "returns_rate_by_branch", "review_word_counts",
-    "approx_order_revenue_quantiles",
+    "approx_order_revenue_quantiles", "sku_monthly_sales", "facts_funnel_by_month",
+    "sales_by_quantity_tier", "branch_fulfilment_sla", "basket_pairs",
 ]
 
 
