@@ -83,6 +83,9 @@ def build_session(app_name: str = "partsflow", master: str | None = None) -> Spa
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Let Spark remove reliable checkpoints it wrote once their DataFrames are gone
+        # (the connected components and the bucketed running totals checkpoint often).
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
     )
     if master:
