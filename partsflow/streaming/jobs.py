@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from partsflow.plans.facts import FACT_COLUMNS, clean_facts
 from partsflow.plans.lines import line_values, money_sum
+from partsflow.plans.loads import merge_facts
 from partsflow.plans.marts import ORDER_SUMMARY_COLUMNS
 from partsflow.session import output_root
 from partsflow.sources.exports import FACTS, ORDER_LINES, read_export, table_path
@@ -102,6 +103,25 @@ def start_facts_dedup(facts: DataFrame, target: str, checkpoint: str, available_
     return _start(deduplicated_facts(facts), checkpoint, available_now, path=target)
 
 
+def start_facts_dedup_against_table(
+    facts: DataFrame, target: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Like ``start_facts_dedup`` but keeps no state: each micro-batch drops the ids
+    already in ``target`` (an anti join reading only the id column) and appends the rest.
+
+    Memory stays flat however long the history; each batch pays a scan of the target's
+    ids instead. A replayed batch finds its ids already written and adds nothing, since
+    each append commits as one job.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_facts(batch.sparkSession, batch, target)
+
+    writer = facts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def read_facts_dedup(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*FACT_COLUMNS)
 

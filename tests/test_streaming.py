@@ -166,3 +166,14 @@ def test_watermark_drops_facts_later_than_the_allowance(spark, tmp_path):
     assert got[10] == 1          # the fact ten hours late is dropped
     assert got[11] == 1          # the repeat of fact 1 counts once
     assert sum(got.values()) == 12
+
+
+def test_stateless_facts_dedup_matches_clean_facts(spark, tmp_path):
+    raw = read_export(spark, data_dir("odd"), "hechos")
+    repeats = raw.orderBy("hecho_id").limit(50)
+    got = _run_in_two_goes(
+        spark, tmp_path, "hechos", raw, jobs.start_facts_dedup_against_table, jobs.read_facts_dedup, extra=repeats
+    )
+    expected = facts.facts_cleaned(raw)
+    assert got.count() == expected.count()
+    assert_same_rows(got.collect(), expected.collect())
