@@ -78,3 +78,13 @@ def test_refresh_from_delimited_exports(spark, tmp_path):
         for r in refresh.nightly_refresh(spark, folder, str(tmp_path / "lake2")).collect()
     }
     assert report == from_parquet
+
+
+def test_new_exports_start_a_new_run(spark, tmp_path):
+    src = tmp_path / "exports"
+    for name in exports.EXPORTS:
+        spark.range(2).write.parquet(str(src / f"{name}.parquet"))
+    before = refresh.export_fingerprint(spark, str(src))
+    assert refresh.export_fingerprint(spark, str(src)) == before
+    spark.range(3).write.mode("overwrite").parquet(str(src / "ordenes.parquet"))
+    assert refresh.export_fingerprint(spark, str(src)) != before
