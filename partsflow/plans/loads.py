@@ -61,19 +61,35 @@ def run_incremental_order_load(spark: SparkSession, source_dir: str) -> DataFram
 
 # ----------------------------------------------------------------- facts upsert
 
+FACT_MONTH = "fecha_mes"
+
+
 def merge_facts(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Insert the batch's fact ids that ``target`` lacks; existing ids stay unchanged.
 
-    Facts sharing an id are copies, so the merge only appends new ids (an anti join on
-    the target's id column, the only column it reads). The append commits as one job:
-    a stopped merge leaves nothing behind, and a rerun of a batch, or a restart after
-    it committed, finds its ids already present and adds nothing.
+    Facts sharing an id are copies, so the merge only appends new ids: an anti join on
+    (month of the fact, id) that reads just those two columns of the target. The target
+    is partitioned by that month and read only for the months the batch holds, so the
+    cost of a batch follows the batch, not the whole history. The append
+    commits as one job: a stopped merge leaves nothing behind, and a rerun of a batch,
+    or a restart after it committed, finds its ids already present and adds nothing.
     """
-    cleaned = facts_cleaned(batch).select(*FACT_COLUMNS)
+    cleaned = (
+        facts_cleaned(batch)
+        .select(*FACT_COLUMNS)
+        .withColumn(FACT_MONTH, F.trunc(F.to_date("fecha_hecho"), "month"))
+    )
     if storage.is_complete(spark, target):
-        existing = spark.read.parquet(target).select("hecho_id")
-        cleaned = cleaned.join(existing, "hecho_id", "left_anti")
-    cleaned.write.mode("append").parquet(target)
+        # The batch's months: one value per month, so a short list. Filtering the target's
+        # partition column on it lets Spark skip every other month's files.
+        months = [r[0] for r in cleaned.select(FACT_MONTH).distinct().collect()]
+        existing = (
+            spark.read.parquet(target)
+            .where(F.col(FACT_MONTH).isin(months))
+            .select(F.col(FACT_MONTH).cast("date").alias(FACT_MONTH), "hecho_id")
+        )
+        cleaned = cleaned.join(existing, [FACT_MONTH, "hecho_id"], "left_anti")
+    cleaned.write.mode("append").partitionBy(FACT_MONTH).parquet(target)
 
 
 def run_merge_facts_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def test_facts_merge_in_batches_with_reruns(spark, tmp_path):
     parts = raw.randomSplit([1.0, 1.0, 1.0], seed=11)
     for batch in [parts[2], parts[0], parts[0], parts[1], parts[2]]:
         loads.merge_facts(spark, batch, target)
-    got = spark.read.parquet(target)
+    got = spark.read.parquet(target).select(*facts.FACT_COLUMNS)
     expected = facts.facts_cleaned(raw)
     assert got.count() == expected.count()
     assert_same_rows(got.collect(), expected.collect())
