@@ -84,9 +84,10 @@ def running_spend_per_customer(lines: DataFrame) -> DataFrame:
     """Each customer's orders in time order with the running total spent so far.
 
     An order's date is its earliest readable order date over all its lines; its revenue
-    for a customer counts only that customer's lines. The running total is computed
-    per (customer, order date) sub-group plus an offset from earlier dates, so a
-    customer with a huge number of orders is spread over many tasks.
+    for a customer counts only that customer's lines. The running total is computed per
+    range bucket of (customer, order date, order id) plus an offset from the customer's
+    earlier buckets, so a customer with a huge number of orders -- even on one day --
+    is spread over many tasks.
     """
     lv = line_values(lines)
     first_dates = lv.groupBy("orden_id").agg(F.min("order_date").alias("first_date"))
