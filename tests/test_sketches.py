@@ -81,3 +81,13 @@ def test_heavy_hitters_bounds(spark, scale):
             assert sku in got and abs(got[sku] - c) <= 0.001 * n
         if c < 0.009 * n:
             assert sku not in got
+
+
+def test_heavy_hitters_at_the_threshold(spark):
+    # Made-up order lines for the test: 10,000 lines with a SKU, one SKU on a third of
+    # them, one exactly on 1%, one just under, and lines without a SKU that never count.
+    skus = ["HOT"] * 3334 + ["EDGE"] * 100 + ["UNDER"] * 99 + [f"S{i}" for i in range(6467)]
+    rows = [(f"O{i}", s) for i, s in enumerate(skus)] + [("X", None)] * 500
+    lines = spark.createDataFrame(rows, "orden_id string, sku string")
+    got = {r["sku"]: r["lines_est"] for r in sketches.approx_sku_heavy_hitters(lines).collect()}
+    assert got == {"HOT": 3334, "EDGE": 100}
