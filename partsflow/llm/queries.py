@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partsflow.llm import sentence_pieces, token_store
+from partsflow.llm import mixing, secret_scan, sentence_pieces, token_store, warc
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,21 @@ def piece_digests(spark: SparkSession, source_dir: str) -> DataFrame:
         table(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), end_id=2,
         outputs=("n_tokens", "ids_sha256", "decoded_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mix all documents so that each source comes near its share of words."""
+    mixed = mixing.mix(table(spark, source_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def secrets_found(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in all documents, as counts, a digest and a list of spans."""
+    return secret_scan.secret_digests(secret_scan.find_secrets(table(spark, source_dir, "documents")))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive all pages, then describe each from the archives and the merged index."""
+    captures = warc.write_archives(table(spark, source_dir, "pages"))
+    records = warc.read_archives(captures, ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+    return records.join(captures.select("page_id", "url_key", "offset", "length"), "page_id")
