@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from partsflow.llm import mixing, secret_scan, sentence_pieces, token_store, warc
+from partsflow.llm import line_dedup, mixing, secret_scan, sentence_pieces, token_store, warc
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -52,3 +53,13 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     captures = warc.write_archives(table(spark, source_dir, "pages"))
     records = warc.read_archives(captures, ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
     return records.join(captures.select("page_id", "url_key", "offset", "length"), "page_id")
+
+
+def lines_repeated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For all documents, how many lines they have and which repeat earlier ones."""
+    docs = table(spark, source_dir, "documents")
+    counted = docs.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines"))
+    removed = F.coalesce("removed", F.array().cast("array<int>"))
+    return counted.join(line_dedup.repeated_lines(docs), "doc_id", "left").select(
+        "doc_id", "n_lines", F.size(removed).alias("n_removed"), removed.alias("removed")
+    )
