@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsflow.llm import line_dedup, mixing, secret_scan, sentence_pieces, token_store, warc
+from partsflow.llm import line_dedup, mixing, secret_scan, sentence_pieces, shingle_join, token_store, warc
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,8 @@ def lines_repeated(spark: SparkSession, source_dir: str) -> DataFrame:
     return counted.join(line_dedup.repeated_lines(docs), "doc_id", "left").select(
         "doc_id", "n_lines", F.size(removed).alias("n_removed"), removed.alias("removed")
     )
+
+
+def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group all documents by similar sets of five-word shingles."""
+    return shingle_join.near_duplicates(table(spark, source_dir, "documents"))
