@@ -15,6 +15,7 @@ links, and common shingles stand out at every size of corpus.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -29,9 +30,12 @@ from partsflow.llm.line_dedup import LOOKUP_ROWS, scramble
 from partsflow.llm.scratch import written
 from partsflow.operators.graph import connected_components
 
-CELL_BITS = 18
-CELL_ROWS = 16  # rows that a task's cells are handed over in
+CELL_BITS = 22
+CELL_ROWS = 64  # rows that a task's cells are handed over in
 BINS = 64
+#: Times that the sets sharing a shingle are compared with one of them before all that are still
+#: apart are compared with each other.
+STAR_ROUNDS = 1
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -91,25 +95,23 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
         none = [None] * len(sets)
         yield rows(batch.column("doc_id"), list(map(len, sets)), ids, bins, none, none)
     none = [None] * CELL_ROWS
-    yield rows(pa.nulls(CELL_ROWS, pa.int64()), none, none, none, list(range(CELL_ROWS)), [c.tobytes() for c in np.split(cells, CELL_ROWS)])
+    yield rows(pa.nulls(CELL_ROWS, pa.int64()), none, none, none, list(range(CELL_ROWS)), [zlib.compress(c.tobytes(), 1) for c in np.split(cells, CELL_ROWS)])
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for cell, counts in zip(batch.column("cell").to_pylist(), batch.column("counts").to_pylist()):
-            total[cell] = total.get(cell, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(total), pa.int32()), pa.array([t.astype("<i8").tobytes() for t in total.values()], pa.binary())], ["cell", "counts"]
-    )
+            total[cell] = total.get(cell, 0) + np.frombuffer(zlib.decompress(counts), "<u4").astype(np.int64)
+    ranks = [np.minimum(4 * np.log2(t + 1), 255).astype(np.uint8).tobytes() for t in total.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(ranks, pa.binary())], ["cell", "ranks"])
 
 
 def _frequency_ranks(described: DataFrame) -> bytes:
     """For each cell, how common its shingles are on a logarithmic scale, as one byte."""
     counts = described.where("cell IS NOT NULL").select("cell", "counts").repartition(CELL_ROWS, "cell")
-    rows = sorted(map_batches(counts, _add_up, "cell int, counts binary").collect())
-    total = np.concatenate([np.frombuffer(r["counts"], "<i8") for r in rows]) if rows else np.zeros(1 << CELL_BITS)
-    return np.minimum(4 * np.log2(total + 1), 255).astype(np.uint8).tobytes()
+    rows = {r["cell"]: bytes(r["ranks"]) for r in map_batches(counts, _add_up, "cell int, ranks binary").collect()}
+    return b"".join(rows.get(k, bytes((1 << CELL_BITS) // CELL_ROWS)) for k in range(CELL_ROWS))
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, ranks: bytes) -> Iterator[pa.RecordBatch]:
@@ -194,15 +196,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .join(of_docs.select("doc_id", "n", "bins"), "doc_id"), "sets",
     )
     prefixes = written(map_batches(texts, partial(_prefixes, words=words, percent=percent, ranks=ranks), "token long, set long, n int, place int"), "prefixes")
-    met = prefixes.groupBy("token").agg(F.min("set").alias("a"), F.max("set").alias("z")).where("a < z").select("token", "a")
-    shared = written(prefixes.join(met, "token"), "shared-tokens")
+    met = prefixes.groupBy("token").agg(F.min("set").alias("a"), F.max("set").alias("z")).where("a < z").select("token")
+    open_tokens = written(prefixes.join(met, "token"), "shared-tokens").withColumn("label", F.col("set"))
 
-    stars = shared.select("a", F.col("set").alias("b")).where("a != b").distinct()
-    links = _links(texts, sets, stars, words, percent, "star")
     label = lambda found: F.coalesce(found, F.col("set"))
-    labelled = shared.drop("a").join(_components(links), "set", "left").select("token", "set", "n", "place", label(F.col("label")).alias("label"))
-    apart = labelled.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("token")
-    open_tokens = written(labelled.join(apart, "token").distinct(), "open-tokens")
+    links = tested = texts.sparkSession.createDataFrame([], "a long, b long")
+    for k in range(STAR_ROUNDS):
+        seed = F.lit(int(scramble(np.array([k], np.uint64)).view(np.int64)[0]))
+        centre = open_tokens.groupBy("token").agg(F.min(F.col("set").bitwiseXOR(seed)).alias("c")).select("token", F.col("c").bitwiseXOR(seed).alias("centre"))
+        stars = open_tokens.join(centre, "token").where("set != centre").select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b"))
+        stars = written(stars.distinct().join(tested, ["a", "b"], "left_anti"), "stars")
+        links, tested = links.unionByName(_links(texts, sets, stars, words, percent, "star")), tested.unionByName(stars)
+        labelled = open_tokens.drop("label").join(_components(links), "set", "left").select("token", "set", "n", "place", label(F.col("label")).alias("label"))
+        apart = labelled.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("token")
+        open_tokens = written(labelled.join(apart, "token"), "open-tokens")
     side = lambda c, s: open_tokens.select("token", F.col("set").alias(s), *(F.col(x).alias(f"{c}_{x}") for x in ("n", "place", "label")))
     most = F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
     rest = (
@@ -212,7 +219,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .where((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n")))
         .select("a", "b").distinct()
     )
-    tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = _links(texts, sets, rest.join(tested, ["a", "b"], "left_anti"), words, percent, "rest")
     found = _components(links.unionByName(more))
     named = of_docs.select("doc_id", "n", F.when(F.col("n") > 0, F.col("set")).alias("set")).join(found, "set", "left")
