@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsflow.llm import line_dedup, mixing, secret_scan, sentence_pieces, shingle_join, token_store, warc
+from partsflow.llm import (
+    graph_search, language_id, line_dedup, mixing, pivot_index, secret_scan, sentence_pieces, shingle_join, token_store, warc,
+)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -68,3 +70,20 @@ def lines_repeated(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group all documents by similar sets of five-word shingles."""
     return shingle_join.near_duplicates(table(spark, source_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = table(spark, source_dir, "embeddings")
+    return graph_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group all embeddings by a cosine of 0.95 or more."""
+    return pivot_index.near_vectors(table(spark, source_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of all documents, from their text, declared language and source."""
+    docs = table(spark, source_dir, "documents")
+    return language_id.identify(language_id.document_evidence(docs), language_id.fit(docs))
