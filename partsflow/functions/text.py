@@ -18,16 +18,6 @@ LINE_FEED = "\n"
 _CURATE_TABLE = str.maketrans(ACUTE_VOWELS, PLAIN_VOWELS, LINE_FEED)
 
 
-def fold_accents(c: Column) -> Column:
-    """Map each acute vowel to its plain vowel, keeping case."""
-    return F.translate(c, ACUTE_VOWELS, PLAIN_VOWELS)
-
-
-def remove_line_feeds(c: Column) -> Column:
-    """Delete every line feed, putting nothing in its place."""
-    return F.translate(c, LINE_FEED, "")
-
-
 def curate_text(c: Column) -> Column:
     """Fold acute vowels and delete line feeds in one pass.
 
@@ -42,11 +32,6 @@ def curate_name(name: str) -> str:
     return name.translate(_CURATE_TABLE)
 
 
-def trim_spaces(c: Column) -> Column:
-    """Remove outer spaces only; tabs and carriage returns stay."""
-    return F.trim(c)
-
-
 def normalise_label(c: Column) -> Column:
     """Outer spaces removed and lower-cased; NULL stays NULL."""
     return F.lower(F.trim(c))

@@ -1,4 +1,4 @@
-"""Column-level transforms: projection, renaming, header cleanup and stringification.
+"""Column-level transforms: names that hold any character, and header cleanup.
 
 Headers can hold dots, spaces and accents, so every reference goes through
 ``quoted`` to stop Spark reading a dot as a struct field.
@@ -6,11 +6,10 @@ Headers can hold dots, spaces and accents, so every reference goes through
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def quoted(name: str) -> Column:
@@ -18,26 +17,6 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def project_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Keep and order the named columns."""
-    return df.select(*[quoted(n) for n in names])
-
-
-def derive_columns(df: DataFrame, mapping: Mapping[str, Column]) -> DataFrame:
-    """Append computed columns, or replace existing ones in place."""
-    return df.withColumns(dict(mapping))
-
-
-def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Remove the named columns; the rest pass through."""
-    return df.drop(*list(names))
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename by mapping; names not in the mapping stay."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
 def _rename_all(df: DataFrame, fn: Callable[[str], str], what: str) -> DataFrame:
     new_names = [fn(n) for n in df.columns]
     seen: dict[str, str] = {}
@@ -56,22 +35,3 @@ def trim_headers(df: DataFrame) -> DataFrame:
 def rename_headers(df: DataFrame, fn: Callable[[str], str], what: str = "renaming") -> DataFrame:
     """Apply ``fn`` to every header; two headers that become equal are an error."""
     return _rename_all(df, fn, what)
-
-
-def stringify_columns(df: DataFrame) -> DataFrame:
-    """Cast every column to string in one projection; nested columns are rejected."""
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            raise TypeError(f"column {field.name!r} is nested ({field.dataType.simpleString()})")
-    return df.select(*[quoted(n).cast("string").alias(n) for n in df.columns])
-
-
-def map_string_columns(df: DataFrame, fn: Callable[[Column], Column]) -> DataFrame:
-    """Apply ``fn`` to every string column in one projection; others pass through."""
-    cols = []
-    for field in df.schema.fields:
-        c = quoted(field.name)
-        if isinstance(field.dataType, T.StringType):
-            c = fn(c)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)

@@ -53,7 +53,8 @@ def list_price_deviation(lines: DataFrame, tiers: DataFrame) -> DataFrame:
 
     The list price depends only on (sku, units), so it is resolved once per distinct
     pair -- a small table -- and then joined back to the lines. Pairs matching zero or
-    several distinct list prices are skipped.
+    several distinct list prices are skipped. ``diff_pct`` is NULL for a list price of zero
+    and for a deviation too large for its type.
     """
     lv = line_values(lines).where(F.col("units").isNotNull() & F.col("price").isNotNull())
     low, high = range_bounds(F.col("escala"))
@@ -75,14 +76,14 @@ def list_price_deviation(lines: DataFrame, tiers: DataFrame) -> DataFrame:
         .where(F.col("n_prices") == 1)
         .drop("n_prices")
     )
-    diff = F.round(F.lit(100) * (F.col("price") - F.col("list_price")) / F.col("list_price"), 2)
+    diff = F.round(F.try_divide(F.lit(100) * (F.col("price") - F.col("list_price")), F.col("list_price")), 2)
     return (
         lv.join(matched, ["sku", "units"])
         .where(F.col("price") != F.col("list_price"))
         .select(
             "orden_id", "sku", "units", F.col("price").cast("decimal(12,2)").alias("price"),
             F.col("list_price").cast("decimal(12,2)").alias("list_price"),
-            diff.cast("decimal(10,2)").alias("diff_pct"),
+            diff.try_cast("decimal(10,2)").alias("diff_pct"),
         )
     )
 
@@ -136,15 +137,16 @@ FORECAST_SCHEMA = (
 )
 
 
-def demand_forecast_sku_month(lines: DataFrame, smoothing: float = 0.2, horizon: int = 12) -> DataFrame:
+def demand_forecast_sku_month(lines: DataFrame, smoothing: float = 0.2) -> DataFrame:
     """Units per SKU for the next month, by exponentially weighted monthly history.
 
     The forecast month is the month of the latest order date when that date is not the
     last day of its month (the month is still running), else the month after it; the
     history is every month before it, from the SKU's first selling month, with months
-    without sales counted as zero. The forecast weights the last ``horizon`` months by
-    ``(1 - smoothing) ** age`` -- simple exponential smoothing in closed form, computed
-    with aggregates only. Also returns the last history month's units (the naive
+    without sales counted as zero. The forecast weights every month by
+    ``(1 - smoothing) ** age``: simple exponential smoothing in closed form. Months without
+    sales add nothing to the weighted sum, and the weights of ``n`` months add up to
+    ``(1 - (1 - smoothing) ** n) / smoothing``, so one aggregate per SKU does it. Also returns the last history month's units (the naive
     forecast) and the number of history months used.
     """
     lv = line_values(lines).where(
@@ -164,16 +166,13 @@ def demand_forecast_sku_month(lines: DataFrame, smoothing: float = 0.2, horizon:
         .agg(F.sum("units").alias("units"))
         .where(F.col("month") <= history_end)
     )
-    firsts = monthly.groupBy("sku").agg(F.min("month").alias("first_month"))
-    start = F.greatest(F.col("first_month"), F.add_months(history_end, -(horizon - 1)))
-    grid = firsts.select("sku", F.explode(F.sequence(start, history_end, F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    series = grid.join(monthly, ["sku", "month"], "left").fillna(0, subset=["units"])
     age = F.months_between(history_end, F.col("month")).cast("int")
-    weight = F.pow(F.lit(1.0 - smoothing), age)
-    return series.groupBy("sku").agg(
-        (F.sum(weight * F.col("units")) / F.sum(weight)).alias("units_forecast"),
+    months = F.max(age) + 1
+    weights = (1 - F.pow(F.lit(1.0 - smoothing), months)) / smoothing
+    return monthly.groupBy("sku").agg(
+        (F.sum(F.pow(F.lit(1.0 - smoothing), age) * F.col("units")) / weights).alias("units_forecast"),
         F.sum(F.when(age == 0, F.col("units")).otherwise(0)).alias("last_month_units"),
-        F.count(F.lit(1)).cast("int").alias("history_months"),
+        months.cast("int").alias("history_months"),
     ).select(
         "sku",
         forecast_month.alias("forecast_month"),

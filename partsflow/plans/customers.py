@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.functions.parsing import month_start
 from partsflow.operators.graph import connected_components
 from partsflow.operators.prefix import BUCKET_COLUMN, bucketed_running_total, range_buckets
 from partsflow.plans.lines import MONEY, line_values, money_sum
+from partsflow.session import checkpoint_dir
 from partsflow.sources.exports import CUSTOMER_COLUMNS, CUSTOMERS, ORDER_LINES, read_export
 
 WALK_IN_CUSTOMER = "CL-000GENERAL"
@@ -160,21 +161,30 @@ def customer_segments(
     """Cluster customers into ``k`` behaviour segments from recency, frequency and spend.
 
     Features are log-scaled and standardised, then clustered with distributed k-means.
-    Segments are renumbered by their mean spend (0 = lowest) so labels are stable. The
-    walk-in customer stands for many anonymous buyers, so it is left out: it would
-    otherwise take a segment of its own.
+    Segments are renumbered by their mean spend (0 = lowest) so labels are stable. Customers
+    in ``exclude`` (the walk-in customer stands for many anonymous buyers) get the nearest
+    segment but do not shape it. Recency counts from the day after the latest order; it and
+    the segment are NULL for a customer without a readable order date.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.sql import Window
+
+    def scaled(name: str) -> Column:
+        """Logarithm that also takes negative values, as returns can exceed purchases."""
+        value = F.col(name).cast("double")
+        return F.signum(value) * F.log1p(F.abs(value))
 
-    rfm = rfm_metrics(lines).where(~F.col("cliente_id").isin(list(exclude)))
-    features = rfm.select(
-        "cliente_id", "recency_days", "frequency", "monetary",
-        F.log1p(F.col("recency_days").cast("double")).alias("r"),
-        F.log1p(F.col("frequency").cast("double")).alias("f"),
-        F.log1p(F.col("monetary").cast("double")).alias("m"),
+    checkpoint_dir(lines.sparkSession)
+    span = customer_order_span(lines)
+    last_day = F.lit(span.agg(F.max("last_date")).first()[0]).cast("date")
+    customers = span.select(
+        "cliente_id", F.date_diff(F.date_add(last_day, 1), "last_date").alias("recency_days"),
+        F.col("orders").alias("frequency"), F.coalesce("revenue", F.lit(0).cast(MONEY)).alias("monetary"),
     )
+    features = customers.withColumns({"r": scaled("recency_days"), "f": scaled("frequency"), "m": scaled("monetary")}).checkpoint()
+    dated = features.where(F.col("recency_days").isNotNull())
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw"),
@@ -182,15 +192,16 @@ def customer_segments(
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
         ]
     )
-    scored = pipeline.fit(features).transform(features)
-    order = scored.groupBy("cluster").agg(F.avg("m").alias("mean_m"), F.avg("r").alias("mean_r"))
-    from pyspark.sql import Window
-
+    shaping = ~F.col("cliente_id").isin(list(exclude))
+    scored = pipeline.fit(dated.where(shaping)).transform(dated)
+    order = scored.where(shaping).groupBy("cluster").agg(F.avg("m").alias("mean_m"), F.avg("r").alias("mean_r"))
     renumber = order.select(
         "cluster", (F.row_number().over(Window.orderBy("mean_m", F.col("mean_r").desc())) - 1).alias("segment")
     )
-    return scored.join(renumber, "cluster").select(
-        "cliente_id", "recency_days", "frequency", "monetary", F.col("segment").cast("int")
+    columns = ["cliente_id", "recency_days", "frequency", "monetary"]
+    return (
+        scored.join(renumber, "cluster", "left").select(*columns, F.col("segment").cast("int").alias("segment"))
+        .unionByName(features.where(F.col("recency_days").isNull()).select(*columns, F.lit(None).cast("int").alias("segment")))
     )
 
 

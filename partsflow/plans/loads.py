@@ -79,7 +79,7 @@ def merge_facts(spark: SparkSession, batch: DataFrame, target: str) -> None:
         .select(*FACT_COLUMNS)
         .withColumn(FACT_MONTH, F.trunc(F.to_date("fecha_hecho"), "month"))
     )
-    if storage.is_complete(spark, target):
+    if storage.has_partitions(spark, target, FACT_MONTH):
         # The batch's months: one value per month, so a short list. Filtering the target's
         # partition column on it lets Spark skip every other month's files.
         months = [r[0] for r in cleaned.select(FACT_MONTH).distinct().collect()]
@@ -101,6 +101,8 @@ def run_merge_facts_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- customer versions
 
+#: Marks a finished table version, whether or not Spark writes markers of its own.
+LOADED = "_loaded"
 VERSION_COLUMNS = [*CUSTOMER_COLUMNS, "loaded_batch", "versions_in_batch"]
 
 
@@ -116,7 +118,7 @@ def _complete_versions(spark: SparkSession, target: str) -> list[tuple[int, str]
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
             folder = f"{target.rstrip('/')}/{name}"
-            if storage.is_complete(spark, folder):
+            if storage.path_exists(spark, f"{folder}/{LOADED}"):
                 found.append((int(name[1:]), folder))
     return sorted(found)
 
@@ -153,6 +155,7 @@ def merge_customer_versions(spark: SparkSession, batch: DataFrame, target: str,
         merged = kept.select(*VERSION_COLUMNS).unionByName(in_batch)
     out = f"{target.rstrip('/')}/v{batch_seq:012d}"
     storage.write_table(merged, out)
+    storage.make_marker(spark, f"{out}/{LOADED}")
     return out
 
 

@@ -12,10 +12,9 @@ output folder and return the written table.
 
 Joins carry no broadcast hints: adaptive execution broadcasts a dimension only when its
 measured runtime size is under the threshold, and otherwise keeps a sort-merge join
-whose skewed partitions it splits. In the wide order table the customer join runs
-before the tier fan-out, so a customer table too large to broadcast shuffles one row
-per line rather than one per tier. The tier and detail joins on ``sku`` are adjacent, so
-when they cannot be broadcast the second reuses the first one's partitioning and sort.
+whose skewed partitions it splits. In the wide order table the
+detail and tier joins on ``sku`` have the customer join between them: each then brings a
+shuffle of its own, whose partitions Spark can split when one SKU holds much of the lines.
 Every dimension is joined straight from its scan, whose file size lets Spark broadcast
 it at planning time; the category table is tiny, so joining it last never moves the
 fanned-out rows. (Pre-joining dimensions to each other would hide those sizes behind a
@@ -95,13 +94,15 @@ def product_detail(detail: DataFrame) -> DataFrame:
 def products_expanded(tiers: DataFrame, detail: DataFrame, categories: DataFrame) -> DataFrame:
     """Tiers, detail and categories in one table, keeping orphans of every side.
 
-    Two full outer joins in USING form: keys are coalesced, NULL keys never match, and
-    repeated keys multiply rows.
+    Keys of both sides are coalesced, NULL keys never match, and repeated keys multiply
+    rows. Categories come by a left join, which can be broadcast or split, and those that no
+    row uses are added behind.
     """
     t = price_tiers(tiers).select("sku", "escala", "escala_min", "escala_max", "categoria_id", "stock")
-    joined = join_chain(
-        t, [(product_detail(detail), "sku"), (categories.select("categoria_id", "categoria"), "categoria_id")], "full"
-    )
+    products = join_chain(t, [(product_detail(detail), "sku")], "full")
+    labels = categories.select("categoria_id", "categoria")
+    unused = labels.join(t.select("categoria_id").distinct(), "categoria_id", "left_anti")
+    joined = products.join(labels, ["categoria_id"], "left").unionByName(unused, allowMissingColumns=True)
     return joined.select(*PRODUCTS_EXPANDED_COLUMNS)
 
 
@@ -149,7 +150,10 @@ def orders_expanded(
     """
     base = join_chain(
         spread(_order_line_values(lines)),
-        [(_branch_lookup(branches), "sucursal_id"), (_customer_lookup(customers), "cliente_id")],
+        [
+            (_branch_lookup(branches), "sucursal_id"), (product_detail(detail), "sku"),
+            (_customer_lookup(customers), "cliente_id"),
+        ],
         "left",
     )
     tier_rows = price_tiers(tiers)
@@ -165,11 +169,7 @@ def orders_expanded(
         with_tiers = base.join(t, cond, "left").drop("tier_sku")
     else:
         with_tiers = base.join(tier_rows, ["sku"], "left")
-    joined = join_chain(
-        with_tiers,
-        [(product_detail(detail), "sku"), (categories.select("categoria_id", "categoria"), "categoria_id")],
-        "left",
-    )
+    joined = with_tiers.join(categories.select("categoria_id", "categoria"), ["categoria_id"], "left")
     return joined.select(*ORDERS_EXPANDED_COLUMNS)
 
 

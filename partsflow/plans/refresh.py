@@ -32,6 +32,10 @@ REPORT_SCHEMA = "layer string, table_name string, row_count bigint"
 SAMPLE_SCHEMA = "table_name string, sample_rows int"
 
 
+#: Columns that stay text from stage to mart, as leading zeros are part of them.
+IDENTIFIERS = ("orden_id", "sucursal_id", "cliente_id", "sku", "categoria_id", "telefono", "numero_tarjeta")
+
+
 def business_tables(curated: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
     """The five business tables, built from a function returning curated exports."""
     return {
@@ -141,7 +145,7 @@ def nightly_refresh(
     def stage_one(name: str) -> None:
         if not storage.is_complete(spark, f"{stage}/{name}"):
             raw = {name: read_source(spark, source_dir, name, source_format, sep)}
-            staged, _ = curation.stage_table(curation.source_table(raw, name))
+            staged, _ = curation.stage_table(curation.source_table(raw, name), text_columns=IDENTIFIERS)
             storage.write_table(staged, f"{stage}/{name}")
 
     def curate_one(name: str) -> None:

@@ -1,11 +1,7 @@
 """Approximate reports: cheap enough to run over the whole history.
 
-* Distinct customers per branch and month use HyperLogLog++ (``approx_count_distinct``)
-  with a 1% relative standard deviation, so for large groups the 5% target is five
-  standard deviations away; each group keeps a fixed-size register array instead of a
-  set of ids. Spark's registers are dense, so in a small group two ids sharing a
-  register already cost 5-10%: groups estimated below ``EXACT_BELOW`` are recounted
-  exactly, which is cheap because such groups hold few distinct ids by definition.
+* Distinct customers per branch and month use one sketch per group, which counts small
+  groups almost exactly and large ones within about 1%, in a single pass.
 * Revenue quantiles per state use ``percentile_approx`` (a mergeable quantile summary)
   with rank error 1/``accuracy``.
 * Heavy-hitter SKUs are counted exactly: the per-SKU count table is as small as the
@@ -21,48 +17,17 @@ from pyspark.sql import functions as F
 from partsflow.functions.parsing import iso_date, month_start
 from partsflow.plans.lines import line_values, money_sum
 from partsflow.plans.sales import branch_state_lookup
-from partsflow.session import checkpoint_dir
 from partsflow.sources.exports import BRANCHES, ORDER_LINES, read_export
 
-DISTINCT_RSD = 0.01
-EXACT_BELOW = 200
+DISTINCT_LOG_SIZE = 14  # a sketch has two to this power cells at most
 QUANTILE_ACCURACY = 1000
 
 
-def approx_distinct_customers_by_branch_month(
-    lines: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
+def approx_distinct_customers_by_branch_month(lines: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Estimated distinct non-NULL customers per (branch, month of order date)."""
-    keyed = lines.select(
-        "sucursal_id", month_start(iso_date(F.col("fecha_orden"))).alias("month"), "cliente_id"
-    )
-    # One row per group; checkpointed so the sketch pass runs once although both the
-    # small-group filter and the final result read it.
-    checkpoint_dir(lines.sparkSession)
-    estimates = (
-        keyed.groupBy("sucursal_id", "month")
-        .agg(F.approx_count_distinct("cliente_id", rsd).alias("sketch_est"))
-        .checkpoint()
-    )
-    small = estimates.where(F.col("sketch_est") < exact_below).select(
-        F.col("sucursal_id").alias("s_sucursal_id"), F.col("month").alias("s_month")
-    )
-    same_group = (F.col("sucursal_id").eqNullSafe(F.col("s_sucursal_id"))) & F.col("month").eqNullSafe(
-        F.col("s_month")
-    )
-    exact = (
-        keyed.join(small, same_group, "left_semi")
-        .groupBy(F.col("sucursal_id").alias("e_sucursal_id"), F.col("month").alias("e_month"))
-        .agg(F.count_distinct("cliente_id").alias("exact"))
-    )
-    joined = estimates.join(
-        exact,
-        F.col("sucursal_id").eqNullSafe(F.col("e_sucursal_id")) & F.col("month").eqNullSafe(F.col("e_month")),
-        "left",
-    )
-    return joined.select(
-        "sucursal_id", "month", F.coalesce(F.col("exact"), F.col("sketch_est")).alias("customers_est")
-    )
+    month = month_start(iso_date(F.col("fecha_orden"))).alias("month")
+    sketch = F.hll_sketch_agg("cliente_id", log_size)
+    return lines.groupBy("sucursal_id", month).agg(F.hll_sketch_estimate(sketch).alias("customers_est"))
 
 
 def approx_order_revenue_quantiles(

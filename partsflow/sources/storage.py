@@ -28,6 +28,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """True when ``path`` holds data partitioned by ``column``, from a finished write or not."""
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and any(s.getPath().getName().startswith(f"{column}=") for s in fs.listStatus(p))
+
+
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty folder as a marker (``mkdirs`` is atomic on HDFS and object stores)."""
     fs, p = _hadoop_path(spark, path)
