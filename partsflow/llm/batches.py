@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
@@ -40,6 +41,14 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator
     return df.mapInArrow(fn, schema)
 
 
+def hashed_sample(df: DataFrame, key: str, size: int, most: int) -> DataFrame:
+    """At most ``most`` of the ``size`` rows of ``df``, the same ones each time, picked by a hash
+    of ``key``. About twice as many pass a threshold first, so tasks hand over few rows."""
+    order = F.shiftrightunsigned(F.xxhash64(key), 24)  # 40 bits
+    passing = df.where(order < min(1 << 40, -(-2 * most * (1 << 40) // max(1, size))))
+    return passing.orderBy(order, key).limit(most)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``limit`` bytes in each part."""
     for batch in batches:

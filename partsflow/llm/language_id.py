@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partsflow.llm.batches import map_batches, slices, text_bytes
+from partsflow.llm.batches import hashed_sample, map_batches, slices, text_bytes
 from partsflow.llm.scratch import written
 
 CELLS = 1 << 16
@@ -59,7 +59,7 @@ def fit(labelled: DataFrame, most_rows: int = 4000) -> LanguageModel:
     """Fit on at most ``most_rows`` of ``labelled`` (``doc_id``, ``text``, ``lang``), picked by a
     hash of the id. Rows without text or language are left out."""
     sample = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    rows = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).select("text", "lang").collect()
+    rows = hashed_sample(sample, "doc_id", sample.count(), most_rows).select("text", "lang").collect()
     languages = sorted({r["lang"] for r in rows})
     counts = np.full((len(languages) + 1, CELLS), 0.1)
     for k, language in enumerate(languages):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partsflow.llm.batches import importable, map_batches
+from partsflow.llm.batches import hashed_sample, importable, map_batches
 from partsflow.llm.scratch import written
 from partsflow.llm.vectors import matrix, unit_vectors
 from partsflow.operators.graph import connected_components
@@ -89,7 +89,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, near: int = 10, shared
     entries = written(kinds.join(units.select("vec_id", "unit"), "vec_id"), "entries")
     size = entries.count()
     n_pivots = min(MOST_PIVOTS, max(16, int(2 * size**0.5)))
-    pivots = [bytes(r["unit"]) for r in entries.orderBy(F.xxhash64("kind"), "vec_id").limit(n_pivots).select("unit").collect()]
+    pivots = [bytes(r["unit"]) for r in hashed_sample(entries, "kind", size, n_pivots).select("unit").collect()]
     if not pivots:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     describe = partial(_describe, pivots=b"".join(pivots), n_pivots=len(pivots), near=near)
