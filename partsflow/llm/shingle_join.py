@@ -6,8 +6,10 @@ Length, position and suffix filters drop pairs that cannot be similar enough; th
 compared once, shingle by shingle.
 
 Exact copies are one set from the start. In a group of near copies every pair would meet, so
-the sets that share a shingle are first compared with one of them only. Sets linked in that way
-are in one component already, and what is left to join are sets of different components.
+the sets that share a shingle are first compared with one of them only: the one with the fewest
+rarer shingles before it. A text that others were made from has none of their changes, so it comes
+first and is similar to most of them. Sets linked in that way are in one component already, and
+what is left to join are sets of different components.
 
 The frequencies behind the order are counts in a fixed number of cells: any order gives the same
 links, and common shingles stand out at every size of corpus.
@@ -33,9 +35,6 @@ from partsflow.operators.graph import connected_components
 CELL_BITS = 22
 CELL_ROWS = 64  # rows that a task's cells are handed over in
 BINS = 64
-#: Times that the sets sharing a shingle are compared with one of them before all that are still
-#: apart are compared with each other.
-STAR_ROUNDS = 1
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -197,19 +196,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     prefixes = written(map_batches(texts, partial(_prefixes, words=words, percent=percent, ranks=ranks), "token long, set long, n int, place int"), "prefixes")
     met = prefixes.groupBy("token").agg(F.min("set").alias("a"), F.max("set").alias("z")).where("a < z").select("token")
-    open_tokens = written(prefixes.join(met, "token"), "shared-tokens").withColumn("label", F.col("set"))
+    open_tokens = written(prefixes.join(met, "token"), "shared-tokens")
 
+    first = F.min(F.struct("place", "set"))
+    centre = open_tokens.groupBy("token").agg(first["set"].alias("centre"))
+    stars = open_tokens.join(centre, "token").where("set != centre").select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b"))
+    stars = written(stars.distinct(), "stars")
+    links = _links(texts, sets, stars, words, percent, "star")
     label = lambda found: F.coalesce(found, F.col("set"))
-    links = tested = texts.sparkSession.createDataFrame([], "a long, b long")
-    for k in range(STAR_ROUNDS):
-        seed = F.lit(int(scramble(np.array([k], np.uint64)).view(np.int64)[0]))
-        centre = open_tokens.groupBy("token").agg(F.min(F.col("set").bitwiseXOR(seed)).alias("c")).select("token", F.col("c").bitwiseXOR(seed).alias("centre"))
-        stars = open_tokens.join(centre, "token").where("set != centre").select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b"))
-        stars = written(stars.distinct().join(tested, ["a", "b"], "left_anti"), "stars")
-        links, tested = links.unionByName(_links(texts, sets, stars, words, percent, "star")), tested.unionByName(stars)
-        labelled = open_tokens.drop("label").join(_components(links), "set", "left").select("token", "set", "n", "place", label(F.col("label")).alias("label"))
-        apart = labelled.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("token")
-        open_tokens = written(labelled.join(apart, "token"), "open-tokens")
+    labelled = open_tokens.join(_components(links), "set", "left").select("token", "set", "n", "place", label(F.col("label")).alias("label"))
+    apart = labelled.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("token")
+    open_tokens = written(labelled.join(apart, "token"), "open-tokens")
     side = lambda c, s: open_tokens.select("token", F.col("set").alias(s), *(F.col(x).alias(f"{c}_{x}") for x in ("n", "place", "label")))
     most = F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place"))
     rest = (
@@ -219,7 +216,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .where((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n")))
         .select("a", "b").distinct()
     )
-    more = _links(texts, sets, rest.join(tested, ["a", "b"], "left_anti"), words, percent, "rest")
+    more = _links(texts, sets, rest.join(stars, ["a", "b"], "left_anti"), words, percent, "rest")
     found = _components(links.unionByName(more))
     named = of_docs.select("doc_id", "n", F.when(F.col("n") > 0, F.col("set")).alias("set")).join(found, "set", "left")
     named = named.withColumn("label", F.coalesce("label", "set"))
