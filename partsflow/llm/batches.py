@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 #: Bytes of text that one slice holds at most, unless a single document is longer.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 #: ASCII white space: the space and the characters 0x09 to 0x0D.
 WHITE = np.zeros(256, bool)
@@ -35,10 +36,16 @@ def importable(spark: SparkSession) -> None:
         env["PYTHONPATH"] = os.pathsep.join(p for p in (PACKAGE_ROOT, paths) if p)
 
 
+def _releasing(batches: Iterator[pa.RecordBatch], fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """Run ``fn``, then give back memory that Arrow keeps: workers wait for later tasks."""
+    yield from fn(batches)
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package importable on the workers."""
     importable(df.sparkSession)
-    return df.mapInArrow(fn, schema)
+    return df.mapInArrow(partial(_releasing, fn=fn), schema)
 
 
 def hashed_sample(df: DataFrame, key: str, size: int, most: int) -> DataFrame:
