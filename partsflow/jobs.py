@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partsflow.plans import catalog, curation, customers, facts, loads, marts, quality, refresh, sales, sketches
+from partsflow.plans import catalog, curation, customers, facts, history, loads, marts, masking, quality, refresh, sales, sketches
 from partsflow.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -43,6 +43,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "conflicting_customer_versions": customers.run_conflicting_customer_versions,
     "customer_identity_clusters": customers.run_customer_identity_clusters,
     "customer_segments": customers.run_customer_segments,
+    "customer_history": history.run_customer_history,
+    "orders_with_customer_at_order": history.run_orders_with_customer_at_order,
+    "publish_masked_tables": masking.run_publish_masked_tables,
     # Data quality.
     "quarantine_order_lines": quality.run_quarantine_order_lines,
     "dedup_order_lines": quality.run_dedup_order_lines,
@@ -75,14 +78,20 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_distinct_customers_by_branch_month": sketches.run_approx_distinct_customers_by_branch_month,
     "approx_order_revenue_quantiles": sketches.run_approx_order_revenue_quantiles,
     "approx_sku_heavy_hitters": sketches.run_approx_sku_heavy_hitters,
-    # Loads and merges.
-    "incremental_order_load": loads.run_incremental_order_load,
-    "merge_facts_upsert": loads.run_merge_facts_upsert,
-    "merge_customer_versions": loads.run_merge_customer_versions,
     # Streaming, driven over the files already landed.
     "stream_order_summary": streams.run_stream_order_summary,
     "stream_branch_daily_sales": streams.run_stream_branch_daily_sales,
+    "stream_stock_available": streams.run_stream_stock_available,
     "stream_facts_dedup": streams.run_stream_facts_dedup,
     "stream_facts_hourly_counts": streams.run_stream_facts_hourly_counts,
     "stream_facts_watermarked_windows": streams.run_stream_facts_watermarked_windows,
 }
+
+#: Loads and merges; these also take the table to load into, ``target``.
+LOADS: dict[str, Callable[..., DataFrame]] = {
+    "incremental_order_load": loads.run_incremental_order_load,
+    "merge_facts_upsert": loads.run_merge_facts_upsert,
+    "merge_customer_versions": loads.run_merge_customer_versions,
+    "merge_order_changes": loads.run_merge_order_changes,
+}
+JOBS |= LOADS

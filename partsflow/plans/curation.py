@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from partsflow.functions.text import curate_name, curate_text
 from partsflow.operators.columns import quoted, rename_headers, trim_headers
 from partsflow.operators.partitioning import spread
-from partsflow.sources import exports, storage
+from partsflow.sources import delimited, exports, storage
 
 T_ = TypeVar("T_")
 
@@ -189,6 +189,43 @@ def run_stage_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_exports(spark, tables, output_root(spark, source_dir, "stage"))
 
 
+#: Columns of text exports whose leading zeros count, beside every ``*_id``.
+TEXT_IDENTIFIERS = ("sku", "telefono", "numero_tarjeta")
+#: Columns of text exports with a fixed type, by export.
+FIXED_TYPES = {exports.FACTS: {"valor": "double"}}
+DELIMITED_REPORT_SCHEMA = (
+    "table_name string, column_name string, stage_type string, row_count bigint, null_count bigint, characters bigint"
+)
+
+
+def stage_delimited_exports(
+    spark: SparkSession, source_dir: str, stage_root: str, names: Iterable[str] = exports.EXPORTS, sep: str = "|"
+) -> DataFrame:
+    """Stage the text exports ``<source_dir>/<name>.csv``, each a file or a folder of files.
+
+    Identifiers stay text. Returns one row per column, measured on the written tables:
+    type, rows, NULLs and, for text, the number of characters in all values together.
+    """
+    def stage_one(name: str) -> list[tuple]:
+        raw = trim_headers(delimited.read_delimited(spark, f"{source_dir.rstrip('/')}/{name}.csv", sep=sep))
+        as_text = [c for c in raw.columns if c in TEXT_IDENTIFIERS or c.endswith("_id")]
+        staged, report = stage_table(raw, text_columns=as_text, types=FIXED_TYPES.get(name))
+        written = storage.write_and_read(spark, staged, f"{stage_root.rstrip('/')}/{name}")
+        measures = [F.count(F.lit(1)).alias("rows")]
+        for i, (column, stage_type, _) in enumerate(report):
+            measures.append(F.count_if(quoted(column).isNull()).alias(f"n{i}"))
+            if stage_type == "string":
+                measures.append(F.coalesce(F.sum(F.char_length(quoted(column))), F.lit(0)).alias(f"c{i}"))
+        found = written.agg(*measures).first().asDict()
+        return [
+            (name, column, stage_type, found["rows"], found[f"n{i}"], found.get(f"c{i}"))
+            for i, (column, stage_type, _) in enumerate(report)
+        ]
+
+    rows = [row for part in for_each_table(stage_one, list(names)) for row in part]
+    return spark.createDataFrame(rows, DELIMITED_REPORT_SCHEMA)
+
+
 # --------------------------------------------------------------------------- curate
 
 def curate_table(df: DataFrame) -> DataFrame:

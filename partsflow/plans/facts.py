@@ -119,15 +119,21 @@ def returns_rate_by_branch(facts: DataFrame, lines: DataFrame) -> DataFrame:
 def review_word_counts(facts: DataFrame, categories: tuple[str, ...] = (REVIEW, COMPLAINT)) -> DataFrame:
     """Word frequencies in the curated, lower-cased text of reviews and complaints.
 
-    Words are counted per (word, fact) first, so the final aggregation per word sees
-    one partial row per fact rather than one per occurrence.
+    Each fact yields its words as occurrences and its distinct words as facts, so a single
+    aggregation per word, partial before its shuffle, counts both.
     """
-    words = (
-        facts_cleaned(facts, F.col("categoria").isin(list(categories)) & F.col("descripcion").isNotNull())
-        .select("hecho_id", F.explode(F.regexp_extract_all(F.lower("descripcion"), F.lit(WORD_PATTERN), 0)).alias("word"))
+    texts = facts_cleaned(facts, F.col("categoria").isin(list(categories)) & F.col("descripcion").isNotNull())
+    words = texts.select(F.regexp_extract_all(F.lower("descripcion"), F.lit(WORD_PATTERN), 0).alias("words"))
+
+    def counted(array: Column, occurrences: int, facts: int) -> Column:
+        return F.transform(array, lambda w: F.struct(
+            w.alias("word"), F.lit(occurrences).alias("occurrences"), F.lit(facts).alias("facts")
+        ))
+
+    both = F.concat(counted(F.col("words"), 1, 0), counted(F.array_distinct("words"), 0, 1))
+    return words.select(F.inline(both)).groupBy("word").agg(
+        F.sum("occurrences").alias("occurrences"), F.sum("facts").alias("facts")
     )
-    per_fact = words.groupBy("word", "hecho_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_fact.groupBy("word").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("facts"))
 
 
 # Funnel steps of site activity, in order.

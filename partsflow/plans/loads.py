@@ -4,8 +4,11 @@
   replaces exactly the months it carries (dynamic partition overwrite), so reruns and
   restarts never duplicate lines.
 * ``merge_facts``: insert-only merge of clean facts keyed by ``hecho_id``.
-* ``merge_customer_versions``: keep the latest version of each customer id, one table
-  version per loaded export.
+* ``merge_customer_versions`` and ``merge_order_changes``: keep the newest version of each
+  customer and order line.
+
+Each ``run_*`` function takes a ``target``, so that exports from many folders go into one
+table; without it, every source folder has a table of its own.
 """
 
 from __future__ import annotations
@@ -14,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.functions.parsing import iso_date, month_start
+from partsflow.operators.latest import latest_per_key
 from partsflow.plans.facts import FACT_COLUMNS, facts_cleaned
 from partsflow.session import output_root
 from partsflow.sources import storage
-from partsflow.sources.exports import CUSTOMER_COLUMNS, CUSTOMERS, FACTS, ORDER_LINE_COLUMNS, ORDER_LINES, read_export
+from partsflow.sources.exports import (
+    CUSTOMER_COLUMNS, CUSTOMER_VERSIONS, FACTS, ORDER_CHANGES, ORDER_LINE_COLUMNS, ORDER_LINES, read_export,
+)
 
 MONTH_COLUMN = "order_month"
 
@@ -52,9 +58,9 @@ def read_order_months(spark: SparkSession, target: str) -> DataFrame:
     return df.select(*ORDER_LINE_COLUMNS, F.col(MONTH_COLUMN).cast("date").alias(MONTH_COLUMN))
 
 
-def run_incremental_order_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_incremental_order_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Load all order lines into the month-partitioned table and return it."""
-    target = f"{output_root(spark, source_dir, 'loads')}/ordenes_por_mes"
+    target = target or f"{output_root(spark, source_dir, 'loads')}/ordenes_por_mes"
     load_order_months(read_export(spark, source_dir, ORDER_LINES), target)
     return read_order_months(spark, target)
 
@@ -82,7 +88,8 @@ def merge_facts(spark: SparkSession, batch: DataFrame, target: str) -> None:
     if storage.has_partitions(spark, target, FACT_MONTH):
         # The batch's months: one value per month, so a short list. Filtering the target's
         # partition column on it lets Spark skip every other month's files.
-        months = [r[0] for r in cleaned.select(FACT_MONTH).distinct().collect()]
+        # They come from the raw batch, which needs no de-duplication for that.
+        months = [r[0] for r in batch.select(F.trunc(F.to_date("fecha_hecho"), "month")).distinct().collect()]
         existing = (
             spark.read.parquet(target)
             .where(F.col(FACT_MONTH).isin(months))
@@ -92,79 +99,85 @@ def merge_facts(spark: SparkSession, batch: DataFrame, target: str) -> None:
     cleaned.write.mode("append").partitionBy(FACT_MONTH).parquet(target)
 
 
-def run_merge_facts_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_merge_facts_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Merge the facts export into the clean facts table and return the table."""
-    target = f"{output_root(spark, source_dir, 'loads')}/hechos_merge"
+    target = target or f"{output_root(spark, source_dir, 'loads')}/hechos_merge"
     merge_facts(spark, read_export(spark, source_dir, FACTS), target)
     return spark.read.parquet(target).select(*FACT_COLUMNS)
 
 
-# ----------------------------------------------------------------- customer versions
+# ----------------------------------------------------------------- newest change per key
 
 #: Marks a finished table version, whether or not Spark writes markers of its own.
 LOADED = "_loaded"
-VERSION_COLUMNS = [*CUSTOMER_COLUMNS, "loaded_batch", "versions_in_batch"]
-
-
-def _complete_versions(spark: SparkSession, target: str) -> list[tuple[int, str]]:
-    """(sequence, folder) of every complete ``v<seq>`` version under ``target``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            folder = f"{target.rstrip('/')}/{name}"
-            if storage.path_exists(spark, f"{folder}/{LOADED}"):
-                found.append((int(name[1:]), folder))
-    return sorted(found)
 
 
 def latest_version_path(spark: SparkSession, target: str) -> str | None:
     """Folder of the newest complete table version under ``target``, if any."""
-    versions = _complete_versions(spark, target)
-    return versions[-1][1] if versions else None
+    for number in reversed(storage.numbered_folders(spark, target, "v")):
+        folder = _version_folder(target, number)
+        if storage.path_exists(spark, f"{folder}/{LOADED}"):
+            return folder
+    return None
+
 
+def _version_folder(target: str, number: int) -> str:
+    return f"{target.rstrip('/')}/v{number:012d}"
 
-def merge_customer_versions(spark: SparkSession, batch: DataFrame, target: str, batch_seq: int) -> str:
-    """Upsert one customer export, loaded in order ``batch_seq``, into ``target``.
 
-    Within the export, exact copies collapse and an id with several differing rows keeps
-    the greatest row (a deterministic pick) and records how many versions it had. Across
-    exports the later batch wins. Each load writes a new table version
-    ``v<batch_seq>`` from the newest version before it, so rerunning a load rewrites the
-    same version with the same rows, and readers never see a half-written table.
+def merge_newest(spark: SparkSession, changes: DataFrame, target: str, keys: list[str], newest_by: list[str]) -> DataFrame:
+    """Merge ``changes`` into ``target``, which keeps the newest row of each key.
+
+    Only ``newest_by`` decides, so exports may come in any order, several at a time, or
+    again: a row older than the one held changes nothing. Each merge writes a new version
+    of the table and marks it when done; readers use the newest marked one, so a stopped
+    merge leaves the table as it was. A merge rewrites the table once however many exports
+    it takes. Earlier versions stay for the storage's own clean-up.
     """
-    others = [c for c in CUSTOMER_COLUMNS if c != "cliente_id"]
-    in_batch = (
-        batch.select(*CUSTOMER_COLUMNS)
-        .distinct()
-        .groupBy("cliente_id")
-        .agg(F.max(F.struct(*others)).alias("v"), F.count(F.lit(1)).alias("versions_in_batch"))
-        .select("cliente_id", "v.*", "versions_in_batch")
-        .withColumn("loaded_batch", F.lit(batch_seq))
-        .select(*VERSION_COLUMNS)
-    )
-    merged = in_batch
-    previous = _version_before(spark, target, batch_seq)
-    if previous is not None:
-        kept = spark.read.parquet(previous).join(in_batch.select("cliente_id"), "cliente_id", "left_anti")
-        merged = kept.select(*VERSION_COLUMNS).unionByName(in_batch)
-    out = f"{target.rstrip('/')}/v{batch_seq:012d}"
-    storage.write_table(merged, out)
+    previous = latest_version_path(spark, target)
+    rows = changes if previous is None else changes.unionByName(spark.read.parquet(previous))
+    number = max(storage.numbered_folders(spark, target, "v"), default=0) + 1
+    out = _version_folder(target, number)
+    storage.write_table(latest_per_key(rows, keys, newest_by), out)
     storage.make_marker(spark, f"{out}/{LOADED}")
-    return out
+    return spark.read.parquet(out)
+
+
+CUSTOMER_VERSION_COLUMNS = ["cliente_id", "version_id", *CUSTOMER_COLUMNS[1:], "actualizado"]
+
 
+def merge_customer_versions(spark: SparkSession, versions: DataFrame, target: str) -> DataFrame:
+    """Merge customer versions into the customer table: the latest version per customer id,
+    with its NULLs. Customers that an export leaves out stay."""
+    return merge_newest(spark, versions.select(*CUSTOMER_VERSION_COLUMNS), target, ["cliente_id"], ["actualizado", "version_id"])
 
-def _version_before(spark: SparkSession, target: str, batch_seq: int) -> str | None:
-    earlier = [folder for seq, folder in _complete_versions(spark, target) if seq < batch_seq]
-    return earlier[-1] if earlier else None
+
+def run_merge_customer_versions(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the customer versions in ``source_dir`` and return the customer table."""
+    target = target or f"{output_root(spark, source_dir, 'loads')}/clientes_vigentes"
+    return merge_customer_versions(spark, read_export(spark, source_dir, CUSTOMER_VERSIONS), target)
+
+
+ORDER_LINE_KEY = ["orden_id", "linea"]
+CHANGE_ORDER = ["cambiado", "cambio_id"]
+#: ``tipo`` of a change that cancels its order line.
+CANCELLED = "baja"
+CURRENT_LINE_COLUMNS = [
+    "orden_id", "linea", "cambio_id", "sucursal_id", "cliente_id", "sku", "cantidad", "precio", "fecha_orden", "cambiado",
+]
+
+
+def merge_order_changes(spark: SparkSession, changes: DataFrame, target: str) -> DataFrame:
+    """Merge new, changed and cancelled order lines and return the current lines.
+
+    The table remembers cancelled lines too, so that a change older than the cancellation
+    cannot bring its line back.
+    """
+    merged = merge_newest(spark, changes.select(*CURRENT_LINE_COLUMNS, "tipo"), target, ORDER_LINE_KEY, CHANGE_ORDER)
+    return merged.where(F.col("tipo") != CANCELLED).select(*CURRENT_LINE_COLUMNS)
 
 
-def run_merge_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the customer export as batch 1 and return the customer table."""
-    target = f"{output_root(spark, source_dir, 'loads')}/clientes_vigentes"
-    return spark.read.parquet(merge_customer_versions(spark, read_export(spark, source_dir, CUSTOMERS), target, 1))
+def run_merge_order_changes(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the order changes in ``source_dir`` and return the current order lines."""
+    target = target or f"{output_root(spark, source_dir, 'loads')}/ordenes_vigentes"
+    return merge_order_changes(spark, read_export(spark, source_dir, ORDER_CHANGES), target)

@@ -1,12 +1,17 @@
 """The nightly chain: raw exports -> stage -> curated -> five business tables -> samples.
 
-Each run writes into ``<root>/runs/<run_id>/<layer>/<table>``. A step whose output
+Each run writes its stage tables, curated exports and samples into
+``<root>/runs/<run_id>/<layer>/<table>`` and its business tables into
+``<root>/tables/<table>/run=<run_id>``. A step whose output
 already holds a committed write (``_SUCCESS``) is skipped, so a run stopped at any
 point and started again with the same ``run_id`` redoes only unfinished steps and ends
 with the same tables; a second complete run changes nothing. The default ``run_id`` is
 the library version plus a fingerprint of the export files (names, sizes, modification
-times), so new exports or new code start a new run folder and old runs stay readable. When every step is done the run is
-marked published by creating ``<root>/published/<run_id>``.
+times), so new exports or new code start a new run and old runs stay readable.
+
+When every step is done, one atomic marker in ``<root>/published`` makes the run current,
+for all business tables together. ``current_table`` reads a table by name; a run that stops
+before its end changes nothing for readers.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partsflow import __version__
 from partsflow.plans import curation, marts
@@ -72,21 +78,51 @@ def read_source(spark: SparkSession, source_dir: str, name: str, source_format:
 
 
 def export_fingerprint(spark: SparkSession, source_dir: str, source_format: str = "parquet") -> str:
-    """Hash of the export files' paths, sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha1()
-    for name in exports.EXPORTS:
-        path = jvm.org.apache.hadoop.fs.Path(source_path(source_dir, name, source_format))
-        fs = path.getFileSystem(conf)
-        it = fs.listFiles(path, True)
-        files = []
-        while it.hasNext():
-            st = it.next()
-            files.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-        for entry in sorted(files):
-            h.update(repr(entry).encode("utf-8"))
-    return h.hexdigest()[:16]
+    """Hash of the export files' paths, sizes and modification times (contents stay unread)."""
+    paths = [source_path(source_dir, name, source_format) for name in exports.EXPORTS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    seen = files.select(F.xxhash64("path", "length", "modificationTime").alias("h"), F.xxhash64("modificationTime", "path").alias("g"))
+    row = seen.agg(F.count(F.lit(1)), F.bit_xor("h"), F.bit_xor("g")).first()
+    return hashlib.sha1(repr(tuple(row)).encode("utf-8")).hexdigest()[:16]
+
+
+# ----------------------------------------------------------------- current tables
+
+def business_table_path(root: str, name: str, run_id: str) -> str:
+    return f"{root.rstrip('/')}/tables/{name}/run={run_id}"
+
+
+def _publications(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(number, run id) of every publication, oldest first."""
+    names = [n.partition("-") for n in storage.folder_names(spark, f"{root.rstrip('/')}/published")]
+    return sorted((int(number), run_id) for number, _, run_id in names if number.isdigit())
+
+
+def current_run(spark: SparkSession, root: str) -> str | None:
+    """Id of the run whose business tables are current, if any run has been completed."""
+    published = _publications(spark, root)
+    return published[-1][1] if published else None
+
+
+def publish_run(spark: SparkSession, root: str, run_id: str) -> None:
+    """Make a completed run current; nothing happens when it already is."""
+    published = _publications(spark, root)
+    if not published or published[-1][1] != run_id:
+        number = published[-1][0] + 1 if published else 1
+        storage.make_marker(spark, f"{root.rstrip('/')}/published/{number:08d}-{run_id}")
+
+
+def current_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The current business tables by name, all of the same run."""
+    run_id = current_run(spark, root)
+    if run_id is None:
+        raise LookupError(f"no completed refresh under {root}")
+    return {name: spark.read.parquet(business_table_path(root, name, run_id)) for name in BUSINESS_TABLES}
+
+
+def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One current business table. Use ``current_tables`` to read several that belong together."""
+    return current_tables(spark, root)[name]
 
 
 def publish_samples(
@@ -153,13 +189,16 @@ def nightly_refresh(
             staged = {name: spark.read.parquet(f"{stage}/{name}")}
             storage.write_table(curation.curate_table(curation.source_table(staged, name)), f"{curated}/{name}")
 
+    def business(name: str) -> str:
+        return business_table_path(root, name, run_id)
+
     def build_one(name: str) -> None:
-        if not storage.is_complete(spark, f"{curated}/{name}"):
-            storage.write_table(tables[name], f"{curated}/{name}")
+        if not storage.is_complete(spark, business(name)):
+            storage.write_table(tables[name], business(name))
 
     def sample_one(name: str) -> None:
         if not storage.is_complete(spark, f"{sample}/{name}"):
-            storage.write_csv_sample(spark.read.parquet(f"{curated}/{name}"), f"{sample}/{name}")
+            storage.write_csv_sample(spark.read.parquet(business(name)), f"{sample}/{name}")
 
     # Each layer finishes before the next starts; tables within a layer are independent.
     curation.for_each_table(stage_one, list(exports.EXPORTS))
@@ -167,15 +206,17 @@ def nightly_refresh(
     tables = business_tables(lambda n: spark.read.parquet(f"{curated}/{n}"))
     curation.for_each_table(build_one, BUSINESS_TABLES)
     curation.for_each_table(sample_one, BUSINESS_TABLES)
-    storage.make_marker(spark, f"{root.rstrip('/')}/published/{run_id}")
+    publish_run(spark, root, run_id)
 
     report = []
     for name in exports.EXPORTS:
         report.append(("stage", name, spark.read.parquet(f"{stage}/{name}").count()))
-    for name in [*exports.EXPORTS, *BUSINESS_TABLES]:
+    for name in exports.EXPORTS:
         report.append(("curated", name, spark.read.parquet(f"{curated}/{name}").count()))
     for name in BUSINESS_TABLES:
-        report.append(("sample", name, _count_sample(spark, f"{curated}/{name}")))
+        report.append(("curated", name, spark.read.parquet(business(name)).count()))
+    for name in BUSINESS_TABLES:
+        report.append(("sample", name, _count_sample(spark, business(name))))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

@@ -151,7 +151,8 @@ def payment_method_mix(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
     A customer's methods are its distinct trimmed, lower-cased ``metodo_pago`` values. A
     line counts once under each method of its customer, and under NULL when the customer
-    is NULL or unknown. ``customers`` counts customer ids in the export with the method.
+    is NULL or unknown. ``customers`` counts customer ids in the export with the method,
+    which has a row even where none of them ever ordered.
     """
     methods = customers.select("cliente_id", normalise_label(F.col("metodo_pago")).alias("metodo_pago")).distinct()
     by_lines = (
@@ -165,12 +166,9 @@ def payment_method_mix(lines: DataFrame, customers: DataFrame) -> DataFrame:
         )
     )
     holders = methods.groupBy("metodo_pago").agg(F.count_distinct("cliente_id").alias("customers"))
-    joined = by_lines.join(holders, by_lines["metodo_pago"].eqNullSafe(holders["metodo_pago"]), "left")
-    return joined.select(
-        by_lines["metodo_pago"],
-        F.coalesce(holders["customers"], F.lit(0)).alias("customers"),
-        "orders", "lines", "revenue",
-    )
+    both = by_lines.unionByName(holders, allowMissingColumns=True)
+    counts = [F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("customers", "orders", "lines")]
+    return both.groupBy("metodo_pago").agg(*counts, F.max("revenue").alias("revenue"))
 
 
 # ----------------------------------------------------------------- products' attributes

@@ -12,5 +12,6 @@ h AS (SELECT metodo_pago, count(DISTINCT cliente_id) AS customers FROM m GROUP B
 x AS (SELECT m.metodo_pago, count(DISTINCT orden_id) AS orders, count(*) AS lines,
              CAST(sum(amount) AS DECIMAL(18,2)) AS revenue
       FROM l LEFT JOIN m ON l.cliente_id = m.cliente_id GROUP BY m.metodo_pago)
-SELECT x.metodo_pago, coalesce(h.customers, 0) AS customers, x.orders, x.lines, x.revenue
-FROM x LEFT JOIN h ON x.metodo_pago IS NOT DISTINCT FROM h.metodo_pago
+SELECT coalesce(x.metodo_pago, h.metodo_pago) AS metodo_pago, coalesce(h.customers, 0) AS customers,
+       coalesce(x.orders, 0) AS orders, coalesce(x.lines, 0) AS lines, x.revenue
+FROM x FULL JOIN h ON x.metodo_pago IS NOT DISTINCT FROM h.metodo_pago

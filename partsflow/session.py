@@ -86,6 +86,11 @@ def build_session(app_name: str = "partsflow", master: str | None = None) -> Spa
         # Let Spark remove reliable checkpoints it wrote once their DataFrames are gone
         # (the connected components and the bucketed running totals checkpoint often).
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Streams that drop repeated facts remember every id; RocksDB keeps them on disk.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
     )
     if master:

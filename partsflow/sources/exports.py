@@ -17,6 +17,10 @@ PRODUCT_DETAIL = "detalle_productos"
 CATEGORIES = "detalle_categoria"
 FACTS = "hechos"
 
+# Exports that arrive as successive changes, each row numbered and dated by the shop.
+CUSTOMER_VERSIONS = "cliente_versiones"
+ORDER_CHANGES = "ordenes_cambios"
+
 EXPORTS = (ORDER_LINES, CUSTOMERS, BRANCHES, PRICE_TIERS, PRODUCT_DETAIL, CATEGORIES, FACTS)
 
 ORDER_LINE_COLUMNS = (

@@ -34,6 +34,18 @@ def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
     return bool(fs.exists(p)) and any(s.getPath().getName().startswith(f"{column}=") for s in fs.listStatus(p))
 
 
+def folder_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in ``root``; none when it does not exist."""
+    fs, p = _hadoop_path(spark, root)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
+def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the folders ``<prefix><n>`` in ``root``, ascending."""
+    ends = [n[len(prefix):] for n in folder_names(spark, root) if n.startswith(prefix)]
+    return sorted(int(end) for end in ends if end.isdigit())
+
+
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty folder as a marker (``mkdirs`` is atomic on HDFS and object stores)."""
     fs, p = _hadoop_path(spark, path)

@@ -11,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from partsflow.plans.facts import FACT_COLUMNS, clean_facts
 from partsflow.plans.lines import line_values, money_sum
-from partsflow.plans.loads import merge_facts
+from partsflow.operators.latest import latest_per_key
+from partsflow.plans.loads import CANCELLED, CHANGE_ORDER, ORDER_LINE_KEY, merge_facts
 from partsflow.plans.marts import ORDER_SUMMARY_COLUMNS
 from partsflow.session import output_root
-from partsflow.sources.exports import FACTS, ORDER_LINES, read_export, table_path
-from partsflow.streaming import upsert_log
-from partsflow.functions.parsing import float32
+from partsflow.sources.exports import FACTS, ORDER_CHANGES, ORDER_LINES, PRICE_TIERS, read_export, table_path
+from partsflow.streaming import partial_log
+from partsflow.functions.parsing import float32, lenient_int
 from partsflow.functions.text import curate_text
 
 
@@ -38,53 +39,106 @@ def export_stream(
     return reader.parquet(landing_dir)
 
 
-def _start(df: DataFrame, checkpoint: str, available_now: bool, **sink) -> StreamingQuery:
-    writer = df.writeStream.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    if "foreach_batch" in sink:
-        writer = writer.outputMode("update").foreachBatch(sink["foreach_batch"])
-        return writer.start()
-    return writer.outputMode(sink.get("mode", "append")).format("parquet").option("path", sink["path"]).start()
+def _start(df: DataFrame, checkpoint: str, available_now: bool, path: str) -> StreamingQuery:
+    """Append the rows of ``df`` to Parquet files in ``path``, each exactly once."""
+    return _triggered(df, checkpoint, available_now).format("parquet").option("path", path).start()
+
+
+def _start_log(df: DataFrame, checkpoint: str, available_now: bool, path: str, merge: partial_log.Merge) -> StreamingQuery:
+    """Keep the merged rows of each micro-batch of ``df`` in a log at ``path``."""
+    return _triggered(df, checkpoint, available_now).foreachBatch(partial_log.batch_writer(path, merge)).start()
+
+
+def _triggered(df: DataFrame, checkpoint: str, available_now: bool) -> DataStreamWriter:
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
 # ----------------------------------------------------------------- order summary
 
-def order_summary_updates(lines: DataFrame) -> DataFrame:
-    """Streaming order summary over curated order lines (same measures as the batch job)."""
+def order_summary_parts(lines: DataFrame) -> DataFrame:
+    """What each order line adds to the order summary (same measures as the batch job)."""
     cur = lines.select(*[curate_text(F.col(c)).alias(c) for c in ("orden_id", "sku", "precio", "fecha_orden")])
-    return cur.groupBy("orden_id", "fecha_orden").agg(
-        F.count("sku").cast("int").alias("numero_productos"),
-        F.sum(float32(F.col("precio"))).alias("total_venta"),
+    return cur.select(
+        "orden_id",
+        F.col("sku").isNotNull().cast("int").alias("numero_productos"),
+        float32(F.col("precio")).cast("double").alias("total_venta"),
+        "fecha_orden",
+    )
+
+
+def merged_order_summary(parts: DataFrame) -> DataFrame:
+    return (
+        parts.groupBy("orden_id", "fecha_orden")
+        .agg(F.sum("numero_productos").cast("int").alias("numero_productos"), F.sum("total_venta").alias("total_venta"))
+        .select(*ORDER_SUMMARY_COLUMNS)
     )
 
 
 def start_order_summary(lines: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    return _start(order_summary_updates(lines), checkpoint, available_now, foreach_batch=upsert_log.batch_writer(target))
+    return _start_log(order_summary_parts(lines), checkpoint, available_now, target, merged_order_summary)
 
 
 def read_order_summary(spark: SparkSession, target: str) -> DataFrame:
-    return upsert_log.current_rows(spark, target, ["orden_id", "fecha_orden"], ORDER_SUMMARY_COLUMNS)
+    return partial_log.current_rows(spark, target, merged_order_summary)
 
 
 # ----------------------------------------------------------------- branch daily sales
 
-BRANCH_DAILY_COLUMNS = ["sucursal_id", "order_date", "lines", "units", "revenue"]
+def branch_daily_sales_parts(lines: DataFrame) -> DataFrame:
+    """What each order line adds to its branch's day."""
+    return line_values(lines).select(
+        "sucursal_id", "order_date", F.lit(1).cast("bigint").alias("lines"), "units", F.col("amount").alias("revenue")
+    )
 
 
-def branch_daily_sales_updates(lines: DataFrame) -> DataFrame:
-    return (
-        line_values(lines)
-        .groupBy("sucursal_id", "order_date")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("units").alias("units"), money_sum("amount").alias("revenue"))
+def merged_branch_daily_sales(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("sucursal_id", "order_date").agg(
+        F.sum("lines").alias("lines"), F.sum("units").alias("units"), money_sum("revenue").alias("revenue")
     )
 
 
 def start_branch_daily_sales(lines: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    return _start(branch_daily_sales_updates(lines), checkpoint, available_now, foreach_batch=upsert_log.batch_writer(target))
+    return _start_log(branch_daily_sales_parts(lines), checkpoint, available_now, target, merged_branch_daily_sales)
 
 
 def read_branch_daily_sales(spark: SparkSession, target: str) -> DataFrame:
-    return upsert_log.current_rows(spark, target, ["sucursal_id", "order_date"], BRANCH_DAILY_COLUMNS)
+    return partial_log.current_rows(spark, target, merged_branch_daily_sales)
+
+
+# ----------------------------------------------------------------- stock left by open orders
+
+def reserved_line_parts(changes: DataFrame) -> DataFrame:
+    """The SKU and units that each change leaves its order line with (none once cancelled)."""
+    held = F.col("tipo") != CANCELLED
+    return changes.select(
+        *ORDER_LINE_KEY, *CHANGE_ORDER,
+        F.when(held, F.col("sku")).alias("sku"), F.when(held, lenient_int(F.col("cantidad"))).alias("units"),
+    )
+
+
+def merged_reserved_lines(parts: DataFrame) -> DataFrame:
+    return latest_per_key(parts, ORDER_LINE_KEY, CHANGE_ORDER)
+
+
+def start_reserved_lines(changes: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Follow order changes; the newest change of a line counts, whenever it arrives."""
+    return _start_log(reserved_line_parts(changes), checkpoint, available_now, target, merged_reserved_lines)
+
+
+def read_stock_available(spark: SparkSession, target: str, tiers: DataFrame) -> DataFrame:
+    """Per SKU of ``tiers``: its stock, the units on current order lines and what is left.
+
+    ``available`` may be negative, and is NULL where no stock can be read.
+    """
+    lines = partial_log.current_rows(spark, target, merged_reserved_lines)
+    reserved = lines.where(F.col("sku").isNotNull()).groupBy("sku").agg(F.sum("units").alias("reserved"))
+    stock = tiers.groupBy("sku").agg(F.max(lenient_int(F.col("stock"))).cast("bigint").alias("stock"))
+    return (
+        stock.join(reserved, "sku", "left")
+        .select("sku", "stock", F.coalesce("reserved", F.lit(0).cast("bigint")).alias("reserved"))
+        .withColumn("available", F.col("stock") - F.col("reserved"))
+    )
 
 
 # ----------------------------------------------------------------- facts
@@ -100,7 +154,7 @@ def deduplicated_facts(facts: DataFrame) -> DataFrame:
 
 def start_facts_dedup(facts: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Append each new fact id once to a Parquet table (exactly-once file sink)."""
-    return _start(deduplicated_facts(facts), checkpoint, available_now, path=target)
+    return _start(deduplicated_facts(facts), checkpoint, available_now, target)
 
 
 def start_facts_dedup_against_table(
@@ -132,24 +186,24 @@ def hour_start(ts: str) -> F.Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
-HOURLY_COLUMNS = ["categoria", "hour", "facts", "valor_sum"]
+def hourly_fact_parts(facts: DataFrame) -> DataFrame:
+    """What each new fact, however late, adds to its category's hour."""
+    return deduplicated_facts(facts).select(
+        "categoria", hour_start("fecha_hecho").alias("hour"),
+        F.lit(1).cast("bigint").alias("facts"), F.col("valor").cast("double").alias("valor_sum"),
+    )
 
 
-def hourly_fact_updates(facts: DataFrame) -> DataFrame:
-    """Per (category, hour of the fact), counts that late facts keep updating."""
-    return (
-        deduplicated_facts(facts)
-        .groupBy("categoria", hour_start("fecha_hecho").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("facts"), F.sum("valor").cast("double").alias("valor_sum"))
-    )
+def merged_hourly_facts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("categoria", "hour").agg(F.sum("facts").alias("facts"), F.sum("valor_sum").alias("valor_sum"))
 
 
 def start_facts_hourly_counts(facts: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    return _start(hourly_fact_updates(facts), checkpoint, available_now, foreach_batch=upsert_log.batch_writer(target))
+    return _start_log(hourly_fact_parts(facts), checkpoint, available_now, target, merged_hourly_facts)
 
 
 def read_facts_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
-    return upsert_log.current_rows(spark, target, ["categoria", "hour"], HOURLY_COLUMNS)
+    return partial_log.current_rows(spark, target, merged_hourly_facts)
 
 
 def watermarked_hourly_windows(facts: DataFrame, lateness: str = "6 hours") -> DataFrame:
@@ -180,7 +234,7 @@ def watermarked_hourly_windows(facts: DataFrame, lateness: str = "6 hours") -> D
 def start_facts_watermarked_windows(
     facts: DataFrame, target: str, checkpoint: str, lateness: str = "6 hours", available_now: bool = False
 ) -> StreamingQuery:
-    return _start(watermarked_hourly_windows(facts, lateness), checkpoint, available_now, path=target)
+    return _start(watermarked_hourly_windows(facts, lateness), checkpoint, available_now, target)
 
 
 # ----------------------------------------------------------------- runs over the files already landed
@@ -197,33 +251,43 @@ def export_landing(spark: SparkSession, source_dir: str, name: str) -> tuple[str
     return source_dir, f"{name}.parquet"
 
 
-def _run_available(spark: SparkSession, source_dir: str, job: str, name: str, start) -> str:
+def _run_available(
+    spark: SparkSession, source_dir: str, job: str, name: str, start, merge: partial_log.Merge | None = None
+) -> str:
+    """Stream the files not read yet, fold a log into a snapshot, and return the table's path."""
     root = output_root(spark, source_dir, f"streams/{job}")
     schema = read_export(spark, source_dir, name).schema
     landing, glob = export_landing(spark, source_dir, name)
     stream = export_stream(spark, landing, schema, file_glob=glob)
     query = start(stream, f"{root}/table", f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
+    if merge:
+        partial_log.compact(spark, f"{root}/table", merge)
     return f"{root}/table"
 
 
 def run_stream_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = _run_available(spark, source_dir, "order_summary", ORDER_LINES, start_order_summary)
+    target = _run_available(spark, source_dir, "order_summary", ORDER_LINES, start_order_summary, merged_order_summary)
     return read_order_summary(spark, target)
 
 
 def run_stream_branch_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = _run_available(spark, source_dir, "branch_daily_sales", ORDER_LINES, start_branch_daily_sales)
+    target = _run_available(spark, source_dir, "branch_daily_sales", ORDER_LINES, start_branch_daily_sales, merged_branch_daily_sales)
     return read_branch_daily_sales(spark, target)
 
 
+def run_stream_stock_available(spark: SparkSession, source_dir: str) -> DataFrame:
+    target = _run_available(spark, source_dir, "stock", ORDER_CHANGES, start_reserved_lines, merged_reserved_lines)
+    return read_stock_available(spark, target, read_export(spark, source_dir, PRICE_TIERS))
+
+
 def run_stream_facts_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     target = _run_available(spark, source_dir, "facts_dedup", FACTS, start_facts_dedup)
     return read_facts_dedup(spark, target)
 
 
 def run_stream_facts_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = _run_available(spark, source_dir, "facts_hourly", FACTS, start_facts_hourly_counts)
+    target = _run_available(spark, source_dir, "facts_hourly", FACTS, start_facts_hourly_counts, merged_hourly_facts)
     return read_facts_hourly_counts(spark, target)
 
 

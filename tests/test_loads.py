@@ -7,8 +7,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from conftest import assert_same_rows, data_dir, duck_for
 from partsflow.plans import facts, loads
+from partsflow.plans.sql import load
 from partsflow.sources.exports import read_export
 
 
@@ -42,23 +43,47 @@ def test_facts_merge_in_batches_with_reruns(spark, tmp_path):
     assert_same_rows(got.collect(), expected.collect())
 
 
-def test_customer_versions_latest_wins(spark, tmp_path):
-    cols = "cliente_id string, cliente string, email string, telefono string, metodo_pago string, numero_tarjeta string, direccion string"
-    # Made-up customers for the test.
-    first = spark.createDataFrame(
-        [("A", "Ana", "a@x.test", "1", "tarjeta", "1", "Calle 1, OAX 01234"),
-         ("A", "Ana", "a@x.test", "1", "tarjeta", "1", "Calle 1, OAX 01234"),
-         ("B", "Beto", "b@x.test", "2", "efectivo", "", "Calle 2, MEX 02345"),
-         ("B", "Beto", "B@x.test", "2", "efectivo", "", "Calle 9, MEX 02345")],
-        cols,
-    )
-    second = spark.createDataFrame([("A", "Ana", "a@y.test", "1", "tarjeta", "1", "Calle 7, OAX 01234")], cols)
+def test_exports_merge_in_any_order_and_again(spark, tmp_path):
+    """Several source folders feed one target; the order and repeats of loads don't matter."""
+    for name, merge, run in [
+        ("cliente_versiones", "merge_customer_versions", loads.run_merge_customer_versions),
+        ("ordenes_cambios", "merge_order_changes", loads.run_merge_order_changes),
+    ]:
+        changes = read_export(spark, data_dir("odd"), name)
+        target = str(tmp_path / name)
+        for k in (2, 0, 1, 2):
+            folder = str(tmp_path / f"{name}-{k}")
+            changes.where(F.col("lote") % 3 == k).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+            merged = run(spark, folder, target)
+        assert_same_rows(merged.collect(), duck_for(data_dir("odd")).execute(load(merge)).fetchall())
+
+
+def test_stopped_merge_leaves_the_table(spark, tmp_path):
+    versions = read_export(spark, data_dir("odd"), "cliente_versiones")
     target = str(tmp_path / "customers")
-    loads.merge_customer_versions(spark, first, target, 1)
-    loads.merge_customer_versions(spark, second, target, 2)
-    loads.merge_customer_versions(spark, second, target, 2)
-    rows = {r["cliente_id"]: r for r in spark.read.parquet(loads.latest_version_path(spark, target)).collect()}
-    assert set(rows) == {"A", "B"}
-    assert rows["A"]["email"] == "a@y.test" and rows["A"]["loaded_batch"] == 2
-    assert rows["A"]["versions_in_batch"] == 1
-    assert rows["B"]["versions_in_batch"] == 2 and rows["B"]["loaded_batch"] == 1
+    merged = loads.merge_customer_versions(spark, versions, target)
+    before = loads.latest_version_path(spark, target)
+    merged.limit(5).write.parquet(f"{target}/v{2:012d}")  # a merge that stopped before its end
+    assert loads.latest_version_path(spark, target) == before
+    assert loads.merge_customer_versions(spark, versions, target).count() == merged.count()
+
+
+def test_late_change_does_not_revive_a_cancelled_line(spark, tmp_path):
+    import datetime as dt
+
+    schema = "cambio_id long, orden_id string, linea long, tipo string, sucursal_id string, cliente_id string, sku string, cantidad string, precio string, fecha_orden string, cambiado timestamp_ntz, lote long"
+
+    def change(i, kind, hour, units=None):
+        """A change made up for the test."""
+        return (i, "O1", 1, kind, "S", "C", "P", units, "1.00", "2021-10-01", dt.datetime(2021, 10, 1, hour), i)
+
+    target = str(tmp_path / "lines")
+
+    def merge(*rows):
+        found = loads.merge_order_changes(spark, spark.createDataFrame(list(rows), schema), target)
+        return [r["cantidad"] for r in found.collect()]
+
+    assert merge(change(1, "alta", 1, "5")) == ["5"]
+    assert merge(change(4, "baja", 9)) == []
+    assert merge(change(3, "cambio", 5, "7")) == []
+    assert merge(change(5, "alta", 10, "2")) == ["2"]

@@ -10,11 +10,12 @@ from __future__ import annotations
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from conftest import assert_same_rows, data_dir
+from conftest import assert_same_rows, data_dir, duck_for
 from partsflow.plans import curation, facts, marts
 from partsflow.plans.lines import line_values, money_sum
 from partsflow.sources.exports import read_export
-from partsflow.streaming import jobs
+from partsflow.plans.sql import load
+from partsflow.streaming import jobs, partial_log
 from pyspark.sql import functions as F
 
 
@@ -113,26 +114,35 @@ def test_watermarked_windows_never_exceed_exact_counts(spark, tmp_path):
         assert n <= exact[key]
 
 
-def test_compacted_log_reads_the_same(spark, tmp_path):
-    from partsflow.streaming import upsert_log
-
+def test_snapshot_has_one_row_per_key_and_takes_later_batches(spark, tmp_path):
     lines = read_export(spark, data_dir("odd"), "ordenes")
     landing = tmp_path / "landing"
     landing.mkdir()
-    _land(spark, lines, landing, "ordenes", parts=3)
     target, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
-    stream = jobs.export_stream(spark, str(landing), lines.schema, "ordenes-*.parquet", max_files_per_trigger=1)
-    jobs.start_order_summary(stream, target, ckpt, available_now=True).awaitTermination()
-    before = jobs.read_order_summary(spark, target).collect()
-    keys, cols = ["orden_id", "fecha_orden"], marts.ORDER_SUMMARY_COLUMNS
-    assert upsert_log.compact(spark, target, keys, cols) == 2
-    _land(spark, lines.limit(500), landing, "ordenes", parts=1, start=10)
-    stream = jobs.export_stream(spark, str(landing), lines.schema, "ordenes-*.parquet", max_files_per_trigger=1)
-    jobs.start_order_summary(stream, target, ckpt, available_now=True).awaitTermination()
-    after = jobs.read_order_summary(spark, target)
-    expected = marts.order_summary(curation.curate_table(lines.unionByName(lines.limit(500))))
-    assert len(before) > 0
-    assert_same_rows(after.collect(), expected.collect(), rel_tol=1e-6)
+
+    def run_over(rows, parts, start):
+        _land(spark, rows, landing, "ordenes", parts=parts, start=start)
+        stream = jobs.export_stream(spark, str(landing), lines.schema, "ordenes-*.parquet", max_files_per_trigger=1)
+        jobs.start_order_summary(stream, target, ckpt, available_now=True).awaitTermination()
+
+    run_over(lines, 3, 0)
+    assert partial_log.compact(spark, target, jobs.merged_order_summary) == 2
+    snapshot = spark.read.parquet(partial_log.latest_snapshot(spark, target)[1])
+    assert_same_rows(snapshot.collect(), marts.build_order_summary(spark, data_dir("odd")).collect(), rel_tol=1e-6)
+    again = lines.orderBy("orden_id", "sku").limit(500)
+    run_over(again, 1, 10)
+    expected = marts.order_summary(curation.curate_table(lines.unionByName(again)))
+    assert_same_rows(jobs.read_order_summary(spark, target).collect(), expected.collect(), rel_tol=1e-6)
+
+
+def test_stock_follows_changes_in_any_order(spark, tmp_path):
+    changes = read_export(spark, data_dir("odd"), "ordenes_cambios")
+    tiers = read_export(spark, data_dir("odd"), "productos")
+    got = _run_in_two_goes(
+        spark, tmp_path, "ordenes_cambios", changes.orderBy(F.xxhash64("cambio_id")), jobs.start_reserved_lines,
+        lambda s, target: jobs.read_stock_available(s, target, tiers), extra=changes.orderBy("cambio_id").limit(100),
+    )
+    assert_same_rows(got.collect(), duck_for(data_dir("odd")).execute(load("stream_stock_available")).fetchall())
 
 
 def test_watermark_drops_facts_later_than_the_allowance(spark, tmp_path):
