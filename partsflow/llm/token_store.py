@@ -15,6 +15,7 @@ document bounds, and for each level its packed chunks, its bitmap and its direct
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -144,8 +145,15 @@ class Shard:
 
 # ------------------------------------------------------------------ writing and reading
 
+#: Bytes of text encoded at once, and chunks whose ids a worker remembers: more of either
+#: encodes fewer chunks again and takes more memory.
+SLICE_BYTES = 8 << 20
+REMEMBERED_CHUNKS = 300_000
+
+
 @lru_cache(maxsize=4)
 def _chunk_encoder(tokenizer_json: str) -> tuple[Tokenizer, ChunkEncoder]:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
 
@@ -153,7 +161,7 @@ def _chunk_encoder(tokenizer_json: str) -> tuple[Tokenizer, ChunkEncoder]:
         found = tokenizer.encode_batch_fast([c.decode() for c in chunks], add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    return tokenizer, ChunkEncoder(encode)
+    return tokenizer, ChunkEncoder(encode, limit=REMEMBERED_CHUNKS)
 
 
 def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -169,7 +177,7 @@ def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json
             docs.clear(), ids.clear(), lengths.clear()
 
     held = 0
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE_BYTES):
         data, offsets = text_bytes(batch.column("text"))
         flat, bounds = encoder(data, offsets, chunk_starts(data, offsets, b" \n", WIDE_SPACES))
         docs.append(batch.column("doc_id").to_numpy(zero_copy_only=False))
