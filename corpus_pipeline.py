@@ -21,9 +21,21 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return docs.join(found.where("accepted").select("doc_id"), "doc_id", "left_semi")
 
 
+def copies_to_drop(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Ids of documents with repeated lines that are near-duplicates of an earlier document
+    which loses no line itself, so that they are still found to be when both are whole."""
+    changed = repeated.select(F.col("doc_id").alias("first"))
+    pairs = repeated.select("doc_id", F.explode("first_in").alias("first")).join(changed, "first", "left_anti")
+    compared = written(pairs.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct(), "possible-copies")
+    groups = shingle_join.near_duplicates(docs.join(compared, "doc_id", "left_semi"))
+    return groups.where("doc_id != component_id").join(changed, F.col("component_id") == F.col("first"), "left_anti").select("doc_id")
+
+
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that earlier ones have; copies stay whole for the next stage."""
-    shorter = line_dedup.without_lines(docs, line_dedup.repeated_lines(docs))
+    """All documents, without lines that earlier ones have. Only copies that the next stage
+    drops stay whole, as it could not tell what they are from the rest of their lines."""
+    repeated = written(line_dedup.repeated_lines(docs), "repeated-lines")
+    shorter = line_dedup.without_lines(docs, repeated.join(copies_to_drop(docs, repeated), "doc_id", "left_anti"))
     return shorter.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -157,15 +157,15 @@ def _near_earlier(docs: DataFrame, distinct: DataFrame, edits: int, n_keys: int)
     return map_batches(both, partial(_verified, edits=edits), "later long").distinct()
 
 
-def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24, copy_share: float = 0.5) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier line of the corpus.
 
     Earlier means a smaller ``doc_id``, or further up in the same document. Lines that differ
     by at most ``edits`` characters count as the same; lines under ``min_chars`` characters
-    are never removed. A document of which over ``copy_share`` would go is a copy rather
-    than one with borrowed lines, and keeps them all: leave it to document deduplication.
-    Returns ``doc_id`` and ``removed``, the numbers of the lines from 0, for documents that
-    lose any. Null and empty texts lose none. Ids of lines are 64-bit hashes.
+    are never removed. Returns, for documents that lose any line, ``doc_id``, ``removed`` (the
+    numbers of these lines from 0) and ``first_in``: documents at most twice as long or short
+    that have one of them first, so that this one may be a copy. Null and empty texts lose
+    none. Ids of lines are 64-bit hashes.
     """
     n_keys = edits + 1 + len(probes(edits))
     keys = [f"k{k}" for k in range(n_keys)]
@@ -173,19 +173,20 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24, copy_sh
     lines = written(map_batches(docs.select("doc_id", "text"), partial(_lines, edits=edits, min_chars=min_chars), schema), "lines")
     distinct = written(
         lines.groupBy("line").agg(
-            F.min(F.struct("doc_id", "number")).alias("place"), F.count("*").alias("n"), F.max("parity").alias("parity"),
+            F.min(F.struct("doc_id", "number", "doc_chars")).alias("place"), F.count("*").alias("n"), F.max("parity").alias("parity"),
             *(F.max(k).alias(k) for k in keys),
         ).select("line", "place.*", "n", "parity", *keys),
         "distinct-lines",
     )
     near = _near_earlier(docs, distinct, edits, n_keys).select(F.col("later").alias("line"), F.lit(True).alias("near"))
-    kept = distinct.select("line", "n", F.struct("doc_id", "number").alias("place")).join(near, "line", "left").where("n > 1 OR near")
-    again = lines.select("line", "doc_id", "number", "chars", "doc_chars").join(kept, "line").where(
+    first = F.struct("doc_id", "number").alias("place"), F.col("doc_chars").alias("first_chars")
+    kept = distinct.select("line", "n", *first).join(near, "line", "left").where("n > 1 OR near")
+    again = lines.select("line", "doc_id", "number", "doc_chars").join(kept, "line").where(
         F.col("near").isNotNull() | (F.struct("doc_id", "number") != F.col("place"))
     )
-    return (
-        again.groupBy("doc_id", "doc_chars").agg(F.sum(F.col("chars") + 1).alias("gone"), F.sort_array(F.collect_list("number")).alias("removed"))
-        .where(F.col("gone") <= copy_share * F.col("doc_chars")).select("doc_id", "removed")
+    alike = (F.col("place.doc_id") != F.col("doc_id")) & F.expr("doc_chars <= 2 * first_chars AND first_chars <= 2 * doc_chars")
+    return again.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("number")).alias("removed"), F.collect_set(F.when(alike, F.col("place.doc_id"))).alias("first_in")
     )
 
 
