@@ -5,7 +5,8 @@ are close have pivots in common, so each pivot keeps a list of the vectors near
 vectors that meet in a list and share enough pivots are compared. A long list is worked on in
 blocks, each pair of blocks by itself, and gives counts and one edge per vector, never
 its pairs. The number of pivots grows with the square root of the table, which keeps the
-lists short.
+lists short. No two pivots are closer than twice the angle of a link: else a large group of
+near copies would have so many of its own that its members have none in common.
 """
 
 from __future__ import annotations
@@ -28,6 +29,16 @@ BLOCK = 1024
 MOST_PIVOTS = 8192
 
 
+def spread_out(points: np.ndarray, closest: float, most: int) -> np.ndarray:
+    """Up to ``most`` of ``points``, the first ones of which no two have a cosine over ``closest``."""
+    free, chosen = np.ones(len(points), bool), []
+    for k, point in enumerate(points):
+        if free[k] and len(chosen) < most:
+            chosen.append(k)
+            free[k + 1 :] &= points[k + 1 :] @ point <= closest
+    return points[chosen]
+
+
 def _describe(batches: Iterator[pa.RecordBatch], pivots: bytes, n_pivots: int, near: int) -> Iterator[pa.RecordBatch]:
     points = np.frombuffer(pivots, np.float64).reshape(n_pivots, -1)
     for batch in batches:
@@ -47,20 +58,18 @@ def _compare(pdf: pd.DataFrame, least: float, shared: int) -> pd.DataFrame:
     units, described = matrix(pdf["unit"]), np.array(pdf["pivots"].tolist())
     linked = units @ units.T >= least
     np.fill_diagonal(linked, False)
-    a, b = np.nonzero(linked)
     if first != second:
         block = pdf["block"].to_numpy()
-        a, b = a[block[a] != block[b]], b[block[a] != block[b]]
-    common = np.zeros(len(a), np.int64)
-    lowest = np.full(len(a), np.iinfo(np.int32).max)
-    for k in range(described.shape[1]):
-        mine = described[a, k]
-        has = (described[b] == mine[:, None]).any(axis=1)
-        common += has
-        lowest = np.where(has & (mine < lowest), mine, lowest)
-    a, b, lowest = a[common >= shared], b[common >= shared], lowest[common >= shared]
-    counted = lowest == pivot  # a pair meets in each list it shares and counts in one
-    n = np.bincount(a[counted], pdf["n"].to_numpy()[b[counted]], len(pdf)).astype(np.int64)
+        linked &= block[:, None] != block
+    known, place = np.unique(described, return_inverse=True)
+    has = np.zeros((len(pdf), len(known)), np.float32)
+    has[np.arange(len(pdf))[:, None], place.reshape(described.shape)] = 1
+    if shared > 1:
+        linked &= has @ has.T >= shared
+    before = has[:, known < pivot]
+    linked &= before @ before.T == 0  # a pair meets in each list it shares and counts in the first
+    a, b = np.nonzero(linked)
+    n = np.bincount(a, pdf["n"].to_numpy()[b], len(pdf)).astype(np.int64)
     label = np.arange(len(pdf))
     while len(a):
         new = label.copy()
@@ -80,7 +89,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, near: int = 10, shared
     entry of the index and link with each other. Returns ``vec_id``, ``n_links`` (other
     vectors linked directly), ``component_id`` (the smallest ``vec_id`` reached by links) and
     ``kept`` (whether that is itself). Vectors without a direction have no links. Up to
-    ``MOST_PIVOTS`` vectors, chosen by a hash, serve as pivots.
+    ``MOST_PIVOTS`` vectors, chosen by a hash and spread out, serve as pivots.
     """
     spark = vectors.sparkSession
     importable(spark)
@@ -89,10 +98,11 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, near: int = 10, shared
     entries = written(kinds.join(units.select("vec_id", "unit"), "vec_id"), "entries")
     size = entries.count()
     n_pivots = min(MOST_PIVOTS, max(16, int(2 * size**0.5)))
-    pivots = [bytes(r["unit"]) for r in hashed_sample(entries, "kind", size, n_pivots).select("unit").collect()]
-    if not pivots:
+    sample = matrix(r["unit"] for r in hashed_sample(entries, "kind", size, 2 * n_pivots).select("unit").collect()) if size else []
+    if not size:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    describe = partial(_describe, pivots=b"".join(pivots), n_pivots=len(pivots), near=near)
+    pivots = spread_out(sample, 2 * least**2 - 1, n_pivots)  # the cosine of twice the angle
+    describe = partial(_describe, pivots=pivots.tobytes(), n_pivots=len(pivots), near=near)
     described = written(
         map_batches(entries.select("vec_id", "n", "unit"), describe, "vec_id long, n long, unit binary, pivots array<int>"), "pivot-lists"
     )

@@ -65,6 +65,23 @@ def test_pivot_index_finds_the_links(vectors):
     assert all(r["kept"] == (r["component_id"] == r["vec_id"]) for r in found)
 
 
+@pytest.fixture(scope="module")
+def crowded(spark):
+    """A third of the vectors are different near copies of one, the first among them."""
+    rng = np.random.default_rng(6)
+    centre = rng.normal(size=32)
+    rows = [(k, (rng.normal(size=32) if k % 3 else centre + rng.normal(size=32) * 0.22).tolist()) for k in range(6000)]
+    return spark.createDataFrame(rows, "vec_id long, embedding array<double>"), rows
+
+
+def test_pivot_index_finds_the_links_of_a_large_group(crowded):
+    table, rows = crowded
+    _, close = cosines(rows)
+    links = int((close >= 0.95).sum()) - len(rows)
+    found = sum(r["n_links"] for r in pivot_index.near_vectors(table).collect())
+    assert 0.97 * links <= found <= links
+
+
 def test_graph_search_recall(vectors):
     table, rows = vectors
     ids, close = cosines(rows)
