@@ -3,8 +3,8 @@
 Vectors are dealt into shards of bounded size and each shard gets a graph. Greedy searches
 propose neighbours for every vector; pruning keeps a near one and drops those that lie
 ``SLACK`` times closer to it than to the vector itself, so that the edges left point in different
-directions. A search keeps a beam of the best vectors seen and follows their edges until
-none is new. Many searches advance together, as rows of a matrix.
+directions. A search starts from several vectors that lie far apart, keeps a beam of the best seen
+and follows their edges until none is new. Many searches advance together, as rows of a matrix.
 """
 
 from __future__ import annotations
@@ -23,26 +23,42 @@ from partsflow.llm.vectors import matrix, unit_vectors
 SHARD = 4096
 DEGREE, BEAM, SLACK = 24, 48, 1.2
 TOGETHER = 512  # searches that advance at once
+ENTRIES, STARTS = 128, 12  # points of a shard that searches can start from, and those that one does
+AWAY = 4  # further edges of each point, to any others
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def entry_points(points: np.ndarray) -> np.ndarray:
+    """Up to ``ENTRIES`` of ``points``, each as far as can be from those before it."""
+    chosen, near = [0], points @ points[0]
+    while len(chosen) < min(ENTRIES, len(points)):
+        chosen.append(int(near.argmin()))
+        near = np.maximum(near, points @ points[chosen[-1]])
+    return np.unique(chosen)
+
+
+def beam_search(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
     """For each query the ``beam`` best points found, nearest first; -1 where there are fewer.
 
-    ``edges`` has the neighbours of each point, -1 where it has fewer.
+    ``edges`` has the neighbours of each point, -1 where it has fewer. A search starts from the
+    nearest of ``entries``.
     """
     n = len(queries)
     rows = np.arange(n)
     ids = np.full((n, beam), -1)
     near = np.full((n, beam), -np.inf)
-    ids[:, 0], near[:, 0] = 0, queries @ points[0]
+    close = queries @ points[entries].T
+    first = np.argsort(-close, axis=1, kind="stable")[:, : min(STARTS, beam)]
+    starts = first.shape[1]
+    ids[:, :starts], near[:, :starts] = entries[first], np.take_along_axis(close, first, 1)
     done = np.ones((n, beam), bool)
-    done[:, 0] = False
+    done[:, :starts] = False
     while not done.all():
         step = np.argmin(done, axis=1)
         open_rows = rows[~done[rows, step]]
         step = step[open_rows]
         done[open_rows, step] = True
         found = edges[ids[open_rows, step]]
+        found[:, DEGREE:][(found[:, DEGREE:, None] == found[:, None, :DEGREE]).any(2)] = -1
         known = (found[:, :, None] == ids[open_rows][:, None, :]).any(2) | (found < 0)
         close = np.einsum("qed,qd->qe", points[found], queries[open_rows])
         close[known] = -np.inf
@@ -57,8 +73,7 @@ def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam
 
 def robust_prune(points: np.ndarray, own: np.ndarray, proposed: np.ndarray, slack: float) -> np.ndarray:
     """Up to ``DEGREE`` diverse neighbours for the points ``own`` among those ``proposed``."""
-    proposed = np.sort(proposed, axis=1)
-    proposed[:, 1:][proposed[:, 1:] == proposed[:, :-1]] = -1
+    proposed = distinct_edges(proposed)
     far = 2 - 2 * np.einsum("qed,qd->qe", points[proposed], points[own])
     far[(proposed < 0) | (proposed == own[:, None])] = np.inf
     kept = np.full((len(own), DEGREE), -1)
@@ -76,14 +91,26 @@ def robust_prune(points: np.ndarray, own: np.ndarray, proposed: np.ndarray, slac
     return kept
 
 
+def distinct_edges(edges: np.ndarray) -> np.ndarray:
+    """``edges`` with -1 in place of all but one of each point's equal ones."""
+    edges = np.sort(edges, axis=1)
+    edges[:, 1:][edges[:, 1:] == edges[:, :-1]] = -1
+    return edges
+
+
 def build_graph(points: np.ndarray) -> np.ndarray:
-    """Edges of a graph over ``points`` (unit vectors), starting from random ones."""
+    """Edges of a graph over ``points`` (unit vectors), starting from random ones.
+
+    The last ``AWAY`` of each point stay random: those of near copies would else all end among them.
+    """
     n = len(points)
-    edges = np.random.default_rng(0).integers(0, n, (n, DEGREE))
+    rng = np.random.default_rng(0)
+    edges, away = rng.integers(0, n, (n, DEGREE)), distinct_edges(rng.integers(0, n, (n, AWAY)))
+    entries = entry_points(points)
     for slack in (1.0, SLACK):
         for k in range(0, n, TOGETHER):
             own = np.arange(k, min(n, k + TOGETHER))
-            edges[own] = robust_prune(points, own, np.hstack([beam_search(points, edges, points[own], BEAM), edges[own]]), slack)
+            edges[own] = robust_prune(points, own, np.hstack([beam_search(points, np.hstack([edges, away]), entries, points[own], BEAM), edges[own]]), slack)
         # Edges also lead back: each point considers those that chose it, the nearest first.
         start, end = np.repeat(np.arange(n), DEGREE), edges.ravel()
         start, end = start[end >= 0], end[end >= 0]
@@ -95,7 +122,7 @@ def build_graph(points: np.ndarray) -> np.ndarray:
         for k in range(0, n, TOGETHER):
             own = np.arange(k, min(n, k + TOGETHER))
             edges[own] = robust_prune(points, own, np.hstack([edges[own], back[own]]), slack)
-    return edges
+    return np.hstack([edges, away])
 
 
 def _index(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -110,10 +137,11 @@ def _search(index: pd.DataFrame, queries: pd.DataFrame, wanted: int) -> pd.DataF
         kinds = np.frombuffer(index["kinds"].iloc[0], np.int64)
         points = np.frombuffer(index["points"].iloc[0], np.float64).reshape(len(kinds), -1)
         edges = np.frombuffer(index["edges"].iloc[0], np.int32).reshape(len(kinds), -1)
+        entries = entry_points(points)
         for k in range(0, len(queries), TOGETHER):
             part = queries.iloc[k : k + TOGETHER]
             units = matrix(part["unit"])
-            found = beam_search(points, edges, units, max(BEAM, 2 * wanted))[:, :wanted]
+            found = beam_search(points, edges, entries, units, max(BEAM, 2 * wanted))[:, :wanted]
             q, _ = np.nonzero(found >= 0)
             hit = found[found >= 0]
             out.append(pd.DataFrame({"query_id": part["vec_id"].to_numpy()[q], "kind": kinds[hit], "score": np.einsum("ed,ed->e", points[hit], units[q])}))

@@ -7,6 +7,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from partsflow.llm import graph_search, pivot_index, warc
@@ -94,3 +95,15 @@ def test_graph_search_recall(vectors):
         best = [i for _, i in sorted((-c, i) for c, i in zip(row.round(12), ids.tolist()) if i != q)[:5]]
         hits += len(set(best) & set(found[q]))
     assert len(found) == sum(i % 50 == 0 for i in ids) and hits >= 0.9 * 5 * len(found)
+
+
+def test_graph_search_leaves_a_large_group_of_near_copies():
+    rng = np.random.default_rng(7)
+    points = rng.normal(size=(150, 64))[rng.integers(0, 150, 4096)] + rng.normal(size=(4096, 64)) * 0.6
+    points[::3] = rng.normal(size=64) + rng.normal(size=(1366, 64)) * 0.2  # the first one, too
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    rows = pd.DataFrame({"shard": 0, "kind": np.arange(4096), "unit": [p.tobytes() for p in points]})
+    asked = rows[rows["kind"] % 15 == 1].rename(columns={"kind": "vec_id"})
+    found = graph_search._search(graph_search._index(rows), asked, 6).groupby("query_id")["kind"].agg(set)
+    hits = sum(len(found[q] & set(np.argsort(-(points @ points[q]))[:6].tolist())) for q in asked["vec_id"])
+    assert hits >= 0.95 * 6 * len(asked)
