@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.llm import (
-    graph_search, language_id, line_dedup, mixing, pivot_index, secret_scan, sentence_pieces, shingle_join, token_store, warc,
+    graph_search, language_id, line_dedup, mixing, pivot_index, quality, secret_scan, sentence_pieces, shingle_join, token_store, warc, whitening,
 )
 
 
@@ -87,3 +87,17 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of all documents, from their text, declared language and source."""
     docs = table(spark, source_dir, "documents")
     return language_id.identify(language_id.document_evidence(docs), language_id.fit(docs))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings along their first eight whitened components."""
+    white = whitening.whiten(table(spark, source_dir, "embeddings"), components=8)
+    return white.withColumn("deviation", F.expr("try_cast(deviation AS BIGINT)"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality of all documents, learned from the labels of three quarters of their ids."""
+    docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = quality.score(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
