@@ -8,6 +8,7 @@ length of the documents or the size of Spark's batches.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-#: Bytes of text that one slice holds at most, unless a single document is longer.
-SLICE_BYTES = 4 << 20
+#: Bytes of text that one slice holds at most, unless a single document is longer. Arrays made from
+#: a slice take up to some fifty times as much, and small ones stay in the processor's cache.
+SLICE_BYTES = 1 << 20
 
 #: ASCII white space: the space and the characters 0x09 to 0x0D.
 WHITE = np.zeros(256, bool)
@@ -37,9 +39,13 @@ def importable(spark: SparkSession) -> None:
 
 
 def _releasing(batches: Iterator[pa.RecordBatch], fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
-    """Run ``fn``, then give back memory that Arrow keeps: workers wait for later tasks."""
-    yield from fn(batches)
-    pa.default_memory_pool().release_unused()
+    """Run ``fn``, then give back memory that Arrow and the allocator keep: workers wait for later tasks."""
+    try:
+        yield from fn(batches)
+    finally:
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc has it
+            trim(0)
 
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:

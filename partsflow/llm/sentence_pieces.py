@@ -24,6 +24,7 @@ from partsflow.llm.batches import map_batches, slices, text_bytes
 from partsflow.llm.chunk_ids import ChunkEncoder, chunk_starts, ids_column
 
 SPACE = "▁"  # stands for a space in pieces
+SLICE_BYTES = 4 << 20  # more text at once repeats more of its chunks
 
 
 class PieceVocabulary:
@@ -119,7 +120,7 @@ def _encode(batches: Iterator[pa.RecordBatch], model: bytes, end_id: int | None,
     vocabulary, encoder = _vocabulary(model)
     decimals = [str(k) for k in range(vocabulary.library.get_piece_size())]
     decode = vocabulary.library.decode
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE_BYTES):
         texts = pc.fill_null(batch.column("text"), "")
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
         data, offsets = text_bytes(spaced)

@@ -33,7 +33,7 @@ from partsflow.llm.scratch import new_folder, read_file, write_file, written
 
 MAGIC = b"DACIDS01"
 BLOCK = 512  # ids per entry of a rank directory
-STEP = 1 << 20  # ids packed or unpacked at a time
+STEP = 1 << 16  # ids packed or unpacked at a time: few enough to stay in the processor's cache
 SHARD_TOKENS = 8 << 20
 
 
@@ -42,7 +42,8 @@ SHARD_TOKENS = 8 << 20
 def level_widths(ids: np.ndarray) -> list[int]:
     """Chunk widths, lowest bits first, that store ``ids`` in the fewest bits."""
     bits = max(1, int(ids.max()).bit_length()) if len(ids) else 1
-    over = [int(np.count_nonzero(ids >> s)) if s else len(ids) for s in range(bits)]
+    lengths = sum((np.bincount(np.frexp(ids[k : k + STEP])[1], minlength=33) for k in range(0, len(ids), STEP)), np.zeros(33, np.int64))
+    over = [len(ids), *(len(ids) - np.cumsum(lengths)[1:bits]).tolist()]
     best: list[tuple[int, int]] = [(0, 0)] * (bits + 1)
     for s in range(bits - 1, -1, -1):
         best[s] = min((over[s] * (e - s + (e < bits)) + best[e][0], e) for e in range(s + 1, bits + 1))
@@ -53,12 +54,25 @@ def level_widths(ids: np.ndarray) -> list[int]:
     return widths
 
 
+def _places(width: int) -> list[tuple[int, int, np.uint64, np.uint64]]:
+    """Where each of 64 values lies in ``width`` 64-bit words: value, word, and shifts in this word and the next."""
+    return [(k, k * width // 64, np.uint64(k * width % 64), np.uint64(64 - k * width % 64)) for k in range(64)]
+
+
 def pack(values: np.ndarray, width: int) -> bytes:
     """The lowest ``width`` bits of each value, end to end."""
     out = []
     for k in range(0, len(values), STEP):
-        part = np.ascontiguousarray(values[k : k + STEP], "<u4").view(np.uint8).reshape(-1, 4)
-        out.append(np.packbits(np.unpackbits(part, axis=1, bitorder="little")[:, :width], bitorder="little").tobytes())
+        part = values[k : k + STEP]
+        columns = np.zeros((-(-len(part) // 64), 64), np.uint64)
+        columns.ravel()[: len(part)] = part & np.uint32((1 << width) - 1)
+        columns = np.ascontiguousarray(columns.T)
+        words = np.zeros((width, columns.shape[1]), np.uint64)
+        for v, word, shift, rest in _places(width):
+            words[word] |= columns[v] << shift
+            if rest < width:
+                words[word + 1] |= columns[v] >> rest
+        out.append(words.T.tobytes()[: (len(part) * width + 7) // 8])
     return b"".join(out)
 
 
@@ -66,10 +80,18 @@ def unpack(data: bytes, width: int, count: int) -> np.ndarray:
     out = np.empty(count, np.uint32)
     for k in range(0, count, STEP):
         n = min(STEP, count - k)
+        rows = -(-n // 64)
+        words = np.zeros((rows, width), np.uint64)
         part = np.frombuffer(data, np.uint8, (n * width + 7) // 8, k * width // 8)
-        wide = np.zeros((n, 32), np.uint8)
-        wide[:, :width] = np.unpackbits(part, count=n * width, bitorder="little").reshape(n, width)
-        out[k : k + n] = np.packbits(wide, axis=1, bitorder="little").view("<u4").ravel()
+        words.view(np.uint8).ravel()[: len(part)] = part
+        words = np.ascontiguousarray(words.T)
+        columns = np.empty((64, rows), np.uint32)
+        for v, word, shift, rest in _places(width):
+            value = words[word] >> shift
+            if rest < width:
+                value |= words[word + 1] << rest
+            columns[v] = value & np.uint64((1 << width) - 1)
+        out[k : k + n] = columns.T.ravel()[:n]
     return out
 
 
@@ -149,23 +171,52 @@ class Shard:
 #: encodes fewer chunks again and takes more memory.
 SLICE_BYTES = 8 << 20
 REMEMBERED_CHUNKS = 300_000
-
-
-@lru_cache(maxsize=4)
-def _chunk_encoder(tokenizer_json: str) -> tuple[Tokenizer, ChunkEncoder]:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-
-    def encode(chunks: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([c.decode() for c in chunks], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    return tokenizer, ChunkEncoder(encode, limit=REMEMBERED_CHUNKS)
-
-
-def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    _, encoder = _chunk_encoder(tokenizer_json)
+TOGETHER = 64  # chunks that go into the library as one text
+
+
+class TokenizerCalls:
+    """Ids of chunks from few calls of the library: chunks go in end to end, and as each id stands for
+    a known number of bytes, its chunk is found again by counting."""
+
+    def __init__(self, tokenizer_json: str, spell_out: bool):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
+        self.library = Tokenizer.from_str(tokenizer_json)
+        self.library.encode_special_tokens = spell_out
+        special = {k: len(t.content.encode()) for k, t in self.library.get_added_tokens_decoder().items()}
+        self.bytes_of = np.zeros(self.library.get_vocab_size(), np.int64)
+        for token, k in self.library.get_vocab().items():
+            self.bytes_of[k] = special.get(k, len(token))  # a character of a token stands for a byte
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, chunks: list[bytes]) -> list[bytes]:
+        """Ids of each chunk as little-endian 32-bit integers."""
+        found: list[bytes | None] = [None] * len(chunks)
+        # Only a chunk that starts with white space and ends without can have others beside it.
+        joined = [k for k, c in enumerate(chunks) if c[0] in b" \n" and 0x20 < c[-1] < 0x7F]
+        groups = [joined[k : k + TOGETHER] for k in range(0, len(joined), TOGETHER)]
+        for group, ids in zip(groups, self._ids([b"".join(map(chunks.__getitem__, g)).decode() for g in groups])):
+            edges = np.cumsum([len(chunks[k]) for k in group])
+            at = np.cumsum(self.bytes_of[ids])
+            cuts = np.searchsorted(at, edges)
+            if cuts[-1] == len(ids) - 1 and (at[cuts] == edges).all():
+                raw, cuts = ids.tobytes(), (4 * (cuts + 1)).tolist()
+                for k, a, b in zip(group, [0, *cuts], cuts):
+                    found[k] = raw[a:b]
+        alone = [k for k, f in enumerate(found) if f is None]
+        for k, ids in zip(alone, self._ids([chunks[k].decode() for k in alone])):
+            found[k] = ids.tobytes()
+        return found
+
+
+@lru_cache(maxsize=1)
+def _chunk_encoder(tokenizer_json: str, spell_out: bool) -> ChunkEncoder:
+    return ChunkEncoder(TokenizerCalls(tokenizer_json, spell_out), limit=REMEMBERED_CHUNKS)
+
+
+def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json: str, end_id: int, spell_out: bool) -> Iterator[pa.RecordBatch]:
+    encoder = _chunk_encoder(tokenizer_json, spell_out)
     docs, ids, lengths, made = [], [], [], []
 
     def close() -> None:
@@ -193,17 +244,17 @@ def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json
                                      ["path", "first_doc", "docs", "tokens"])
 
 
-def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str | None = None) -> DataFrame:
+def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str | None = None, spell_out: bool = False) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``) and write their ids, in ascending ``doc_id`` order.
 
-    ``tokenizer_json`` is the content of a byte-level tokenizer file; special tokens that a
-    text spells out are ordinary text. A null or empty text gets its end id alone; an empty
+    ``tokenizer_json`` is the content of a byte-level tokenizer file. Special tokens that a text
+    spells out become their ids, as the library does it, or with ``spell_out`` stay ordinary text. A null or empty text gets its end id alone; an empty
     table gives no files. Returns one row per file in order: ``path``, ``first_doc``,
     ``docs``, ``tokens`` and ``start``, the number of ids in the files before it.
     """
     folder = folder or new_folder(docs.sparkSession, "tokens")
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    write = partial(_write_shards, folder=folder, tokenizer_json=tokenizer_json, end_id=end_id)
+    write = partial(_write_shards, folder=folder, tokenizer_json=tokenizer_json, end_id=end_id, spell_out=spell_out)
     files = written(map_batches(ordered, write, "path string, first_doc long, docs long, tokens long"), "token-files")
     before = Window.orderBy("first_doc", "path").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     return files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))

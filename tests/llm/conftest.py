@@ -39,4 +39,4 @@ def piece_model() -> bytes:
 def odd_texts() -> list[str]:
     """White space, other scripts and markers that tokenizers treat in their own way."""
     return ["", "  a  b ", "x  y   z \n\n\n a\t\n b", "<|endoftext|> it's 12'll ", "▁ ▁a  ▁", "\n\n", "a\r\n b\r\n  c",
-            "日本語 テスト　 x", "😀 😀‍👩 \x1c a\x85 b", "<s> </s> <0x41>", " ", "don't  stop   x", "word " * 3000]
+            "日本語 テスト　 x", "😀 😀‍👩 \x1c a\x85 b", "<s> </s> <0x41>", " ", "don't  stop   x", "word " * 3000, "a<|endoftext|>b <|endoftext|>\n<|endoftext|>", "end \n start"]

@@ -12,12 +12,13 @@ from tokenizers import Tokenizer
 from partsflow.llm import sentence_pieces, token_store
 
 
-@pytest.mark.parametrize("source", ["built", "odd"])
-def test_stored_ids_match_the_tokenizer(documents, odd_documents, byte_tokenizer, odd_texts, source):
+@pytest.mark.parametrize("source,spell_out", [("built", False), ("built", True), ("odd", False)])
+def test_stored_ids_match_the_tokenizer(documents, odd_documents, byte_tokenizer, odd_texts, source, spell_out):
     docs = documents([*enumerate(odd_texts), (99, None)]) if source == "built" else odd_documents
     plain = Tokenizer.from_str(byte_tokenizer)
-    plain.encode_special_tokens = True
-    found = token_store.read_documents(token_store.write_tokens(docs, byte_tokenizer, end_id=2)).orderBy("doc_id").collect()
+    if spell_out:
+        plain.encode_special_tokens = True
+    found = token_store.read_documents(token_store.write_tokens(docs, byte_tokenizer, end_id=2, spell_out=spell_out)).orderBy("doc_id").collect()
     texts = {r["doc_id"]: r["text"] or "" for r in docs.select("doc_id", "text").collect()}
     assert [r["doc_id"] for r in found] == sorted(texts)
     start = 0
@@ -39,6 +40,15 @@ def test_single_tokens_are_read_without_the_rest():
         shard.token(5000)
 
 
+@pytest.mark.parametrize("width", [1, 7, 8, 13, 31, 32])
+def test_packed_bits(width):
+    values = np.random.default_rng(width).integers(0, 1 << 32, token_store.STEP + 77, np.uint32)
+    bits = np.unpackbits(values.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
+    packed = token_store.pack(values, width)
+    assert packed == np.packbits(bits, bitorder="little").tobytes()
+    assert (token_store.unpack(packed, width, len(values)) == values & np.uint32((1 << width) - 1)).all()
+
+
 def test_no_documents_give_no_files(documents, byte_tokenizer):
     assert token_store.write_tokens(documents([]), byte_tokenizer, end_id=2).count() == 0
 
