@@ -54,6 +54,14 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator
     return df.mapInArrow(partial(_releasing, fn=fn), schema)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, longer if ``df`` has a column called that."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def hashed_sample(df: DataFrame, key: str, size: int, most: int) -> DataFrame:
     """At most ``most`` of the ``size`` rows of ``df``, the same ones each time, picked by a hash
     of ``key``. About twice as many pass a threshold first, so tasks hand over few rows."""

@@ -66,8 +66,10 @@ def bounds(turns: list[Turn], goals: tuple[int, ...]) -> list[list[float]]:
 
 def cheapest(turns: list[Turn], start: int = START, goals: tuple[int, ...] = COMPLETE) -> tuple[Repair, int] | None:
     """The cheapest repair that leads from ``start`` to one of ``goals``, and to which; of
-    equally cheap ones that whose edits come first in ASCII order."""
+    equally cheap ones that whose edits come first in ASCII order. None if nothing leads there."""
     least = bounds(turns, goals)
+    if least[0][start] == float("inf"):
+        return None
     best, end = (float("inf"), ""), None
     ways: dict[tuple[int, int], Repair] = {}
     stack = [(0, start, 0, "")]
@@ -85,7 +87,7 @@ def cheapest(turns: list[Turn], start: int = START, goals: tuple[int, ...] = COM
             steps += [(*m, k + 1) for m in moves(turns[k], state)]
         steps.sort(key=lambda s: (s[0] + least[s[3]][s[2]], s[1]), reverse=True)  # the most promising is taken first
         stack += [(at, new, cost + more, edits + edit) for more, edit, new, at in steps]
-    return None if end is None else (best, end)
+    return best, end
 
 
 # ------------------------------------------------------------------ pieces of conversations

@@ -19,13 +19,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partsflow.llm.batches import map_batches, slices
+from partsflow.llm.batches import map_batches, slices, unused
 from partsflow.llm.scratch import written
 
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse among 64-bit integers
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 #: Rows up to which lines to look up are sent to every executor (16 bytes or so each).
 LOOKUP_ROWS = 1_000_000
+STRETCH = 256  # characters whose places are looked up together
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -60,22 +61,23 @@ def edits_within(a: str, b: str, most: int) -> bool:
     """
     if abs(len(a) - len(b)) > most:
         return False
-    places: dict[str, int] = {}
-    for k, c in enumerate(b):
-        places[c] = places.get(c, 0) | 1 << (k + most)
     band = (1 << (2 * most + 1)) - 1
     reach = [((1 << (e + 1)) - 1) << most & band for e in range(most + 1)]
-    for k, c in enumerate(a):
-        same = places.get(c, 0) >> k & band
-        new = []
-        for e, r in enumerate(reach):
-            step = r & same
-            if e:
-                step |= reach[e - 1] | reach[e - 1] >> 1 | new[e - 1] << 1 & band
-            new.append(step)
-        if not new[-1]:
-            return False
-        reach = new
+    for start in range(0, len(a), STRETCH):
+        places: dict[str, int] = {}
+        for k, c in enumerate(b[max(0, start - most) : start + STRETCH + most], max(0, start - most) - start + most):
+            places[c] = places.get(c, 0) | 1 << k
+        for k, c in enumerate(a[start : start + STRETCH]):
+            same = places.get(c, 0) >> k & band
+            new = []
+            for e, r in enumerate(reach):
+                step = r & same
+                if e:
+                    step |= reach[e - 1] | reach[e - 1] >> 1 | new[e - 1] << 1 & band
+                new.append(step)
+            if not new[-1]:
+                return False
+            reach = new
     return bool(reach[-1] >> (len(b) - len(a) + most) & 1)
 
 
@@ -157,43 +159,59 @@ def _near_earlier(docs: DataFrame, distinct: DataFrame, edits: int, n_keys: int)
     return map_batches(both, partial(_verified, edits=edits), "later long").distinct()
 
 
-def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24) -> DataFrame:
+def line_table(docs: DataFrame, edits: int = 1, min_chars: int = 24) -> DataFrame:
+    """Lines of ``docs`` (``doc_id``, ``text``) from ``min_chars`` characters on, with the keys that find their like."""
+    schema = "doc_id long, number int, line long, chars int, doc_chars long, parity long, " + ", ".join(f"k{k} long" for k in range(edits + 1 + len(probes(edits))))
+    return written(map_batches(docs.select("doc_id", "text"), partial(_lines, edits=edits, min_chars=min_chars), schema), "lines")
+
+
+def possible_copies(lines: DataFrame) -> DataFrame:
+    """``doc_id`` of documents that share a line with another one at most twice as long or short."""
+    own = lines.select("line", "doc_id", "doc_chars")
+    first = own.groupBy("line").agg(F.min(F.struct("doc_id", "doc_chars")).alias("first"), F.max("doc_id").alias("last")).where("last > first.doc_id")
+    met = own.join(first, "line").where("doc_id > first.doc_id AND doc_chars <= 2 * first.doc_chars AND first.doc_chars <= 2 * doc_chars")
+    return met.select(F.explode(F.array("doc_id", "first.doc_id")).alias("doc_id")).distinct()
+
+
+def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24, lines: DataFrame | None = None, copies: DataFrame | None = None) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier line of the corpus.
 
     Earlier means a smaller ``doc_id``, or further up in the same document. Lines that differ
     by at most ``edits`` characters count as the same; lines under ``min_chars`` characters
-    are never removed. Returns, for documents that lose any line, ``doc_id``, ``removed`` (the
-    numbers of these lines from 0) and ``first_in``: documents at most twice as long or short
-    that have one of them first, so that this one may be a copy. Null and empty texts lose
-    none. Ids of lines are 64-bit hashes.
+    are never removed. ``lines`` is their :func:`line_table`, if there is one already.
+
+    ``copies`` (``doc_id``, ``component_id``) are documents that will be dropped as copies of
+    another. No line is removed because such a copy has it, as it would be lost with the copy. A copy
+    keeps what its original has first, and so is still found to be one, but no line that any other kept document has.
+
+    Returns, for documents that lose any line, ``doc_id`` and ``removed``, the numbers of these lines
+    from 0. Null and empty texts lose none. Ids of lines are 64-bit hashes.
     """
     n_keys = edits + 1 + len(probes(edits))
     keys = [f"k{k}" for k in range(n_keys)]
-    schema = "doc_id long, number int, line long, chars int, doc_chars long, parity long, " + ", ".join(f"{k} long" for k in keys)
-    lines = written(map_batches(docs.select("doc_id", "text"), partial(_lines, edits=edits, min_chars=min_chars), schema), "lines")
+    lines = line_table(docs, edits, min_chars) if lines is None else lines
+    if copies is None:
+        lines = lines.withColumn("original", F.col("doc_id"))
+    else:
+        lines = lines.join(copies.select("doc_id", F.col("component_id").alias("original")), "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
     distinct = written(
         lines.groupBy("line").agg(
-            F.min(F.struct("doc_id", "number", "doc_chars")).alias("place"), F.count("*").alias("n"), F.max("parity").alias("parity"),
+            F.min(F.when(F.col("original") == F.col("doc_id"), F.struct("doc_id", "number"))).alias("place"), F.count("*").alias("n"), F.max("parity").alias("parity"),
             *(F.max(k).alias(k) for k in keys),
-        ).select("line", "place.*", "n", "parity", *keys),
+        ).where("place IS NOT NULL").select("line", "place.*", "n", "parity", *keys),
         "distinct-lines",
     )
     near = _near_earlier(docs, distinct, edits, n_keys).select(F.col("later").alias("line"), F.lit(True).alias("near"))
-    first = F.struct("doc_id", "number").alias("place"), F.col("doc_chars").alias("first_chars")
-    kept = distinct.select("line", "n", *first).join(near, "line", "left").where("n > 1 OR near")
-    again = lines.select("line", "doc_id", "number", "doc_chars").join(kept, "line").where(
-        F.col("near").isNotNull() | (F.struct("doc_id", "number") != F.col("place"))
-    )
-    alike = (F.col("place.doc_id") != F.col("doc_id")) & F.expr("doc_chars <= 2 * first_chars AND first_chars <= 2 * doc_chars")
-    return again.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list("number")).alias("removed"), F.collect_set(F.when(alike, F.col("place.doc_id"))).alias("first_in")
-    )
+    kept = distinct.select("line", "n", F.struct("doc_id", "number").alias("place")).join(near, "line", "left").where("n > 1 OR near")
+    other = (F.col("place.doc_id") != F.col("original")) | ((F.col("place.doc_id") == F.col("doc_id")) & (F.col("place.number") != F.col("number")))
+    again = lines.select("line", "doc_id", "number", "original").join(kept, "line").where(F.col("near").isNotNull() | other)
+    return again.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("removed"))
 
 
 def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``docs`` with the lines that :func:`repeated_lines` lists taken out of ``text``."""
-    lines = F.split("text", "\n")
-    gone = repeated.select(F.col("doc_id").alias("_doc"), F.col("removed").alias("_gone"))
-    rest = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("_gone", k)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest)
-    return docs.join(gone, docs["doc_id"] == gone["_doc"], "left").select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))
+    """``docs`` with the lines that :func:`repeated_lines` lists taken out of ``text``; other columns stay."""
+    doc, gone = unused(docs, "doc"), unused(docs, "gone")
+    lost = repeated.select(F.col("doc_id").alias(doc), F.col("removed").alias(gone))
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains(gone, k)), "\n")
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(rest)
+    return docs.join(lost, F.col("doc_id") == F.col(doc), "left").withColumn("text", text).select(*docs.columns)
