@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsflow.llm import language_id, line_dedup, mixing, sentence_pieces, shingle_join
+from partsflow.llm.batches import unused
 from partsflow.llm.queries import table, tokenizer_file
 from partsflow.llm.scratch import written
 
@@ -21,21 +22,17 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return docs.join(found.where("accepted").select("doc_id"), "doc_id", "left_semi")
 
 
-def copies_to_drop(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Ids of documents with repeated lines that are near-duplicates of an earlier document
-    which loses no line itself, so that they are still found to be when both are whole."""
-    changed = repeated.select(F.col("doc_id").alias("first"))
-    pairs = repeated.select("doc_id", F.explode("first_in").alias("first")).join(changed, "first", "left_anti")
-    compared = written(pairs.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct(), "possible-copies")
-    groups = shingle_join.near_duplicates(docs.join(compared, "doc_id", "left_semi"))
-    return groups.where("doc_id != component_id").join(changed, F.col("component_id") == F.col("first"), "left_anti").select("doc_id")
-
-
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that earlier ones have. Only copies that the next stage
-    drops stay whole, as it could not tell what they are from the rest of their lines."""
-    repeated = written(line_dedup.repeated_lines(docs), "repeated-lines")
-    shorter = line_dedup.without_lines(docs, repeated.join(copies_to_drop(docs, repeated), "doc_id", "left_anti"))
+    """All documents, without lines that earlier ones have.
+
+    Near-duplicates of an earlier document, which the next stage drops, are told first: their lines don't
+    count as earlier ones, as they would be lost with them.
+    """
+    lines = line_dedup.line_table(docs)
+    compared = written(line_dedup.possible_copies(lines), "possible-copies")
+    groups = shingle_join.near_duplicates(docs.join(compared, "doc_id", "left_semi"))
+    copies = written(groups.where("doc_id != component_id").select("doc_id", "component_id"), "copies")
+    shorter = line_dedup.without_lines(docs, line_dedup.repeated_lines(docs, lines=lines, copies=copies))
     return shorter.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -47,9 +44,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it, which may be never or twice."""
-    copies = mixing.mix(docs).where("copies > 0").select(F.col("doc_id").alias("_doc"), F.col("copies").alias("_copies"))
-    repeated = docs.join(copies, docs["doc_id"] == copies["_doc"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    doc, copies = unused(docs, "doc"), unused(docs, "copies")
+    taken = mixing.mix(docs).where("copies > 0").select(F.col("doc_id").alias(doc), F.array_repeat(F.lit(True), F.col("copies").cast("int")).alias(copies))
+    return docs.join(taken, F.col("doc_id") == F.col(doc)).select(*docs.columns, F.explode(copies).alias(copies)).drop(copies)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
