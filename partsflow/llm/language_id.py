@@ -55,17 +55,28 @@ class LanguageModel:
     weights: np.ndarray
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each trigram cell occurs in the texts of each language."""
+    for batch in slices(batches, "text"):
+        cells, bounds = trigrams(batch.column("text"))
+        coded = batch.column("lang").dictionary_encode()
+        language = np.repeat(coded.indices.to_numpy().astype(np.int64), np.diff(bounds))
+        found, n = np.unique(language * CELLS + cells, return_counts=True)
+        yield pa.RecordBatch.from_arrays([coded.dictionary.take(pa.array(found // CELLS)), pa.array(found % CELLS), pa.array(n)], ["lang", "cell", "n"])
+
+
 def fit(labelled: DataFrame, most_rows: int = 4000) -> LanguageModel:
     """Fit on at most ``most_rows`` of ``labelled`` (``doc_id``, ``text``, ``lang``), picked by a
     hash of the id. Rows without text or language are left out."""
     sample = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    rows = hashed_sample(sample, "doc_id", sample.count(), most_rows).select("text", "lang").collect()
-    languages = sorted({r["lang"] for r in rows})
+    rows = hashed_sample(sample, "doc_id", sample.count(), most_rows).select("text", "lang")
+    # Texts are counted where they are; a number for each language and cell comes back.
+    seen = map_batches(rows, _count, "lang string, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
+    cells = seen.groupBy("lang").agg(F.collect_list("cell").alias("cells"), F.collect_list("n").alias("n")).orderBy("lang").collect()
+    languages = [r["lang"] for r in cells]
     counts = np.full((len(languages) + 1, CELLS), 0.1)
-    for k, language in enumerate(languages):
-        for row in rows:
-            if row["lang"] == language:
-                counts[k] += np.bincount(trigrams(pa.array([row["text"]]))[0], minlength=CELLS)
+    for k, row in enumerate(cells):
+        counts[k, row["cells"]] += row["n"]
     counts[-1] = 1
     return LanguageModel([*languages, UNKNOWN], np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32))
 

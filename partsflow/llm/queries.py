@@ -101,3 +101,10 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     scored = quality.score(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of all web pages, from their text, markup, address suffix and host; texts of
+    known language are those of the documents."""
+    model = language_id.fit(table(spark, source_dir, "documents"))
+    return language_id.identify(language_id.page_evidence(table(spark, source_dir, "pages")), model).withColumnRenamed("doc_id", "page_id")
