@@ -165,12 +165,14 @@ def line_table(docs: DataFrame, edits: int = 1, min_chars: int = 24) -> DataFram
     return written(map_batches(docs.select("doc_id", "text"), partial(_lines, edits=edits, min_chars=min_chars), schema), "lines")
 
 
-def possible_copies(lines: DataFrame) -> DataFrame:
-    """``doc_id`` of documents that share a line with another one at most twice as long or short."""
-    own = lines.select("line", "doc_id", "doc_chars")
+def possible_copies(lines: DataFrame, share: float = 0.2) -> DataFrame:
+    """``doc_id`` of documents of which another one, at most twice as long or short, has this ``share`` of
+    the text first, in whole lines; and of those others."""
+    own = lines.select("line", "doc_id", "chars", "doc_chars")
     first = own.groupBy("line").agg(F.min(F.struct("doc_id", "doc_chars")).alias("first"), F.max("doc_id").alias("last")).where("last > first.doc_id")
     met = own.join(first, "line").where("doc_id > first.doc_id AND doc_chars <= 2 * first.doc_chars AND first.doc_chars <= 2 * doc_chars")
-    return met.select(F.explode(F.array("doc_id", "first.doc_id")).alias("doc_id")).distinct()
+    common = met.groupBy("doc_id", F.col("first.doc_id").alias("other")).agg(F.sum("chars").alias("common"), F.max("doc_chars").alias("doc_chars"))
+    return common.where(F.col("common") >= share * F.col("doc_chars")).select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
 
 
 def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24, lines: DataFrame | None = None, copies: DataFrame | None = None) -> DataFrame:
@@ -190,21 +192,21 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24, lines:
     n_keys = edits + 1 + len(probes(edits))
     keys = [f"k{k}" for k in range(n_keys)]
     lines = line_table(docs, edits, min_chars) if lines is None else lines
+    place = F.struct("doc_id", "number")
+    own = lines.select("line", "doc_id", "number")  # the keys stay out of what is joined by document
     if copies is None:
-        lines = lines.withColumn("original", F.col("doc_id"))
+        own = own.withColumn("original", F.col("doc_id"))
     else:
-        lines = lines.join(copies.select("doc_id", F.col("component_id").alias("original")), "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
-    distinct = written(
-        lines.groupBy("line").agg(
-            F.min(F.when(F.col("original") == F.col("doc_id"), F.struct("doc_id", "number"))).alias("place"), F.count("*").alias("n"), F.max("parity").alias("parity"),
-            *(F.max(k).alias(k) for k in keys),
-        ).where("place IS NOT NULL").select("line", "place.*", "n", "parity", *keys),
-        "distinct-lines",
-    )
+        own = own.join(copies.select("doc_id", F.col("component_id").alias("original")), "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
+    found = lines.groupBy("line").agg(F.min(place).alias("place"), F.count("*").alias("n"), F.max("parity").alias("parity"), *(F.max(k).alias(k) for k in keys))
+    if copies is not None:
+        first = own.where("original = doc_id").groupBy("line").agg(F.min(place).alias("place"))
+        found = found.drop("place").join(first, "line")
+    distinct = written(found.select("line", "place.*", "n", "parity", *keys), "distinct-lines")
     near = _near_earlier(docs, distinct, edits, n_keys).select(F.col("later").alias("line"), F.lit(True).alias("near"))
     kept = distinct.select("line", "n", F.struct("doc_id", "number").alias("place")).join(near, "line", "left").where("n > 1 OR near")
     other = (F.col("place.doc_id") != F.col("original")) | ((F.col("place.doc_id") == F.col("doc_id")) & (F.col("place.number") != F.col("number")))
-    again = lines.select("line", "doc_id", "number", "original").join(kept, "line").where(F.col("near").isNotNull() | other)
+    again = own.join(kept, "line").where(F.col("near").isNotNull() | other)
     return again.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("removed"))
 
 
