@@ -6,8 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsflow.plans import level_shifts, recommendations
 from partsflow.plans import catalog, curation, customers, facts, history, loads, marts, masking, quality, refresh, sales, sketches
 from partsflow.streaming import jobs as streams
+from partsflow.streaming import order_events
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     # The nightly chain and its business tables.
@@ -78,7 +80,15 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_distinct_customers_by_branch_month": sketches.run_approx_distinct_customers_by_branch_month,
     "approx_order_revenue_quantiles": sketches.run_approx_order_revenue_quantiles,
     "approx_sku_heavy_hitters": sketches.run_approx_sku_heavy_hitters,
+    # Customers' behaviour and branches over time.
+    "recommend_parts": recommendations.run_recommend_parts,
+    "repurchase_survival": customers.run_repurchase_survival,
+    "visit_sessions": facts.run_visit_sessions,
+    "sales_cube": sales.run_sales_cube,
+    "sales_level_shifts": level_shifts.run_sales_level_shifts,
     # Streaming, driven over the files already landed.
+    "stream_returns_after_change": order_events.run_stream_returns_after_change,
+    "stream_stalled_orders": order_events.run_stream_stalled_orders,
     "stream_order_summary": streams.run_stream_order_summary,
     "stream_branch_daily_sales": streams.run_stream_branch_daily_sales,
     "stream_stock_available": streams.run_stream_stock_available,

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsflow.functions.parsing import month_start
@@ -207,6 +207,23 @@ def customer_segments(
 
 # ----------------------------------------------------------------- entry points
 
+def repurchase_survival(lines: DataFrame, until: dt.date = dt.date(2022, 1, 2), exclude: tuple[str, ...] = (WALK_IN_CUSTOMER,)) -> DataFrame:
+    """How long customers take to order again, counting those who haven't by ``until``.
+
+    One row per number of days after which someone did: customers ``at_risk`` (still waiting and still
+    observed), ``reordered``, and ``waiting_share``, the estimated share without a second order.
+    """
+    dated = line_values(lines).where(F.col("cliente_id").isNotNull() & ~F.col("cliente_id").isin(list(exclude)) & (F.col("order_date") <= until))
+    days = dated.groupBy("cliente_id").agg(F.sort_array(F.collect_set("order_date")).alias("dates"))  # as many as the calendar has at most
+    again = F.size("dates") > 1
+    waits = days.select(F.date_diff(F.when(again, F.get("dates", F.lit(1))).otherwise(F.lit(until)), F.get("dates", F.lit(0))).alias("days"), again.cast("int").alias("again"))
+    counts = waits.groupBy("days").agg(F.count("*").alias("n"), F.sum("again").alias("reordered"))
+    # One row per number of days is left.
+    table = counts.withColumn("at_risk", F.sum("n").over(Window.orderBy(F.desc("days")))).where("reordered > 0")
+    share = F.product(1 - F.col("reordered") / F.col("at_risk")).over(Window.orderBy("days"))
+    return table.select("days", "at_risk", "reordered", share.alias("waiting_share"))
+
+
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_export(spark, source_dir, ORDER_LINES)
 
@@ -215,6 +232,10 @@ def run_customer_order_span(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_order_span(_lines(spark, source_dir))
 
 
+def run_repurchase_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repurchase_survival(_lines(spark, source_dir))
+
+
 def run_rfm_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return rfm_metrics(_lines(spark, source_dir))
 

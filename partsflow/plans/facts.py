@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from partsflow.functions.text import curate_text, normalise_label
 from partsflow.session import output_root
 from partsflow.sources import storage
-from partsflow.sources.exports import FACTS, ORDER_LINES, read_export
+from partsflow.sources.exports import FACT_LOADS, FACTS, ORDER_LINES, read_export
 
 FACT_COLUMNS = [
     "hecho_id", "categoria", "descripcion", "valor", "fecha_hecho", "fecha_carga", "orden_id", "cliente_id",
@@ -169,6 +169,25 @@ def facts_funnel_by_month(facts: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- entry points
 
+def visit_sessions(facts: DataFrame, exclude: tuple[str, ...] = ("CL-000GENERAL",), gap_minutes: int = 30) -> DataFrame:
+    """Visits of each customer to the site: facts less than ``gap_minutes`` apart belong together.
+
+    Customers in ``exclude`` stand for many people. Copies count once, and a visit may last past midnight.
+    """
+    steps = F.col("categoria").isin(list(FUNNEL_STEPS)) & F.col("cliente_id").isNotNull() & ~F.col("cliente_id").isin(list(exclude))
+    seen = facts_cleaned(facts, steps)
+    gap = f"{gap_minutes * 60_000_000 - 1} microseconds"  # a window also takes in what lies exactly at its end
+    of = lambda step, name: F.count_if(F.col("categoria") == step).alias(name)
+    return seen.groupBy("cliente_id", F.session_window("fecha_hecho", gap)).agg(
+        F.min("fecha_hecho").alias("started"), F.max("fecha_hecho").alias("ended"), F.count("*").alias("facts"),
+        of("búsqueda", "searches"), of("carrito", "carts"), of("compra", "purchases"),
+    ).drop("session_window")
+
+
+def run_visit_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visit_sessions(read_export(spark, source_dir, FACT_LOADS))
+
+
 def run_facts_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the clean facts table and return it."""
     target = f"{output_root(spark, source_dir, 'curated')}/hechos_limpios"

@@ -92,6 +92,26 @@ def sales_by_branch_state_month(lines: DataFrame, branches: DataFrame) -> DataFr
     )
 
 
+def sales_cube(lines: DataFrame, branches: DataFrame) -> DataFrame:
+    """Sales at three levels of place (all, estado, sucursal) by three of time (all, year, month).
+
+    The level columns tell a total from a group whose state or date is NULL. Lines are first totalled per
+    branch, month, order and customer, so that only those totals are repeated for the nine combinations.
+    """
+    parts = line_values(lines).groupBy("sucursal_id", month_start(F.col("order_date")).alias("month"), "orden_id", "cliente_id").agg(*_totals())
+    parts = parts.join(branch_state_lookup(branches), ["sucursal_id"], "left").withColumn("year", F.trunc("month", "year"))
+    keys = ["estado", "sucursal_id", "year", "month"]
+    sets = [[*place, *time] for place in ([], keys[:1], keys[:2]) for time in ([], keys[2:3], keys[2:])]
+    total = lambda key: F.grouping(key) == 1
+    level = lambda fine, coarse, names: F.when(total(coarse), "all").when(total(fine), names[0]).otherwise(names[1])
+    cube = parts.groupingSets([[F.col(c) for c in s] for s in sets], *keys).agg(
+        level("sucursal_id", "estado", ("estado", "sucursal")).alias("place_level"), level("month", "year", ("year", "month")).alias("time_level"),
+        F.count_distinct("orden_id").alias("orders"), F.count_distinct("cliente_id").alias("customers"), *_rolled_up(),
+    )
+    period = F.when(F.col("time_level") == "month", F.col("month")).otherwise(F.col("year"))
+    return cube.select("place_level", "time_level", "estado", "sucursal_id", period.alias("period"), "orders", "customers", "lines", "units", "revenue")
+
+
 def branch_month_revenue(lines: DataFrame, branches: DataFrame) -> DataFrame:
     """Revenue per known branch and month, with the branch's state."""
     lv = line_values(lines).where(F.col("order_date").isNotNull() & F.col("amount").isNotNull())
@@ -309,6 +329,10 @@ def run_sales_by_branch_state_month(spark: SparkSession, source_dir: str) -> Dat
     )
 
 
+def run_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_cube(read_export(spark, source_dir, ORDER_LINES), read_export(spark, source_dir, BRANCHES))
+
+
 def run_branch_rank_in_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return branch_rank_in_state_month(
         read_export(spark, source_dir, ORDER_LINES), read_export(spark, source_dir, BRANCHES)

@@ -20,6 +20,8 @@ FACTS = "hechos"
 # Exports that arrive as successive changes, each row numbered and dated by the shop.
 CUSTOMER_VERSIONS = "cliente_versiones"
 ORDER_CHANGES = "ordenes_cambios"
+# Facts in daily loads, apart from those in FACTS.
+FACT_LOADS = "hechos_lotes"
 
 EXPORTS = (ORDER_LINES, CUSTOMERS, BRANCHES, PRICE_TIERS, PRODUCT_DETAIL, CATEGORIES, FACTS)
 

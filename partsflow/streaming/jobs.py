@@ -44,7 +44,7 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, path: str) -> St
     return _triggered(df, checkpoint, available_now).format("parquet").option("path", path).start()
 
 
-def _start_log(df: DataFrame, checkpoint: str, available_now: bool, path: str, merge: partial_log.Merge) -> StreamingQuery:
+def start_log(df: DataFrame, checkpoint: str, available_now: bool, path: str, merge: partial_log.Merge) -> StreamingQuery:
     """Keep the merged rows of each micro-batch of ``df`` in a log at ``path``."""
     return _triggered(df, checkpoint, available_now).foreachBatch(partial_log.batch_writer(path, merge)).start()
 
@@ -76,7 +76,7 @@ def merged_order_summary(parts: DataFrame) -> DataFrame:
 
 
 def start_order_summary(lines: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    return _start_log(order_summary_parts(lines), checkpoint, available_now, target, merged_order_summary)
+    return start_log(order_summary_parts(lines), checkpoint, available_now, target, merged_order_summary)
 
 
 def read_order_summary(spark: SparkSession, target: str) -> DataFrame:
@@ -99,7 +99,7 @@ def merged_branch_daily_sales(parts: DataFrame) -> DataFrame:
 
 
 def start_branch_daily_sales(lines: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    return _start_log(branch_daily_sales_parts(lines), checkpoint, available_now, target, merged_branch_daily_sales)
+    return start_log(branch_daily_sales_parts(lines), checkpoint, available_now, target, merged_branch_daily_sales)
 
 
 def read_branch_daily_sales(spark: SparkSession, target: str) -> DataFrame:
@@ -123,7 +123,7 @@ def merged_reserved_lines(parts: DataFrame) -> DataFrame:
 
 def start_reserved_lines(changes: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Follow order changes; the newest change of a line counts, whenever it arrives."""
-    return _start_log(reserved_line_parts(changes), checkpoint, available_now, target, merged_reserved_lines)
+    return start_log(reserved_line_parts(changes), checkpoint, available_now, target, merged_reserved_lines)
 
 
 def read_stock_available(spark: SparkSession, target: str, tiers: DataFrame) -> DataFrame:
@@ -199,7 +199,7 @@ def merged_hourly_facts(parts: DataFrame) -> DataFrame:
 
 
 def start_facts_hourly_counts(facts: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    return _start_log(hourly_fact_parts(facts), checkpoint, available_now, target, merged_hourly_facts)
+    return start_log(hourly_fact_parts(facts), checkpoint, available_now, target, merged_hourly_facts)
 
 
 def read_facts_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
@@ -251,7 +251,7 @@ def export_landing(spark: SparkSession, source_dir: str, name: str) -> tuple[str
     return source_dir, f"{name}.parquet"
 
 
-def _run_available(
+def run_available(
     spark: SparkSession, source_dir: str, job: str, name: str, start, merge: partial_log.Merge | None = None
 ) -> str:
     """Stream the files not read yet, fold a log into a snapshot, and return the table's path."""
@@ -267,30 +267,30 @@ def _run_available(
 
 
 def run_stream_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = _run_available(spark, source_dir, "order_summary", ORDER_LINES, start_order_summary, merged_order_summary)
+    target = run_available(spark, source_dir, "order_summary", ORDER_LINES, start_order_summary, merged_order_summary)
     return read_order_summary(spark, target)
 
 
 def run_stream_branch_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = _run_available(spark, source_dir, "branch_daily_sales", ORDER_LINES, start_branch_daily_sales, merged_branch_daily_sales)
+    target = run_available(spark, source_dir, "branch_daily_sales", ORDER_LINES, start_branch_daily_sales, merged_branch_daily_sales)
     return read_branch_daily_sales(spark, target)
 
 
 def run_stream_stock_available(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = _run_available(spark, source_dir, "stock", ORDER_CHANGES, start_reserved_lines, merged_reserved_lines)
+    target = run_available(spark, source_dir, "stock", ORDER_CHANGES, start_reserved_lines, merged_reserved_lines)
     return read_stock_available(spark, target, read_export(spark, source_dir, PRICE_TIERS))
 
 
 def run_stream_facts_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = _run_available(spark, source_dir, "facts_dedup", FACTS, start_facts_dedup)
+    target = run_available(spark, source_dir, "facts_dedup", FACTS, start_facts_dedup)
     return read_facts_dedup(spark, target)
 
 
 def run_stream_facts_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = _run_available(spark, source_dir, "facts_hourly", FACTS, start_facts_hourly_counts, merged_hourly_facts)
+    target = run_available(spark, source_dir, "facts_hourly", FACTS, start_facts_hourly_counts, merged_hourly_facts)
     return read_facts_hourly_counts(spark, target)
 
 
 def run_stream_facts_watermarked_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    target = _run_available(spark, source_dir, "facts_windows", FACTS, start_facts_watermarked_windows)
+    target = run_available(spark, source_dir, "facts_windows", FACTS, start_facts_watermarked_windows)
     return spark.read.parquet(target)

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 EXPORT_NAMES = (
     "ordenes", "detalle_cliente", "detalle_sucursal", "productos", "detalle_productos",
-    "detalle_categoria", "hechos", "cliente_versiones", "ordenes_cambios",
+    "detalle_categoria", "hechos", "cliente_versiones", "ordenes_cambios", "hechos_lotes",
 )
 
 
