@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from partsflow.llm.batches import importable
 from partsflow.llm.scratch import written
-from partsflow.llm.vectors import matrix, unit_vectors
+from partsflow.llm.vectors import matrix, of_common_length, unit_vectors
 
 SHARD = 4096
 DEGREE, BEAM, SLACK = 24, 48, 1.2
@@ -153,12 +153,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Nearest means the largest cosine; a query's own row is left out and equal scores go to the
     smaller ``vec_id``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; fewer
-    rows where there are fewer vectors. Vectors without a direction are neither found nor
-    searched for. Equal vectors are one point of the graphs, which lists its ``k`` + 1
+    rows where there are fewer vectors. Vectors without a direction, or of another length than most,
+    are neither found nor searched for. Equal vectors are one point of the graphs, which lists its ``k`` + 1
     smallest ids.
     """
     importable(vectors.sparkSession)
-    units = written(unit_vectors(vectors), "unit-vectors")
+    units, length = of_common_length(written(unit_vectors(vectors), "unit-vectors"))
     # The smallest ids of each kind, first within slices of it, so that no task gets a whole one.
     part = F.pmod(F.xxhash64("vec_id"), F.lit(64))
     place = F.row_number().over(Window.partitionBy("kind", part).orderBy("vec_id"))
@@ -172,7 +172,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         entries.select(shard.alias("shard"), "kind", "unit").groupBy("shard").applyInPandas(_index, "shard int, kinds binary, points binary, edges binary"),
         "search-graphs",
     )
-    asked = unit_vectors(queries)
+    asked, _ = of_common_length(unit_vectors(queries), length)
     blocks = max(1, -(-queries.count() // SHARD))
     asked = asked.select("vec_id", "unit", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
     spread = index.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from partsflow.llm.batches import hashed_sample, importable, map_batches
 from partsflow.llm.scratch import written
-from partsflow.llm.vectors import matrix, unit_vectors
+from partsflow.llm.vectors import matrix, of_common_length, unit_vectors
 from partsflow.operators.graph import connected_components
 
 BLOCK = 1024
@@ -88,12 +88,12 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, near: int = 10, shared
     ``shared`` of them in common, so a link can be missed but never made up. Equal vectors are one
     entry of the index and link with each other. Returns ``vec_id``, ``n_links`` (other
     vectors linked directly), ``component_id`` (the smallest ``vec_id`` reached by links) and
-    ``kept`` (whether that is itself). Vectors without a direction have no links. Up to
+    ``kept`` (whether that is itself). Vectors without a direction, or of another length than most, have no links. Up to
     ``MOST_PIVOTS`` vectors, chosen by a hash and spread out, serve as pivots.
     """
     spark = vectors.sparkSession
     importable(spark)
-    units = written(unit_vectors(vectors), "unit-vectors")
+    units, _ = of_common_length(written(unit_vectors(vectors), "unit-vectors"))
     kinds = units.groupBy("kind").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n"))
     entries = written(kinds.join(units.select("vec_id", "unit"), "vec_id"), "entries")
     size = entries.count()

@@ -54,7 +54,8 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive all pages, then describe each from the archives and the merged index."""
     captures = warc.write_archives(table(spark, source_dir, "pages"))
     records = warc.read_archives(captures, ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
-    return records.join(captures.select("page_id", "url_key", "offset", "length"), "page_id")
+    # Spark takes the records for as few as the archives they come from, and would send all of them everywhere.
+    return records.hint("merge").join(captures.select("page_id", "url_key", "offset", "length"), "page_id")
 
 
 def lines_repeated(spark: SparkSession, source_dir: str) -> DataFrame:

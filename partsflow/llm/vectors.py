@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from partsflow.llm.batches import map_batches
 
@@ -39,7 +40,16 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return map_batches(vectors.select("vec_id", "embedding"), _unit, "vec_id long, kind long, unit binary")
 
 
+def of_common_length(units: DataFrame, length: int | None = None) -> tuple[DataFrame, int]:
+    """Those of :func:`unit_vectors` that are as long as most (of equally common lengths, the shorter),
+    or as ``length``, and that length in bytes. Others can't be compared with them."""
+    if length is None:
+        most = units.groupBy(F.octet_length("unit").alias("length")).count().orderBy(F.desc("count"), "length").first()
+        length = most["length"] if most else 0
+    return units.where(F.octet_length("unit") == length), length
+
+
 def matrix(units) -> np.ndarray:
-    """Unit vectors, one a row. Vectors of another size than the first are not comparable."""
+    """Unit vectors of one length, one a row."""
     units = list(units)
     return np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)

@@ -63,12 +63,15 @@ def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     return digests.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to")
 
 
+def payload_digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def record_bytes(page_id: int, url: str | None, captured: str, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC record as a gzip member. A revisit keeps the HTTP head, not the payload."""
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
-            f"WARC-Date: {captured}", "Content-Type: application/http; msgtype=response", f"WARC-Payload-Digest: sha1:{digest}"]
+            f"WARC-Date: {captured}", "Content-Type: application/http; msgtype=response", f"WARC-Payload-Digest: sha1:{payload_digest(payload)}"]
     if url is not None:
         head.append("WARC-Target-URI: " + quote(url, safe="%/:?#[]@!$&'()*+,;=~<>\"{}|\\^`"))
     if refers_to is not None:
@@ -153,14 +156,17 @@ def write_archives(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z", lea
     """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC files and index them.
 
     A payload that several pages share is stored once, with the smallest ``page_id``; the
-    others become revisits of it. ``captured`` is the capture time of pages without a column
-    of that name. Returns the capture histories, ordered by ``url_key``, ``captured`` and
+    others become revisits of it. ``captured`` is the capture time of pages without one in a
+    column of that name, which may be a timestamp or text. Returns the capture histories, ordered by ``url_key``, ``captured`` and
     ``page_id`` over all partitions, with the file, offset and length of each record. Null
     html is an empty payload, a null URL has an empty key; an empty table gives no files.
     """
     folder = folder or new_folder(pages.sparkSession, "archives")
     if "captured" not in pages.columns:
-        pages = pages.withColumn("captured", F.lit(captured))
+        pages = pages.withColumn("captured", F.lit(None).cast("string"))
+    elif pages.schema["captured"].dataType.typeName() != "string":
+        pages = pages.withColumn("captured", F.date_format(F.to_utc_timestamp("captured", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    pages = pages.withColumn("captured", F.coalesce("captured", F.lit(captured)))
     records = pages.select("page_id", "url", "captured", "html").join(revisits(pages, least_bytes), "page_id", "left")
     runs = written(map_batches(records, partial(_write, folder=folder), _schema(CAPTURE)), "capture-runs")
     ranges = runs.repartitionByRange("url_key", "captured", "page_id")
@@ -168,20 +174,25 @@ def write_archives(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z", lea
 
 
 def parse_records(data: bytes) -> Iterator[tuple]:
-    """Each record of an archive, in the order of ``RECORD``; a revisit has no payload."""
+    """Each record of an archive, in the order of ``RECORD``; a revisit has no payload.
+
+    Size and digest of every stored payload are compared with what its record says.
+    """
     view, at = memoryview(data), 0
     while at < len(view):
-        member, raw = zlib.decompressobj(31), b""
+        member, parts = zlib.decompressobj(31), []
         while not member.eof:  # in steps, as the rest of the file would be copied for each record
             step = view[at : at + STEP]
-            raw += member.decompress(step)
+            parts.append(member.decompress(step))
             at += len(step) - len(member.unused_data)
-        head, _, block = raw.partition(b"\r\n\r\n")
+        head, _, block = b"".join(parts).partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-        size = int(re.search(rb"Content-Length: (\d+)", http)[1])
+        size, digest = int(re.search(rb"Content-Length: (\d+)", http)[1]), fields["WARC-Payload-Digest"][5:]
+        if fields["WARC-Type"] == "response" and (len(payload), payload_digest(payload)) != (size, digest):
+            raise ValueError(f"the payload of {fields['WARC-Record-ID']} is damaged")
         page = lambda name: int(fields[name][10:-1]) if name in fields else None
-        yield (page("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Date"], size, fields["WARC-Payload-Digest"][5:],
+        yield (page("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Date"], size, digest,
                fields["WARC-Type"], page("WARC-Refers-To"), payload if fields["WARC-Type"] == "response" else None)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -107,3 +108,31 @@ def test_graph_search_leaves_a_large_group_of_near_copies():
     found = graph_search._search(graph_search._index(rows), asked, 6).groupby("query_id")["kind"].agg(set)
     hits = sum(len(found[q] & set(np.argsort(-(points @ points[q]))[:6].tolist())) for q in asked["vec_id"])
     assert hits >= 0.95 * 6 * len(asked)
+
+
+def test_capture_times_and_damaged_payloads(spark):
+    pages = spark.sql("""SELECT id AS page_id, 'http://a.b/' AS url, concat('page ', id) AS html, 'x' AS path, 'y' AS url_key,
+                         IF(id = 2, NULL, TIMESTAMP '2020-01-01 00:00:00Z' + make_dt_interval(id)) AS captured FROM range(3)""")
+    captures = warc.write_archives(pages)
+    assert [r["captured"] for r in captures.orderBy("page_id").collect()] == ["2020-01-01T00:00:00Z", "2020-01-02T00:00:00Z", "1970-01-01T00:00:00Z"]
+    record = bytearray(warc.zlib.decompress(warc.record_bytes(1, None, "1970-01-01T00:00:00Z", b"payload", None), 31))
+    record[record.index(b"payload")] ^= 1
+    packer = warc.zlib.compressobj(6, warc.zlib.DEFLATED, 31)
+    with pytest.raises(ValueError, match="damaged"):
+        list(warc.parse_records(packer.compress(bytes(record)) + packer.flush()))
+
+
+def test_long_records_are_read_in_linear_time():
+    payload = random.Random(1).randbytes(60_000_000)  # can't be compressed
+    began = time.process_time()
+    assert next(warc.parse_records(warc.record_bytes(1, None, "1970-01-01T00:00:00Z", payload, None)))[-1] == payload
+    assert time.process_time() - began < 20
+
+
+def test_vectors_of_another_length_take_no_part(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [1.0]), (4, [1.0, 0.0, 0.0]), (5, None)], "vec_id long, embedding array<double>")
+    table = table.selectExpr("*", "1 AS kind", "2 AS unit", "3 AS shard", "4 AS n")
+    found = pivot_index.near_vectors(table).orderBy("vec_id").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True), (5, 0, 5, True)]
+    assert sorted((r["query_id"], r["vec_id"]) for r in graph_search.nearest(table, table).collect()) == [(1, 2), (2, 1)]
+    assert pivot_index.near_vectors(table.limit(0)).count() == graph_search.nearest(table.limit(0), table).count() == 0
