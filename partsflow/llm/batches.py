@@ -25,6 +25,10 @@ PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(_
 #: a slice take up to some fifty times as much, and small ones stay in the processor's cache.
 SLICE_BYTES = 1 << 20
 
+#: Setting for the bytes that Spark hands a worker at once, and their number here: whole documents
+#: are held on both sides, so a batch of many long ones takes much of an executor's memory.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 #: ASCII white space: the space and the characters 0x09 to 0x0D.
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -49,8 +53,10 @@ def _releasing(batches: Iterator[pa.RecordBatch], fn: Callable[[Iterator[pa.Reco
 
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``df.mapInArrow`` with this package importable on the workers."""
+    """``df.mapInArrow`` with this package importable on the workers, in batches of bounded size."""
     importable(df.sparkSession)
+    if df.sparkSession.conf.get(BATCH_SETTING) != str(BATCH_BYTES):
+        df.sparkSession.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     return df.mapInArrow(partial(_releasing, fn=fn), schema)
 
 

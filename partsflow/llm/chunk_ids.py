@@ -46,7 +46,7 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray, spaces: bytes, wide: lis
 class ChunkEncoder:
     """Ids of chunks, remembering the ``limit`` most recently used short ones or so."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], limit: int = 150_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], limit: int = 100_000):
         self.encode, self.limit = encode, limit
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}

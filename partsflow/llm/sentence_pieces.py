@@ -24,7 +24,7 @@ from partsflow.llm.batches import map_batches, slices, text_bytes
 from partsflow.llm.chunk_ids import ChunkEncoder, chunk_starts, ids_column
 
 SPACE = "▁"  # stands for a space in pieces
-SLICE_BYTES = 4 << 20  # more text at once repeats more of its chunks
+SLICE_BYTES = 2 << 20  # more text at once repeats more of its chunks
 
 
 class PieceVocabulary:
