@@ -13,4 +13,4 @@ Layers:
 """
 
 # Part of every folder that holds resumable state; change it with any change to a job.
-__version__ = "0.6.0"
+__version__ = "0.7.0"

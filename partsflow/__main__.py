@@ -31,6 +31,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "delimited"],
                         help="nightly_refresh, stage_exports: exports as <name>.parquet or delimited <name>.csv")
     parser.add_argument("--sep", default="|", help="field separator of delimited exports")
+    parser.add_argument("--single-line", action="store_true",
+                        help="delimited exports hold no line feeds within values, so many tasks can read one file")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     delimited = args.format == "delimited"
@@ -43,12 +45,12 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(master=args.master)
     if args.job == "nightly_refresh":
-        refresh.nightly_refresh(spark, args.source, args.root, source_format=args.format, sep=args.sep).show(
+        refresh.nightly_refresh(spark, args.source, args.root, source_format=args.format, sep=args.sep, multi_line=not args.single_line).show(
             truncate=False
         )
         return
     if delimited:
-        result = curation.stage_delimited_exports(spark, args.source, args.root, sep=args.sep)
+        result = curation.stage_delimited_exports(spark, args.source, args.root, sep=args.sep, multi_line=not args.single_line)
     elif args.target:
         result = LOADS[args.job](spark, args.source, args.target)
     else:

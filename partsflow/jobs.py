@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partsflow.plans import level_shifts, recommendations
+from partsflow.plans import duplicate_customers, level_shifts, purchase_patterns, recommendations, review_search
 from partsflow.plans import catalog, curation, customers, facts, history, loads, marts, masking, quality, refresh, sales, sketches
 from partsflow.streaming import jobs as streams
 from partsflow.streaming import order_events
@@ -86,6 +86,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "visit_sessions": facts.run_visit_sessions,
     "sales_cube": sales.run_sales_cube,
     "sales_level_shifts": level_shifts.run_sales_level_shifts,
+    "customer_fuzzy_matches": duplicate_customers.run_duplicate_customers,
+    "next_part_patterns": purchase_patterns.run_next_part_patterns,
+    "review_search": review_search.run_review_search,
     # Streaming, driven over the files already landed.
     "stream_returns_after_change": order_events.run_stream_returns_after_change,
     "stream_stalled_orders": order_events.run_stream_stalled_orders,

@@ -199,15 +199,17 @@ DELIMITED_REPORT_SCHEMA = (
 
 
 def stage_delimited_exports(
-    spark: SparkSession, source_dir: str, stage_root: str, names: Iterable[str] = exports.EXPORTS, sep: str = "|"
+    spark: SparkSession, source_dir: str, stage_root: str, names: Iterable[str] = exports.EXPORTS, sep: str = "|",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Stage the text exports ``<source_dir>/<name>.csv``, each a file or a folder of files.
 
-    Identifiers stay text. Returns one row per column, measured on the written tables:
+    Identifiers stay text. Without ``multi_line``, for exports whose values hold no line feeds, a large
+    file is read by many tasks. Returns one row per column, measured on the written tables:
     type, rows, NULLs and, for text, the number of characters in all values together.
     """
     def stage_one(name: str) -> list[tuple]:
-        raw = trim_headers(delimited.read_delimited(spark, f"{source_dir.rstrip('/')}/{name}.csv", sep=sep))
+        raw = trim_headers(delimited.read_delimited(spark, f"{source_dir.rstrip('/')}/{name}.csv", sep=sep, multi_line=multi_line))
         as_text = [c for c in raw.columns if c in TEXT_IDENTIFIERS or c.endswith("_id")]
         staged, report = stage_table(raw, text_columns=as_text, types=FIXED_TYPES.get(name))
         written = storage.write_and_read(spark, staged, f"{stage_root.rstrip('/')}/{name}")

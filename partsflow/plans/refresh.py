@@ -1,17 +1,20 @@
 """The nightly chain: raw exports -> stage -> curated -> five business tables -> samples.
 
-Each run writes its stage tables, curated exports and samples into
-``<root>/runs/<run_id>/<layer>/<table>`` and its business tables into
-``<root>/tables/<table>/run=<run_id>``. A step whose output
+Each run writes into ``<root>/runs/<run_id>/<layer>/<table>``. A step whose output
 already holds a committed write (``_SUCCESS``) is skipped, so a run stopped at any
 point and started again with the same ``run_id`` redoes only unfinished steps and ends
 with the same tables; a second complete run changes nothing. The default ``run_id`` is
 the library version plus a fingerprint of the export files (names, sizes, modification
-times), so new exports or new code start a new run and old runs stay readable.
-
-When every step is done, one atomic marker in ``<root>/published`` makes the run current,
-for all business tables together. ``current_table`` reads a table by name; a run that stops
-before its end changes nothing for readers.
+times), so new exports or new code start a new run.
+
+When every step is done, the folder with all five business tables moves to
+``<root>/current``, so each has one fixed path, ``<root>/current/<table>``, that any reader
+can use; the tables it replaces move to ``<root>/replaced``. A run that stops before its end
+changes nothing for readers. Between the two moves readers find no tables for a moment, but
+never those of two runs; a read under way may fail then and has to start again. Where a stop
+falls between the moves, running the refresh again ends the switch. On object stores without
+a rename of folders the moves copy file by file: readers should wait there until
+``current_run`` names the new run. One refresh runs at a time under one ``root``.
 """
 
 from __future__ import annotations
@@ -68,12 +71,12 @@ def source_path(source_dir: str, name: str, source_format: str = "parquet") -> s
     return exports.table_path(source_dir, name)
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str, source_format: str = "parquet", sep: str = "|") -> DataFrame:
+def read_source(spark: SparkSession, source_dir: str, name: str, source_format: str = "parquet", sep: str = "|", multi_line: bool = True) -> DataFrame:
     """One raw export, from Parquet or from delimited text with a header."""
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"unknown source format {source_format!r}; expected one of {SOURCE_FORMATS}")
     if source_format == "delimited":
-        return delimited.read_delimited(spark, source_path(source_dir, name, source_format), sep=sep)
+        return delimited.read_delimited(spark, source_path(source_dir, name, source_format), sep=sep, multi_line=multi_line)
     return exports.read_export(spark, source_dir, name)
 
 
@@ -88,36 +91,33 @@ def export_fingerprint(spark: SparkSession, source_dir: str, source_format: str
 
 # ----------------------------------------------------------------- current tables
 
-def business_table_path(root: str, name: str, run_id: str) -> str:
-    return f"{root.rstrip('/')}/tables/{name}/run={run_id}"
+RUN_MARKER = "_run-"
 
 
-def _publications(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(number, run id) of every publication, oldest first."""
-    names = [n.partition("-") for n in storage.folder_names(spark, f"{root.rstrip('/')}/published")]
-    return sorted((int(number), run_id) for number, _, run_id in names if number.isdigit())
+def current_folder(root: str) -> str:
+    return f"{root.rstrip('/')}/current"
 
 
 def current_run(spark: SparkSession, root: str) -> str | None:
     """Id of the run whose business tables are current, if any run has been completed."""
-    published = _publications(spark, root)
-    return published[-1][1] if published else None
+    names = storage.folder_names(spark, current_folder(root))
+    return next((n.removeprefix(RUN_MARKER) for n in names if n.startswith(RUN_MARKER)), None)
 
 
-def publish_run(spark: SparkSession, root: str, run_id: str) -> None:
-    """Make a completed run current; nothing happens when it already is."""
-    published = _publications(spark, root)
-    if not published or published[-1][1] != run_id:
-        number = published[-1][0] + 1 if published else 1
-        storage.make_marker(spark, f"{root.rstrip('/')}/published/{number:08d}-{run_id}")
+def publish_run(spark: SparkSession, root: str, run_id: str, tables: str) -> None:
+    """Make the business tables in the folder ``tables`` current; nothing happens when they already are."""
+    if current_run(spark, root) != run_id:
+        storage.make_marker(spark, f"{tables}/{RUN_MARKER}{run_id}")
+        replaced = f"{root.rstrip('/')}/replaced"
+        number = max(storage.numbered_folders(spark, replaced, ""), default=0) + 1
+        storage.switch_folder(spark, tables, current_folder(root), f"{replaced}/{number:08d}")
 
 
 def current_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The current business tables by name, all of the same run."""
-    run_id = current_run(spark, root)
-    if run_id is None:
+    if current_run(spark, root) is None:
         raise LookupError(f"no completed refresh under {root}")
-    return {name: spark.read.parquet(business_table_path(root, name, run_id)) for name in BUSINESS_TABLES}
+    return {name: spark.read.parquet(f"{current_folder(root)}/{name}") for name in BUSINESS_TABLES}
 
 
 def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -154,11 +154,6 @@ def run_publish_samples(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_samples(spark, tables, f"{root}/curated", f"{root}/sample")
 
 
-def _count_sample(spark: SparkSession, table_path: str, n: int = 10) -> int:
-    """Rows in a table's sample: the sample holds min(n, table rows)."""
-    return min(n, spark.read.parquet(table_path).count())
-
-
 def nightly_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -166,11 +161,12 @@ def nightly_refresh(
     run_id: str | None = None,
     source_format: str = "parquet",
     sep: str = "|",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Run the whole chain for the exports in ``source_dir`` under ``root``.
 
     Steps, in dependency order: stage the seven exports (Parquet, or delimited text
-    files ``<name>.csv`` separated by ``sep``), curate them, build the five business
+    files ``<name>.csv`` separated by ``sep``; without ``multi_line`` each is read by many tasks), curate them, build the five business
     tables from the curated layer, and write their samples. Returns one row per written
     table: ``layer``, ``table_name`` and ``row_count``.
     """
@@ -180,7 +176,7 @@ def nightly_refresh(
 
     def stage_one(name: str) -> None:
         if not storage.is_complete(spark, f"{stage}/{name}"):
-            raw = {name: read_source(spark, source_dir, name, source_format, sep)}
+            raw = {name: read_source(spark, source_dir, name, source_format, sep, multi_line)}
             staged, _ = curation.stage_table(curation.source_table(raw, name), text_columns=IDENTIFIERS)
             storage.write_table(staged, f"{stage}/{name}")
 
@@ -189,16 +185,15 @@ def nightly_refresh(
             staged = {name: spark.read.parquet(f"{stage}/{name}")}
             storage.write_table(curation.curate_table(curation.source_table(staged, name)), f"{curated}/{name}")
 
-    def business(name: str) -> str:
-        return business_table_path(root, name, run_id)
+    business = current_folder(root) if current_run(spark, root) == run_id else f"{base}/tables"
 
     def build_one(name: str) -> None:
-        if not storage.is_complete(spark, business(name)):
-            storage.write_table(tables[name], business(name))
+        if not storage.is_complete(spark, f"{business}/{name}"):
+            storage.write_table(tables[name], f"{business}/{name}")
 
     def sample_one(name: str) -> None:
         if not storage.is_complete(spark, f"{sample}/{name}"):
-            storage.write_csv_sample(spark.read.parquet(business(name)), f"{sample}/{name}")
+            storage.write_csv_sample(spark.read.parquet(f"{business}/{name}"), f"{sample}/{name}")
 
     # Each layer finishes before the next starts; tables within a layer are independent.
     curation.for_each_table(stage_one, list(exports.EXPORTS))
@@ -206,17 +201,18 @@ def nightly_refresh(
     tables = business_tables(lambda n: spark.read.parquet(f"{curated}/{n}"))
     curation.for_each_table(build_one, BUSINESS_TABLES)
     curation.for_each_table(sample_one, BUSINESS_TABLES)
-    publish_run(spark, root, run_id)
+    publish_run(spark, root, run_id, business)
 
     report = []
     for name in exports.EXPORTS:
         report.append(("stage", name, spark.read.parquet(f"{stage}/{name}").count()))
     for name in exports.EXPORTS:
         report.append(("curated", name, spark.read.parquet(f"{curated}/{name}").count()))
+    current = current_tables(spark, root)
     for name in BUSINESS_TABLES:
-        report.append(("curated", name, spark.read.parquet(business(name)).count()))
+        report.append(("curated", name, current[name].count()))
     for name in BUSINESS_TABLES:
-        report.append(("sample", name, _count_sample(spark, business(name))))
+        report.append(("sample", name, storage.count_csv_sample(spark, f"{sample}/{name}", current[name].schema)))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

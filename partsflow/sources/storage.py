@@ -8,6 +8,7 @@ restarted chain tells finished outputs from ones cut off by a stop.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -52,6 +53,21 @@ def make_marker(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def switch_folder(spark: SparkSession, source: str, target: str, replaced: str) -> None:
+    """Move the folder ``source`` to ``target``; what was at ``target`` moves to ``replaced`` and stays there."""
+    fs, new = _hadoop_path(spark, source)
+    _, place = _hadoop_path(spark, target)
+    _, old = _hadoop_path(spark, replaced)
+    fs.mkdirs(old.getParent())
+    moved = bool(fs.exists(place))
+    if moved and not fs.rename(place, old):
+        raise OSError(f"cannot move {target} to {replaced}")
+    if not fs.rename(new, place):
+        if moved:
+            fs.rename(old, place)
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path`` with ``df``."""
     writer = df.write.mode("overwrite")
@@ -98,6 +114,13 @@ def write_csv_sample(
     )
 
 
+def count_csv_sample(spark: SparkSession, path: str, schema: StructType) -> int:
+    """Rows in a sample written by ``write_csv_sample`` for a table with ``schema``."""
+    text = StructType([StructField(name, StringType()) for name in schema.names])
+    reader = spark.read.schema(text).option("header", True).option("multiLine", True).option("escape", '"')
+    return reader.csv(path).count()
+
+
 def publish_with_sample(
     spark: SparkSession,
     df: DataFrame,
@@ -115,4 +138,4 @@ def publish_with_sample(
     write_table(df, table_path)
     written = spark.read.parquet(table_path)
     write_csv_sample(written, sample_path, n=n, order_by=order_by)
-    return min(n, written.count())
+    return count_csv_sample(spark, sample_path, written.schema)

@@ -28,12 +28,37 @@ def test_readers_see_the_last_complete_run(spark, tmp_path, monkeypatch):
         with pytest.raises(RuntimeError):
             refresh.nightly_refresh(spark, folder, root, "second")
     assert refresh.current_run(spark, root) == "first"
+    # Any reader finds each table at its fixed path, with the rows and columns of one run only.
+    def plain_reads():
+        return {name: spark.read.parquet(f"{root}/current/{name}") for name in refresh.BUSINESS_TABLES}
+
+    assert {name: df.count() for name, df in plain_reads().items()} == rows
     for _ in range(2):
         refresh.nightly_refresh(spark, folder, root, "second")
         assert refresh.current_run(spark, root) == "second"
+        assert {name: df.count() for name, df in plain_reads().items()} == rows
+        assert all("run" not in df.columns for df in plain_reads().values())
     assert {name: df.count() for name, df in refresh.current_tables(spark, root).items()} == rows
 
 
+def test_a_stopped_switch_ends_with_the_next_run(spark, tmp_path, monkeypatch):
+    root, folder = str(tmp_path / "lake"), data_dir("sf0.001")
+    refresh.nightly_refresh(spark, folder, root, "first")
+    switch = refresh.storage.switch_folder
+
+    def stopped_between_moves(spark, source, target, replaced):
+        switch(spark, target, f"{replaced}", f"{replaced}-unused")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(refresh.storage, "switch_folder", stopped_between_moves)
+        with pytest.raises(RuntimeError):
+            refresh.nightly_refresh(spark, folder, root, "second")
+    assert refresh.current_run(spark, root) is None
+    refresh.nightly_refresh(spark, folder, root, "second")
+    assert refresh.current_run(spark, root) == "second"
+
+
 def test_identifiers_reach_the_business_tables_unchanged(spark, tmp_path):
     folder = data_dir("sf0.001")
     refresh.nightly_refresh(spark, folder, str(tmp_path), "r")
@@ -63,6 +88,20 @@ def test_text_exports_keep_every_character(spark, tmp_path):
     assert staged == {("007", 'a|"b"', "x\r\ny", 1.5), ("8", " pad ", "\r", 2.0), (None, None, "line\nfeed", None), ("9", '"', "\\", 3.0)}
 
 
+def test_many_tasks_read_one_file_of_single_lines(spark, tmp_path):
+    lines = read_export(spark, data_dir("sf0.01"), "ordenes")
+    delimited.write_delimited(lines.coalesce(1), str(tmp_path / "ordenes.csv"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500k")
+    try:
+        parts = [refresh.read_source(spark, str(tmp_path), "ordenes", "delimited", multi_line=m).rdd.getNumPartitions() for m in (True, False)]
+        assert parts[0] == 1 and parts[1] > 3
+        report = curation.stage_delimited_exports(spark, str(tmp_path), str(tmp_path / "stage"), ["ordenes"], multi_line=False)
+        assert report.first()["row_count"] == lines.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_command_line_stages_text_exports(spark, tmp_path):
     for name in EXPORTS:
         delimited.write_delimited(read_export(spark, data_dir("sf0.001"), name), str(tmp_path / "raw" / f"{name}.csv"))
