@@ -129,9 +129,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         found = found.join(table, name, "left")
     hosts = soft.where("host IS NOT NULL").groupBy("host").agg(F.min("suffix").alias("of"), *sums("h"))
     above = soft.where("suffix IS NOT NULL").groupBy(F.col("suffix").alias("of")).agg(*sums("a"))
-    hosts = hosts.join(above, "of", "left")
     add = lambda name: sum((F.coalesce(f"{name}{k}", F.lit(0.0)) for k in every), F.lit(0.0))
-    level = lambda name, k, upper: (F.coalesce(f"{name}{k}", F.lit(0.0)) + PRIOR_WEIGHT * upper) / (add(name) + PRIOR_WEIGHT)
+    # Sums have a column of their own: repeated for each language, they would make the generated code very long.
+    hosts = hosts.join(above, "of", "left").withColumns({"all_h": add("h"), "all_a": add("a")})
+    level = lambda name, k, upper: (F.coalesce(f"{name}{k}", F.lit(0.0)) + PRIOR_WEIGHT * upper) / (F.col(f"all_{name}") + PRIOR_WEIGHT)
     hosts = hosts.select("host", *(F.log(level("h", k, level("a", k, F.lit(prior[k])))).alias(f"host{k}") for k in every))
     found = found.join(hosts, "host", "left")
     evidence = [
