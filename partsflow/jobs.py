@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partsflow.plans import duplicate_customers, level_shifts, purchase_patterns, recommendations, review_search
+from partsflow.plans import duplicate_customers, level_shifts, live_orders, purchase_patterns, recommendations, retention, review_search
 from partsflow.plans import catalog, curation, customers, facts, history, loads, marts, masking, quality, refresh, sales, sketches
 from partsflow.streaming import jobs as streams
 from partsflow.streaming import order_events
@@ -48,6 +48,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "customer_history": history.run_customer_history,
     "orders_with_customer_at_order": history.run_orders_with_customer_at_order,
     "publish_masked_tables": masking.run_publish_masked_tables,
+    "expire_inactive_customers": retention.run_expire_inactive_customers,
     # Data quality.
     "quarantine_order_lines": quality.run_quarantine_order_lines,
     "dedup_order_lines": quality.run_dedup_order_lines,
@@ -106,5 +107,6 @@ LOADS: dict[str, Callable[..., DataFrame]] = {
     "merge_facts_upsert": loads.run_merge_facts_upsert,
     "merge_customer_versions": loads.run_merge_customer_versions,
     "merge_order_changes": loads.run_merge_order_changes,
+    "incremental_orders_expanded": live_orders.run_incremental_orders_expanded,
 }
 JOBS |= LOADS

@@ -23,6 +23,8 @@ join estimate and force a shuffle of the lines.)
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,8 +110,9 @@ def products_expanded(tiers: DataFrame, detail: DataFrame, categories: DataFrame
 
 # ------------------------------------------------------------------ orders
 
-def _order_line_values(lines: DataFrame) -> DataFrame:
+def _order_line_values(lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     return lines.select(
+        *carried,
         "orden_id", "sucursal_id", "cliente_id", "sku",
         lenient_int(F.col("cantidad")).alias("cantidad"),
         float32(F.col("precio")).alias("precio"),
@@ -140,6 +143,7 @@ def orders_expanded(
     detail: DataFrame,
     categories: DataFrame,
     tier_matched: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Every order line with its branch, customer, tiers, product detail and category.
 
@@ -147,9 +151,10 @@ def orders_expanded(
     default a line joins *every* tier of its SKU. With ``tier_matched`` it joins only the
     tier rows whose bounds hold its quantity (``escala_min <= cantidad`` and
     ``escala_max`` NULL or ``>= cantidad``), and a line with no such tier appears once.
+    ``carried`` names further columns of ``lines`` to keep, after the table's own.
     """
     base = join_chain(
-        spread(_order_line_values(lines)),
+        spread(_order_line_values(lines, carried)),
         [
             (_branch_lookup(branches), "sucursal_id"), (product_detail(detail), "sku"),
             (_customer_lookup(customers), "cliente_id"),
@@ -170,7 +175,7 @@ def orders_expanded(
     else:
         with_tiers = base.join(tier_rows, ["sku"], "left")
     joined = with_tiers.join(categories.select("categoria_id", "categoria"), ["categoria_id"], "left")
-    return joined.select(*ORDERS_EXPANDED_COLUMNS)
+    return joined.select(*ORDERS_EXPANDED_COLUMNS, *carried)
 
 
 def order_summary(lines: DataFrame) -> DataFrame:
