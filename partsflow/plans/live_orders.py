@@ -22,15 +22,13 @@ from partsflow.functions.text import curate_text
 from partsflow.operators.latest import latest_per_key
 from partsflow.plans import marts
 from partsflow.plans.curation import curate_table
-from partsflow.plans.loads import CANCELLED, CHANGE_ORDER, LOADED, ORDER_LINE_KEY
+from partsflow.plans.loads import (
+    CANCELLED, CHANGE_ORDER, MOST_LOADS, ORDER_LINE_KEY, finish_load, finished_loads, load_folder, next_load,
+)
 from partsflow.plans.sql import load
 from partsflow.session import output_root
 from partsflow.sources import exports, storage
 
-#: Marks a load that holds the whole table, so that earlier ones are no longer read.
-WHOLE = "_whole"
-#: Loads that readers put together before the table is written out whole again.
-MOST_LOADS = 50
 VERSION_ORDER = ["actualizado", "version_id"]
 LINE_COLUMNS = [*ORDER_LINE_KEY, *CHANGE_ORDER, "tipo", "sucursal_id", "cliente_id", "sku", "cantidad", "precio", "fecha_orden"]
 FIXED = (exports.ORDER_LINES, exports.BRANCHES, exports.PRICE_TIERS, exports.PRODUCT_DETAIL, exports.CATEGORIES)
@@ -45,22 +43,6 @@ SELECT * FROM ({load("orders_expanded")})
 """
 
 
-def _folder(target: str, number: int) -> str:
-    return f"{target.rstrip('/')}/v{number:012d}"
-
-
-def _loads(spark: SparkSession, target: str) -> list[str]:
-    """Folders of the finished loads that make up the table, oldest first."""
-    found = []
-    for number in reversed(storage.numbered_folders(spark, target, "v")):
-        folder = _folder(target, number)
-        if storage.path_exists(spark, f"{folder}/{LOADED}"):
-            found.insert(0, folder)
-            if storage.path_exists(spark, f"{folder}/{WHOLE}"):
-                break
-    return found
-
-
 def _part(spark: SparkSession, folders: list[str], part: str) -> DataFrame:
     return spark.read.parquet(*[f"{folder}/{part}" for folder in folders])
 
@@ -93,7 +75,7 @@ def _current_rows(spark: SparkSession, folders: list[str]) -> DataFrame:
 
 def current_orders(spark: SparkSession, target: str) -> DataFrame:
     """The wide order table as the loads so far leave it."""
-    folders = _loads(spark, target)
+    folders = finished_loads(spark, target)
     if not folders:
         raise LookupError(f"nothing loaded under {target}")
     return _current_rows(spark, folders).select(*marts.ORDERS_EXPANDED_COLUMNS)
@@ -101,16 +83,14 @@ def current_orders(spark: SparkSession, target: str) -> DataFrame:
 
 def _finish(spark: SparkSession, rows: DataFrame, folder: str, number: int, whole: bool) -> None:
     storage.write_table(rows.withColumn("load", F.lit(number)), f"{folder}/rows")
-    if whole:
-        storage.make_marker(spark, f"{folder}/{WHOLE}")
-    storage.make_marker(spark, f"{folder}/{LOADED}")
+    finish_load(spark, folder, whole)
 
 
 def write_whole(spark: SparkSession, target: str) -> None:
     """Write the table out as a single load, so that readers have fewer files to put together."""
-    folders = _loads(spark, target)
-    number = max(storage.numbered_folders(spark, target, "v")) + 1
-    out = _folder(target, number)
+    folders = finished_loads(spark, target)
+    number = next_load(spark, target)
+    out = load_folder(target, number)
     storage.write_table(latest_per_key(_part(spark, folders, "customers"), ["cliente_id"], VERSION_ORDER), f"{out}/customers")
     storage.write_table(latest_per_key(_part(spark, folders, "lines"), ORDER_LINE_KEY, CHANGE_ORDER), f"{out}/lines")
     _finish(spark, _current_rows(spark, folders), out, number, whole=True)
@@ -123,11 +103,11 @@ def load_exports(spark: SparkSession, fixed: Mapping[str, DataFrame], versions:
     detail and categories. The first load takes all their order lines; later ones only those of customers
     whose data changed. Where nothing is new, nothing is written to the table. One load runs at a time.
     """
-    if len(_loads(spark, target)) >= MOST_LOADS:
+    if len(finished_loads(spark, target)) >= MOST_LOADS:
         write_whole(spark, target)
-    held = _loads(spark, target)
-    number = max(storage.numbered_folders(spark, target, "v"), default=0) + 1
-    out = _folder(target, number)
+    held = finished_loads(spark, target)
+    number = next_load(spark, target)
+    out = load_folder(target, number)
 
     def landed(rows: DataFrame, part: str, keys: list[str], newest_by: list[str]) -> DataFrame:
         return storage.write_and_read(spark, _news(rows, _part(spark, held, part) if held else None, keys, newest_by), f"{out}/{part}")

@@ -108,39 +108,61 @@ def run_merge_facts_upsert(spark: SparkSession, source_dir: str, target: str | N
 
 # ----------------------------------------------------------------- newest change per key
 
-#: Marks a finished table version, whether or not Spark writes markers of its own.
+#: Marks a finished load, whether or not Spark writes markers of its own.
 LOADED = "_loaded"
+#: Marks a load that holds the whole table, so that earlier ones are no longer read.
+WHOLE = "_whole"
+#: Loads that readers put together before the table is written out whole again.
+MOST_LOADS = 50
 
 
-def latest_version_path(spark: SparkSession, target: str) -> str | None:
-    """Folder of the newest complete table version under ``target``, if any."""
+def load_folder(target: str, number: int) -> str:
+    return f"{target.rstrip('/')}/v{number:012d}"
+
+
+def next_load(spark: SparkSession, target: str) -> int:
+    """Number for a new load; one that stopped before its end keeps its own."""
+    return max(storage.numbered_folders(spark, target, "v"), default=0) + 1
+
+
+def finished_loads(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the finished loads that make up the table ``target``, oldest first."""
+    found = []
     for number in reversed(storage.numbered_folders(spark, target, "v")):
-        folder = _version_folder(target, number)
+        folder = load_folder(target, number)
         if storage.path_exists(spark, f"{folder}/{LOADED}"):
-            return folder
-    return None
+            found.append(folder)
+            if storage.path_exists(spark, f"{folder}/{WHOLE}"):
+                break
+    return found[::-1]
 
 
-def _version_folder(target: str, number: int) -> str:
-    return f"{target.rstrip('/')}/v{number:012d}"
+def finish_load(spark: SparkSession, folder: str, whole: bool = False) -> None:
+    """Let readers see the load in ``folder``."""
+    if whole:
+        storage.make_marker(spark, f"{folder}/{WHOLE}")
+    storage.make_marker(spark, f"{folder}/{LOADED}")
 
 
-def merge_newest(spark: SparkSession, changes: DataFrame, target: str, keys: list[str], newest_by: list[str]) -> DataFrame:
-    """Merge ``changes`` into ``target``, which keeps the newest row of each key.
+def merge_newest(
+    spark: SparkSession, changes: DataFrame, target: str, keys: list[str], newest_by: list[str], most_loads: int = MOST_LOADS
+) -> DataFrame:
+    """Merge ``changes`` into ``target``, which keeps the newest row of each key, and return the table.
 
     Only ``newest_by`` decides, so exports may come in any order, several at a time, or
-    again: a row older than the one held changes nothing. Each merge writes a new version
-    of the table and marks it when done; readers use the newest marked one, so a stopped
-    merge leaves the table as it was. A merge rewrites the table once however many exports
-    it takes. Earlier versions stay for the storage's own clean-up.
+    again: a row older than the one held changes nothing. A merge writes the rows it brings and
+    nothing else; readers take the newest row of each key over all loads. Every ``most_loads``
+    merges the table is written out whole, so that there is never more to put together. A
+    load is marked when done, and a stopped one leaves the table as it was. Files that
+    are no longer read stay for the storage's own clean-up.
     """
-    previous = latest_version_path(spark, target)
-    rows = changes if previous is None else changes.unionByName(spark.read.parquet(previous))
-    number = max(storage.numbered_folders(spark, target, "v"), default=0) + 1
-    out = _version_folder(target, number)
+    held = finished_loads(spark, target)
+    whole = len(held) >= most_loads
+    rows = changes.unionByName(spark.read.parquet(*held)) if whole else changes
+    out = load_folder(target, next_load(spark, target))
     storage.write_table(latest_per_key(rows, keys, newest_by), out)
-    storage.make_marker(spark, f"{out}/{LOADED}")
-    return spark.read.parquet(out)
+    finish_load(spark, out, whole)
+    return latest_per_key(spark.read.parquet(*finished_loads(spark, target)), keys, newest_by)
 
 
 CUSTOMER_VERSION_COLUMNS = ["cliente_id", "version_id", *CUSTOMER_COLUMNS[1:], "actualizado"]

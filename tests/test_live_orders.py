@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck_for
-from partsflow.plans import live_orders
+from partsflow.plans import live_orders, loads
 from partsflow.sources.exports import CUSTOMER_VERSIONS, ORDER_CHANGES, read_export
-from partsflow.sources.storage import numbered_folders
 
 
 def test_exports_in_any_order_again_and_after_a_stop(spark, tmp_path, monkeypatch):
@@ -37,9 +36,9 @@ def test_exports_in_any_order_again_and_after_a_stop(spark, tmp_path, monkeypatc
     expected = con.execute(live_orders.CURRENT_ORDERS_SQL).fetchall()
     assert_same_rows(table.collect(), expected)
 
-    finished = live_orders._loads(spark, target)
+    finished = loads.finished_loads(spark, target)
     assert_same_rows(load(0).collect(), expected)
-    assert live_orders._loads(spark, target) == finished
+    assert loads.finished_loads(spark, target) == finished
 
 
 def test_a_load_writes_only_what_it_affects(spark, tmp_path):
@@ -49,7 +48,7 @@ def test_a_load_writes_only_what_it_affects(spark, tmp_path):
     last = changes.agg(F.max("lote")).first()[0]
     live_orders.load_exports(spark, fixed, versions, changes.where(F.col("lote") < last), target)
     table = live_orders.load_exports(spark, fixed, versions.limit(0), changes.where(F.col("lote") == last), target)
-    newest = f"{target}/v{numbered_folders(spark, target, 'v')[-1]:012d}/rows"
+    newest = f"{loads.finished_loads(spark, target)[-1]}/rows"
     orders = {r[0] for r in changes.where(F.col("lote") == last).select("orden_id").collect()}
     written = {r[0] for r in spark.read.parquet(newest).select("orden_id").collect()}
     assert written and written <= orders

@@ -62,12 +62,27 @@ def test_stopped_merge_leaves_the_table(spark, tmp_path):
     versions = read_export(spark, data_dir("odd"), "cliente_versiones")
     target = str(tmp_path / "customers")
     merged = loads.merge_customer_versions(spark, versions, target)
-    before = loads.latest_version_path(spark, target)
+    before = loads.finished_loads(spark, target)
     merged.limit(5).write.parquet(f"{target}/v{2:012d}")  # a merge that stopped before its end
-    assert loads.latest_version_path(spark, target) == before
+    assert loads.finished_loads(spark, target) == before
     assert loads.merge_customer_versions(spark, versions, target).count() == merged.count()
 
 
+def test_merge_writes_what_it_brings_and_now_and_then_everything(spark, tmp_path):
+    target = str(tmp_path / "values")
+    held = {}
+    written = []
+    for n in range(1, 8):
+        rows = [(k, n, f"value {n}") for k in range(n, n + 3)]
+        held |= {k: (k, n, v) for k, n, v in rows}
+        table = loads.merge_newest(spark, spark.createDataFrame(rows, "k long, n long, v string"), target, ["k"], ["n"], most_loads=3)
+        assert_same_rows(table.collect(), list(held.values()))
+        folders = loads.finished_loads(spark, target)
+        assert len(folders) <= 3
+        written.append(spark.read.parquet(folders[-1]).count())
+    assert written == [3, 3, 3, 6, 3, 3, 9]
+
+
 def test_late_change_does_not_revive_a_cancelled_line(spark, tmp_path):
     import datetime as dt
 
