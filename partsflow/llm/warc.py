@@ -26,6 +26,7 @@ from partsflow.llm.scratch import new_folder, read_file, write_file, written
 
 ARCHIVE_BYTES = 32 << 20
 STEP = 16 << 10
+RANGE_ROWS = 250_000  # captures that one task merges, some 100 MB
 CAPTURE = {"url_key": "string", "captured": "string", "page_id": "long", "path": "string", "offset": "long", "length": "long"}
 RECORD = {"page_id": "long", "url": "string", "captured": "string", "payload_bytes": "long", "payload_digest": "string",
           "record_type": "string", "refers_to": "long", "payload": "binary"}
@@ -138,12 +139,18 @@ class LoserTree:
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    runs: dict[str, list[tuple]] = {}
+    """Captures of one key range in order. Those of an archive arrive sorted; where they
+    come in several pieces, each piece is a run of its own."""
+    runs: list[list[tuple]] = []
+    latest: dict[str, list[tuple]] = {}
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
-            runs.setdefault(row[3], []).append(row)
-    # A run's rows come in order; sorting them again costs one pass and holds after any retry.
-    merged, out = LoserTree([iter(sorted(r)) for r in runs.values()]), []
+            run = latest.get(row[3])
+            if run is None or row < run[-1]:
+                run = latest[row[3]] = []
+                runs.append(run)
+            run.append(row)
+    merged, out = LoserTree([iter(r) for r in runs]), []
     for row in merged:
         out.append(row)
         if len(out) == 10_000:
@@ -152,6 +159,16 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _batch(out, CAPTURE)
 
 
+def merge_runs(runs: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Capture histories in order over all partitions, from sorted runs. However long the
+    table, a task gets about ``range_rows`` captures."""
+    keys = ["url_key", "captured", "page_id"]
+    least = -(-runs.count() // range_rows)
+    enough = least <= int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = runs.repartitionByRange(*keys) if enough else runs.repartitionByRange(least, *keys)
+    return map_batches(ranges, _merge, _schema(CAPTURE))
+
+
 def write_archives(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z", least_bytes: int = 0, folder: str | None = None) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC files and index them.
 
@@ -169,8 +186,7 @@ def write_archives(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z", lea
     pages = pages.withColumn("captured", F.coalesce("captured", F.lit(captured)))
     records = pages.select("page_id", "url", "captured", "html").join(revisits(pages, least_bytes), "page_id", "left")
     runs = written(map_batches(records, partial(_write, folder=folder), _schema(CAPTURE)), "capture-runs")
-    ranges = runs.repartitionByRange("url_key", "captured", "page_id")
-    return written(map_batches(ranges, _merge, _schema(CAPTURE)), "captures")
+    return written(merge_runs(runs), "captures")
 
 
 def parse_records(data: bytes) -> Iterator[tuple]:

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import random
 import time
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -110,6 +111,19 @@ def test_graph_search_leaves_a_large_group_of_near_copies():
     assert hits >= 0.95 * 6 * len(asked)
 
 
+def test_runs_in_pieces_are_merged_in_bounded_ranges(spark):
+    rng = random.Random(4)
+    rows = [(f"com,a){rng.randrange(40)}", f"2020-01-{rng.randrange(10, 30)}", k, f"archive-{k % 7}", k, 1) for k in range(6000)]
+    by_archive = [sorted(r for r in rows if r[3] == f"archive-{k}") for k in range(7)]
+    pieces = [run[k : k + 300] for run in by_archive for k in range(0, len(run), 300)]
+    rng.shuffle(pieces)
+    runs = spark.createDataFrame([r for piece in pieces for r in piece], warc._schema(warc.CAPTURE))
+    merged = warc.merge_runs(runs, range_rows=200).selectExpr("*", "spark_partition_id() AS part").collect()
+    assert [tuple(r)[:-1] for r in merged] == sorted(rows)
+    sizes = Counter(r["part"] for r in merged)
+    assert len(sizes) >= 25 and max(sizes.values()) < 600
+
+
 def test_capture_times_and_damaged_payloads(spark):
     pages = spark.sql("""SELECT id AS page_id, 'http://a.b/' AS url, concat('page ', id) AS html, 'x' AS path, 'y' AS url_key,
                          IF(id = 2, NULL, TIMESTAMP '2020-01-01 00:00:00Z' + make_dt_interval(id)) AS captured FROM range(3)""")
