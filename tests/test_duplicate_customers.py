@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from conftest import data_dir
-from partsflow.plans.duplicate_customers import duplicate_customers
+from partsflow.plans.duplicate_customers import _candidates, _comparable, duplicate_customers, FIELDS
 from partsflow.sources.exports import read_export
 
 SCHEMA = "cliente_id string, cliente string, telefono string, direccion string, email string, numero_tarjeta string"
@@ -40,3 +40,10 @@ def test_empty_and_missing_values_match_nothing(spark):
     rows = [("a", None, None, None, None, None), ("b", None, None, None, None, None), ("c", "", " ", "", "", ""), ("d", "", " ", "", "", ""), (None, "x", "1", "y", "z", "2")]
     assert duplicate_customers(spark.createDataFrame(rows, SCHEMA)).count() == 0
     assert duplicate_customers(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_people_with_one_name_and_mail_provider_are_not_all_compared(spark):
+    # Made up for the test: 300 people who share a name and the end of their addresses.
+    rows = [(f"c{n}", "ana ruiz", None, None, f"{n * 7919 % 100_000:05d}{n:05d}ana@mail.invalid", None) for n in range(300)]
+    people = spark.createDataFrame(rows, SCHEMA).rdd.zipWithIndex().map(lambda r: (*r[0], r[1])).toDF(f"{SCHEMA}, person long")
+    assert _candidates(people.select("cliente_id", "person", *[_comparable(c).alias(c) for c in FIELDS])).count() < 300
