@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import random
 
-from partsflow.plans.purchase_patterns import part_patterns
+from partsflow.plans.purchase_patterns import _extended, part_patterns
 
 
 def by_brute_force(rows, least):
@@ -47,3 +47,12 @@ def test_patterns_equal_brute_force(spark):
 def test_no_patterns_without_purchases(spark):
     lines = spark.createDataFrame([], "cliente_id string, sku string, fecha_orden string, cantidad string, precio string")
     assert part_patterns(lines).count() == 0
+
+
+def test_patterns_are_extended_by_own_later_purchases_only(spark):
+    day = datetime.date
+    reached = spark.createDataFrame([("c", 0, day(2021, 1, 2)), ("d", 0, day(2021, 1, 2))], "cliente_id string, id long, day date")
+    bought = spark.createDataFrame([("c", 7, [day(2021, 1, 1), day(2021, 1, 4), day(2021, 1, 5)]), ("d", 7, [day(2021, 1, 2)])], "cliente_id string, part long, days array<date>")
+    tried = spark.createDataFrame([(0, part) for part in range(500)], "head long, part long")
+    found = _extended(reached, bought, tried).collect()
+    assert [(r["cliente_id"], r["head"], r["part"], r["day"]) for r in found] == [("c", 0, 7, day(2021, 1, 4))]
