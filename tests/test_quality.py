@@ -53,3 +53,14 @@ def test_column_profile_counts_signed_zero_once(spark):
     got = {r["column_name"]: tuple(r)[2:] for r in quality.column_profile("t", df).collect()}
     assert got["x"] == (4, 1, 0, 2, None)
     assert got["s"] == (4, 1, 1, 2, 1)
+
+
+def test_lines_are_split_without_sorting_them(spark, tmp_path, monkeypatch):
+    write, setting, seen = quality.storage.write_table, quality.OPEN_FILES_CONF, []
+    monkeypatch.setattr(quality.storage, "write_table", lambda *a, **k: (seen.append(spark.conf.get(setting)), write(*a, **k)))
+    before = spark.conf.get(setting)
+    lines = spark.createDataFrame([("o", "s", "c", "p", n, "1", "2021-01-01", None, None) for n in ("1", "NA")], ", ".join(f"{c} string" for c in quality.ORDER_LINE_COLUMNS))
+    quality.split_order_lines(lines, str(tmp_path / "split"))
+    assert seen == ["2"] and spark.conf.get(setting) == before
+    assert quality.read_clean_lines(spark, str(tmp_path / "split")).count() == 1
+    assert quality.read_quarantined_lines(spark, str(tmp_path / "split")).count() == 1
