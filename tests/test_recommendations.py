@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from conftest import data_dir
 from partsflow.plans import recommendations as rec
 from partsflow.session import output_root
@@ -35,3 +36,15 @@ def test_similar_customers_decide(spark):
     assert {(r["sku"], r["last"], r["in_last"]) for r in bought.where("cliente_id = 'new'").collect()} == {("jack", False, False), ("fuse", False, True)}
     found = {(r["cliente_id"], r["rank"]): r["sku"] for r in rec.recommend(bought, tiers).collect()}
     assert [found.get(("new", k)) for k in range(1, 5)] == ["tyre", "lamp", "horn", None] and ("none", 1) not in found
+
+
+def test_purchases_of_one_customer_may_come_in_several_batches():
+    # Place 3 is spoken for by two purchases, place 4 by one; 1 and 2 are the customer's own.
+    rows = [("a", 1, [3, 4], [5, 5], [2, 3]), ("a", 2, [3, 1], [5, 9], [2, 1]), ("b", 3, [1], [9], [1]), ("b", 0, [1, 2, 3], [9, 7, 5], [0, 0, 0])]
+    one = lambda c, place, places, buyers, both: {"cliente_id": c, "place": place, "size": 10.0, "leaning": 0.001, "places": places, "buyers": buyers, "both": both}
+    ints = pa.list_(pa.int32())
+    schema = pa.schema({"cliente_id": pa.string(), "place": pa.int32(), "size": pa.float64(), "leaning": pa.float64(), "places": ints, "buyers": ints, "both": ints})
+    for size in (1, 2, 3, 4):
+        batches = [pa.RecordBatch.from_pylist([one(*r) for r in rows[k:k + size]], schema) for k in range(0, len(rows), size)]
+        found = [tuple(r.values()) for b in rec._rank_customers(iter(batches), 10) for r in b.to_pylist()]
+        assert found == [("a", 1, 3), ("a", 2, 4), ("b", 1, 1), ("b", 2, 2)]
