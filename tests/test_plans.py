@@ -56,3 +56,9 @@ def test_order_summary_has_one_shuffle_and_prunes_columns(spark):
 def test_aggregations_are_partial_before_the_shuffle(spark):
     text = plan_text(sales.run_daily_sales(spark, data_dir("sf0.001")))
     assert "partial_count" in text or "partial_sum" in text
+
+
+def test_sales_cube_repeats_no_orders_or_customers_for_its_levels(spark):
+    text = plan_text(sales.run_sales_cube(spark, data_dir("sf0.001")))
+    repeated = [line for line in text.split("\n") if "Expand" in line]
+    assert repeated and not any("orden_id" in line or "cliente_id" in line for line in repeated)
