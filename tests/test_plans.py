@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir
 from partsflow.jobs import JOBS
-from partsflow.plans import curation, marts, sales
+from partsflow.plans import curation, marts, quality, sales
 from partsflow.sources.exports import read_export
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -62,3 +62,8 @@ def test_sales_cube_repeats_no_orders_or_customers_for_its_levels(spark):
     text = plan_text(sales.run_sales_cube(spark, data_dir("sf0.001")))
     repeated = [line for line in text.split("\n") if "Expand" in line]
     assert repeated and not any("orden_id" in line or "cliente_id" in line for line in repeated)
+
+
+def test_order_lines_are_dealt_out_before_copies_are_counted(spark):
+    text = plan_text(quality.dedup_order_lines(read_export(spark, data_dir("sf0.001"), "ordenes")))
+    assert text.count("Exchange") == 1 and "Aggregate" not in text[text.index("Exchange"):]
