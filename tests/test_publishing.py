@@ -125,3 +125,11 @@ def test_tokens_join_but_hide_customers(spark, tmp_path):
     assert other.join(found, "cliente_token", "left_semi").count() == 0
     with pytest.raises(ValueError):
         masking.customer_token(b"")
+
+
+def test_text_exports_are_cut_into_files_that_one_task_can_read(spark, tmp_path):
+    df = spark.range(0, 95, 1, 1).selectExpr("cast(id AS string) AS id")
+    delimited.write_delimited(df, str(tmp_path / "t.csv"), rows_per_file=20)
+    written = delimited.read_delimited(spark, str(tmp_path / "t.csv"))
+    assert sorted(r["count"] for r in written.groupBy(F.input_file_name()).count().collect()) == [15, 20, 20, 20, 20]
+    assert written.distinct().count() == 95
