@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir
 from partsflow.jobs import JOBS
-from partsflow.plans import curation, marts, quality, sales
+from partsflow.plans import curation, marts, quality, retention, sales
 from partsflow.sources.exports import read_export
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -67,3 +67,13 @@ def test_sales_cube_repeats_no_orders_or_customers_for_its_levels(spark):
 def test_order_lines_are_dealt_out_before_copies_are_counted(spark):
     text = plan_text(quality.dedup_order_lines(read_export(spark, data_dir("sf0.001"), "ordenes")))
     assert text.count("Exchange") == 1 and "Aggregate" not in text[text.index("Exchange"):]
+
+
+def test_only_rows_before_the_retention_period_are_looked_up(spark):
+    # Made-up order lines for the test: old, recent, unreadable date, no customer.
+    dates = [("C1", "2015-01-01"), ("C2", "2021-01-01"), ("C1", "?"), (None, "2015-01-01")]
+    lines = spark.createDataFrame(dates, "cliente_id string, fecha_orden string")
+    nobody = spark.createDataFrame([], "cliente_id string")
+    kept = retention.without_expired("ordenes", lines, nobody).collect()
+    # With no active customers given, a recent line keeps its customer only if it isn't looked up.
+    assert sorted(map(str, (r["cliente_id"] for r in kept))) == ["C2", "None", "None", "None"]
