@@ -97,3 +97,4 @@ def test_curate_text_is_narrow(spark, ansi):
     # Made-up text for the test.
     got = _eval(spark, ["ÁÉÍÓÚáéíóú\nñüèÑ\r"], curate_text)
     assert got[0][0] == "AEIOUaeiouñüèÑ\r"
+    assert _eval(spark, ["SK-1", "SK\n1", "", "ñ\n", None], curate_text) == [("SK-1",), ("SK1",), ("",), ("ñ",), (None,)]

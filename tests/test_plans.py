@@ -69,6 +69,11 @@ def test_order_lines_are_dealt_out_before_copies_are_counted(spark):
     assert text.count("Exchange") == 1 and "Aggregate" not in text[text.index("Exchange"):]
 
 
+def test_plain_text_is_not_looked_up_character_by_character(spark):
+    text = plan_text(curation.curate_table(read_export(spark, data_dir("sf0.001"), "ordenes")))
+    assert text.count("translate(") == text.count("ELSE translate(") > 0
+
+
 def test_only_rows_before_the_retention_period_are_looked_up(spark):
     # Made-up order lines for the test: old, recent, unreadable date, no customer.
     dates = [("C1", "2015-01-01"), ("C2", "2021-01-01"), ("C1", "?"), (None, "2015-01-01")]
