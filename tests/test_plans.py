@@ -82,3 +82,9 @@ def test_only_rows_before_the_retention_period_are_looked_up(spark):
     kept = retention.without_expired("ordenes", lines, nobody).collect()
     # With no active customers given, a recent line keeps its customer only if it isn't looked up.
     assert sorted(map(str, (r["cliente_id"] for r in kept))) == ["C2", "None", "None", "None"]
+
+
+def test_columns_of_known_type_are_only_counted(spark):
+    df = spark.createDataFrame([("1", "1"), (None, "2")], "orden_id string, cantidad string")
+    stats = curation.column_type_stats(df, known=["orden_id"])
+    assert stats == {"orden_id": {"nulls": 1}, "cantidad": {"nulls": 0, "values": 2, "bigint": 2, "double": 2, "boolean": 0}}
